@@ -1,0 +1,69 @@
+"""Compare a Spark result with the same result stated in SQL and run on DuckDB."""
+
+from __future__ import annotations
+
+import math
+import os
+from collections import Counter
+
+import duckdb
+from pyspark.sql import DataFrame, Row
+
+TABLES = ["entries", "aliases", "institutions", "reviews", "citation_adds",
+          "citation_deletes", "citations"]
+
+
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return ("map", tuple(sorted((_norm(k), _norm(x)) for k, x in v.items())))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    return v
+
+
+def spark_rows(df: DataFrame) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = con.sql(sql)
+    cols = rel.columns
+    rows = []
+    for r in rel.fetchall():
+        out = []
+        for x in r:
+            if isinstance(x, dict) and set(x) != {"key", "value"} and not all(
+                    isinstance(k, str) for k in x):
+                out.append(_norm(x))
+            else:
+                out.append(_norm(x))
+        rows.append(tuple(out))
+    return cols, rows
+
+
+def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> int:
+    """Assert equal column names and equal multisets of rows; return the row count."""
+    cols, expected = duck_rows(con, sql)
+    assert df.columns == cols, (df.columns, cols)
+    got = spark_rows(df)
+    want = Counter(expected)
+    have = Counter(got)
+    if want != have:
+        missing = list((want - have).elements())[:5]
+        extra = list((have - want).elements())[:5]
+        raise AssertionError(f"{len(got)} rows vs {len(expected)} expected;\n"
+                             f"missing {missing}\nextra {extra}")
+    return len(got)
