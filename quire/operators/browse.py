@@ -45,17 +45,22 @@ def approved_items(items: DataFrame) -> DataFrame:
     return items.where(F.col("finished"))
 
 
-def scope_items(items: DataFrame, id: int = 0, city_id: int = 0,
-                unfinished: int = 0) -> DataFrame:
-    """The items in a browse scope."""
-    scoped = items
+def scope_condition(id: int = 0, city_id: int = 0, unfinished: int = 0) -> Column:
+    """Predicate selecting the items of a browse scope."""
+    cond = F.lit(True)
     if id != 0:
-        scoped = item_by_id(scoped, id)
+        cond = F.col("id") == F.lit(id)
     elif city_id != 0:
-        scoped = items_in_city(scoped, city_id)
+        cond = F.col("city_id") == F.lit(city_id)
     if unfinished == 1:
-        scoped = unapproved_items(scoped)
-    return scoped
+        cond = cond & ~F.col("finished")
+    return cond
+
+
+def scope_items(items: DataFrame, id: int = 0, city_id: int = 0,
+                unfinished: int = 0) -> DataFrame:
+    """The items in a browse scope."""
+    return items.where(scope_condition(id, city_id, unfinished))
 
 
 def scope_count(items: DataFrame, id: int = 0, city_id: int = 0,
@@ -146,17 +151,22 @@ def browse_page(items: DataFrame, citations: DataFrame, id: int = 0, city_id: in
     cards = item_cards(rows.drop("position"), citations)
     cards = cards.join(rows.select(F.col("id").alias("_pid"), "position"),
                        F.col("id") == F.col("_pid")).drop("_pid")
-    progress = review_progress(items)
-    bounds = page_bounds(items, id, city_id, unfinished, page, size)
-    label = (items_in_city(items, city_id).select(F.min("city")).scalar() if city_id != 0
-             else F.lit(None).cast("string"))
+    # Every whole-table figure comes from one aggregation, read as one scalar.
+    totals = items.agg(F.struct(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("finished")).cast("long").alias("total_finished"),
+        F.count_if(scope_condition(id, city_id, unfinished)).cast("long").alias("total_to_do"),
+        F.min(F.when(F.col("city_id") == F.lit(city_id), F.col("city"))).alias("city")
+    ).alias("t")).scalar()
+    total = totals["total_to_do"]
+    label = totals["city"] if city_id != 0 else F.lit(None).cast("string")
     return cards.select(
         *schemas.CARD_COLUMNS, "shelfmark_list", "url_list", "n_refs", "position",
-        progress.select("total_rows").scalar().alias("total_rows"),
-        progress.select("total_finished").scalar().alias("total_finished"),
-        bounds.select("total_to_do").scalar().alias("total_to_do"),
-        bounds.select("prev_page").scalar().alias("prev_page"),
-        bounds.select("next_page").scalar().alias("next_page"),
+        totals["total_rows"].alias("total_rows"),
+        totals["total_finished"].alias("total_finished"),
+        total.alias("total_to_do"),
+        (F.lit(page - 1) if page > 1 else F.lit(None)).cast("long").alias("prev_page"),
+        F.when(F.lit(page * size) < total, F.lit(page + 1)).cast("long").alias("next_page"),
         label.alias("city_label"))
 
 

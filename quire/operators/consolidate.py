@@ -4,14 +4,17 @@ Lines are grouped by (repo_id, raw_repository, idno): the authority id, the
 institution as typed and the number within it; a NULL idno is a group of its
 own.  Groups of two or more lines become items.
 
-All per-group values come from two aggregations.  The first counts each
-(group, kind, value) where kind is one of shelfmark, digitisation, title,
-row id, flag text and collection: partial aggregation collapses repeats on the
-map side and the shuffle is keyed by value too, so even a group holding a
-third of all lines spreads over many tasks.  The second folds those counts
-into one row per group: histograms, distinct counts, unanimous values, the
-distinct titles and the lineage list.  Only the lineage list grows with the
-group, because the stored item holds every row id.
+Inside this module the group key carries the idno as two non-NULL columns
+(the text, '' for NULL, and a NULL flag), so every join back to the groups is
+a plain equi-join and the aggregations' hash partitioning on the key is reused
+by those joins instead of being shuffled again.
+
+Per group, two aggregations run side by side, both partially combined on the
+map side: one over the lines (size, row ids, titles, flag tallies,
+collection) and one over the (group, shelfmark or digitisation) counts that
+make the histograms.  A group holding a third of all lines therefore sends
+each map task's partial result, not its lines, through the shuffle; only the
+lineage list grows with the group, because the stored item holds every row id.
 """
 
 from __future__ import annotations
@@ -25,17 +28,17 @@ from quire.operators.ranking import dense_rank
 from quire.operators.sizing import broadcast_if_small
 
 GROUP_KEY = ["repo_id", "raw_repository", "idno"]
+_KEY = ["repo_id", "raw_repository", "idno_k", "idno_null"]
 
 # What consolidation reads from each resolved line.
 LINE_COLUMNS = ["repo_id", "raw_repository", "idno", "row_id", "shelfmark", "title",
                 "digitisation", "to_check", "collection"]
 
-# Kinds of value counted per group in the first aggregation.
-SHELFMARK, URL, TITLE, ROW, FLAG, COLLECTION = 1, 2, 3, 4, 5, 6
-
 # The flag texts that count; any other text counts for neither.
 FLAG_FALSE, FLAG_TRUE = "False", "True"
 
+SHELFMARK, URL = 1, 2
+
 
 def item_order() -> list[Column]:
     """Item numbering order: most lines first, then repo_id, raw_repository, idno."""
@@ -43,88 +46,106 @@ def item_order() -> list[Column]:
             F.col("idno").asc_nulls_last()]
 
 
-def keyed(groups: DataFrame, *extra: str) -> DataFrame:
-    """Group rows with their key columns renamed for a join back to lines."""
-    return groups.select(*[F.col(c).alias(f"g_{c}") for c in GROUP_KEY], *extra)
+def with_key(df: DataFrame) -> DataFrame:
+    """Add the non-NULL idno key columns."""
+    return (df.withColumn("idno_k", F.coalesce(F.col("idno"), F.lit("")))
+            .withColumn("idno_null", F.col("idno").isNull()))
 
 
-def group_key_match() -> Column:
-    """Join condition of lines to :func:`keyed` groups; NULL idno matches NULL idno."""
-    return ((F.col("repo_id") == F.col("g_repo_id"))
-            & (F.col("raw_repository") == F.col("g_raw_repository"))
-            & F.col("idno").eqNullSafe(F.col("g_idno")))
+def _key_to_idno(df: DataFrame) -> DataFrame:
+    return df.withColumn("idno", F.when(~F.col("idno_null"), F.col("idno_k")))
 
 
 def group_sizes(lines: DataFrame) -> DataFrame:
     """Number of resolved lines per group."""
-    return lines.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("n"))
+    sizes = with_key(lines.select(*GROUP_KEY)).groupBy(*_KEY).agg(
+        F.count(F.lit(1)).alias("n"))
+    return _key_to_idno(sizes).select(*GROUP_KEY, "n")
 
 
 def duplicate_groups(lines: DataFrame) -> DataFrame:
-    """Groups of two or more lines with their size and item id."""
+    """Groups of two or more lines with their size and item id (checkpointed)."""
     sizes = group_sizes(lines).where(F.col("n") > 1)
     return dense_rank(sizes, item_order()).select(*GROUP_KEY, "n", "id")
 
 
-def _counted_values(lines: DataFrame) -> DataFrame:
-    def tag(kind: int, value: Column) -> Column:
-        return F.struct(F.lit(kind).alias("k"), value.cast("string").alias("v"))
+def _line_values(lines: DataFrame) -> DataFrame:
+    def is_flag(text: str) -> Column:
+        return F.col("to_check") == F.lit(text)
+
+    return lines.groupBy(*_KEY).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("row_id").alias("entries"),
+        F.collect_list(F.struct("row_id")).alias("_rows"),
+        F.collect_set(F.struct("title")).alias("_titles"),
+        F.count_if(is_flag(FLAG_FALSE)).cast("long").alias("n_false"),
+        F.count_if(is_flag(FLAG_TRUE)).cast("long").alias("n_true"),
+        F.min("collection").alias("collection"))
+
+
+def _variant_counts(lines: DataFrame) -> DataFrame:
+    def tag(kind: int, c: str) -> Column:
+        return F.struct(F.lit(kind).alias("k"), F.col(c).alias("v"))
 
-    flag = F.when(F.col("to_check").isin(FLAG_FALSE, FLAG_TRUE), F.col("to_check"))
-    tagged = lines.select(*GROUP_KEY, F.explode(F.array(
-        tag(SHELFMARK, F.col("shelfmark")), tag(URL, F.col("digitisation")),
-        tag(TITLE, F.col("title")), tag(ROW, F.col("row_id")), tag(FLAG, flag),
-        tag(COLLECTION, F.col("collection")))).alias("t"))
-    return (tagged.select(*GROUP_KEY, "t.k", "t.v")
-            .groupBy(*GROUP_KEY, "k", "v").agg(F.count(F.lit(1)).alias("c")))
+    tagged = (lines.select(*_KEY, F.explode(F.array(tag(SHELFMARK, "shelfmark"),
+                                                    tag(URL, "digitisation"))).alias("t"))
+              .select(*_KEY, "t.k", "t.v").where(F.col("v").isNotNull()))
+    counted = tagged.groupBy(*_KEY, "k", "v").agg(F.count(F.lit(1)).alias("c"))
 
+    def pairs(kind: int) -> Column:
+        return F.collect_list(F.when(F.col("k") == kind, F.struct("v", "c")))
 
-def _histogram(kind: int) -> Column:
-    pairs = F.collect_list(F.when((F.col("k") == kind) & F.col("v").isNotNull(),
-                                  F.struct(F.col("v").alias("key"), F.col("c").alias("value"))))
-    return F.when(F.size(pairs) > 0, F.map_from_entries(F.array_sort(pairs)))
+    return counted.groupBy(*_KEY).agg(pairs(SHELFMARK).alias("_shelf"),
+                                      pairs(URL).alias("_urls"))
 
 
-def _distinct(kind: int) -> Column:
-    return F.count(F.when((F.col("k") == kind) & F.col("v").isNotNull(), F.lit(1)))
+def _histogram(pairs: Column) -> Column:
+    return F.when(F.size(pairs) > 0, F.map_from_entries(F.sort_array(pairs)))
 
 
-def _sole(kind: int) -> Column:
-    return F.when(_distinct(kind) == 1, F.max(F.when(F.col("k") == kind, F.col("v"))))
+def _sole(pairs: Column) -> Column:
+    return F.when(F.size(pairs) == 1, pairs[0]["v"])
 
 
 def consolidate_groups(lines: DataFrame) -> DataFrame:
-    """Per group: size and every consolidated value (before numbering)."""
-    k, v, c = F.col("k"), F.col("v"), F.col("c")
-    counted = _counted_values(lines)
-    sole_url = _sole(URL)
-    titles = F.collect_list(F.when(k == TITLE, F.struct(v.alias("t"))))
-    return counted.groupBy(*GROUP_KEY).agg(
-        F.sum(F.when(k == ROW, c)).alias("n"),
-        F.coalesce(F.sum(F.when((k == ROW) & v.isNotNull(), c)), F.lit(0)).alias("entries"),
-        _distinct(SHELFMARK).alias("associated_shelfmarks"),
-        F.transform(F.sort_array(titles), lambda s: s["t"]).alias("titles"),
-        _histogram(SHELFMARK).alias("shelfmark_hist"),
-        _sole(SHELFMARK).alias("best_shelfmark"),
+    """Per group (with the internal key columns): size and every consolidated value."""
+    keyed = with_key(lines.select(*LINE_COLUMNS))
+    values = _line_values(keyed)
+    variants = _variant_counts(keyed)
+    joined = values.join(variants, _KEY, "left")
+    empty = F.array().cast(T.ArrayType(T.StructType([
+        T.StructField("v", T.StringType()), T.StructField("c", T.LongType())])))
+    shelf = F.coalesce(F.col("_shelf"), empty)
+    urls = F.coalesce(F.col("_urls"), empty)
+    sole_url = _sole(urls)
+    return _key_to_idno(joined).select(
+        *_KEY, "idno", "n", "entries",
+        F.size(shelf).cast("long").alias("associated_shelfmarks"),
+        F.transform(F.sort_array("_titles"), lambda s: s["title"]).alias("titles"),
+        _histogram(shelf).alias("shelfmark_hist"),
+        _sole(shelf).alias("best_shelfmark"),
         F.when(sole_url.startswith("http"), sole_url).alias("best_url"),
-        F.min(F.when(k == COLLECTION, v)).alias("collection"),
-        F.sort_array(F.flatten(F.collect_list(
-            F.when(k == ROW, F.array_repeat(v, c.cast("int")))))).alias("row_ids"),
-        _histogram(URL).alias("urls"),
-        F.coalesce(F.sum(F.when((k == FLAG) & (v == FLAG_FALSE), c)), F.lit(0)).alias("n_false"),
-        F.coalesce(F.sum(F.when((k == FLAG) & (v == FLAG_TRUE), c)), F.lit(0)).alias("n_true"),
-    )
+        "collection",
+        F.transform(F.sort_array("_rows"), lambda s: s["row_id"]).alias("row_ids"),
+        _histogram(urls).alias("urls"),
+        "n_false", "n_true")
 
 
-def build_items(lines: DataFrame, institutions: DataFrame) -> DataFrame:
+def build_items(lines: DataFrame, institutions: DataFrame,
+                numbered: DataFrame | None = None) -> DataFrame:
     """Items from resolved lines (only ``LINE_COLUMNS`` are read).
 
     Groups of two or more lines are numbered 1..N by size and key, and take the
     institution's name and place by authority id; the review fields start
-    empty and ``finished`` false.
+    empty and ``finished`` false.  The numbering is done on the narrow group
+    keys (``numbered``, from :func:`duplicate_groups`) and joined to the wide
+    per-group values, so the lists and histograms are never sorted or sampled.
     """
-    groups = consolidate_groups(lines.select(*LINE_COLUMNS)).where(F.col("n") > 1)
-    ranked = dense_rank(groups, item_order())
+    lines = lines.select(*LINE_COLUMNS)
+    numbered = numbered if numbered is not None else duplicate_groups(lines)
+    groups = consolidate_groups(lines).where(F.col("n") > 1)
+    ids = broadcast_if_small(with_key(numbered).select(*_KEY, "id"))
+    ranked = groups.join(ids, _KEY, "inner")
     places = broadcast_if_small(
         institutions.select("repo_id", F.col("institution").alias("repository"),
                             "city", "city_id", "country"))
@@ -152,14 +173,14 @@ def empty_citations(spark) -> DataFrame:
 
 def singleton_entries(resolved: DataFrame) -> DataFrame:
     """Resolved lines whose group has exactly one line."""
-    sizes = group_sizes(resolved.select(*GROUP_KEY)).where(F.col("n") == 1)
-    singles = broadcast_if_small(keyed(sizes))
-    return resolved.join(singles, group_key_match(), "left_semi")
+    keyed = with_key(resolved)
+    sizes = keyed.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 1)
+    return keyed.join(sizes.select(*_KEY), _KEY, "left_semi").select(*resolved.columns)
 
 
 def entry_to_item(resolved: DataFrame, groups: DataFrame) -> DataFrame:
     """The item id of every resolved line whose group became an item."""
-    g = broadcast_if_small(keyed(groups, "id"))
-    joined = resolved.join(g, group_key_match(), "inner")
+    ids = broadcast_if_small(with_key(groups).select(*_KEY, "id"))
+    joined = with_key(resolved).join(ids, _KEY, "inner")
     return joined.select("row_id", "raw_repository", "idno", "shelfmark", "title",
                          F.col("id").cast(T.LongType()))

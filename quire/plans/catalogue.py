@@ -53,13 +53,13 @@ class Catalogue:
 
     @cached_property
     def item_ids(self) -> DataFrame:
-        """The ids of the built items."""
+        """The ids of the built items (one per numbered group)."""
         return self.groups.select("id")
 
     @cached_property
     def built_items(self) -> DataFrame:
         """Items as consolidation builds them, before any review (checkpointed)."""
-        return con.build_items(self.resolved(con.LINE_COLUMNS), self.institutions)
+        return con.build_items(self.resolved(con.LINE_COLUMNS), self.institutions, self.groups)
 
     # -- reviews ---------------------------------------------------------------
 

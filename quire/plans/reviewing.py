@@ -8,7 +8,6 @@ from quire.operators import reviews as rev
 from quire.plans.catalogue import Catalogue
 from quire.plans.consolidation import BUILD_CATALOGUE_SQL, _GROUPS_CTE
 from quire.plans.store import CatalogueStore
-from quire.sources.snapshot import read_snapshot
 from quire.session import work_path
 
 _BLANK = "CASE WHEN {c} IS NULL OR {c} IN ('', 'None') THEN NULL ELSE {c} END"
@@ -145,11 +144,9 @@ def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_items(cat: Catalogue, items: DataFrame, label: str,
                    store_root: str | None) -> DataFrame:
     """Write new items beside the old ones (a new snapshot) and quarantine rejects."""
-    root = store_root or work_path(cat.spark, "reviews")
-    store = CatalogueStore(cat.spark, root)
-    path = store.publish(items, cat.citations, label=label,
-                         extra={"rejected_reviews": rev.rejected(cat.judged_reviews)})
-    return read_snapshot(cat.spark, path)["items"]
+    root = store_root or work_path(cat.spark, label)
+    return CatalogueStore(cat.spark, root).publish_table(
+        "items", items, {"rejected_reviews": rev.rejected(cat.judged_reviews)})
 
 
 def apply_reviews(spark: SparkSession, data_dir: str, store_root: str | None = None

@@ -22,36 +22,26 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def norm(v):
+    """A hashable, comparable form of a value; structs and maps both become dicts."""
     if isinstance(v, Row):
-        return tuple(_norm(x) for x in v)
+        v = v.asDict(recursive=False)
     if isinstance(v, dict):
-        return ("map", tuple(sorted((_norm(k), _norm(x)) for k, x in v.items())))
+        return ("dict", tuple(sorted(((norm(k), norm(x)) for k, x in v.items()), key=repr)))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     return v
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
 def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.sql(sql)
-    cols = rel.columns
-    rows = []
-    for r in rel.fetchall():
-        out = []
-        for x in r:
-            if isinstance(x, dict) and set(x) != {"key", "value"} and not all(
-                    isinstance(k, str) for k in x):
-                out.append(_norm(x))
-            else:
-                out.append(_norm(x))
-        rows.append(tuple(out))
-    return cols, rows
+    return rel.columns, [tuple(norm(x) for x in r) for r in rel.fetchall()]
 
 
 def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> int:
@@ -59,11 +49,10 @@ def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> int:
     cols, expected = duck_rows(con, sql)
     assert df.columns == cols, (df.columns, cols)
     got = spark_rows(df)
-    want = Counter(expected)
-    have = Counter(got)
+    want, have = Counter(expected), Counter(got)
     if want != have:
-        missing = list((want - have).elements())[:5]
-        extra = list((have - want).elements())[:5]
+        missing = list((want - have).elements())[:3]
+        extra = list((have - want).elements())[:3]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected;\n"
                              f"missing {missing}\nextra {extra}")
     return len(got)
