@@ -79,13 +79,26 @@ def latest_changes(judged: DataFrame) -> DataFrame:
     ``approval`` holds the normalised fields of the accepted approval with the
     largest seq (NULL if there is none).
     """
-    ok = accepted(judged)
+    return from_latest(latest_per_item(accepted(judged)))
+
+
+def latest_per_item(ok: DataFrame) -> DataFrame:
+    """Per item of accepted reviews: ``last`` (seq, op) and ``approval`` (seq, fields).
+
+    Both are maxima by seq, so partial results combine in any order and a batch
+    seen twice changes nothing; the same aggregation keeps the state of the
+    review stream.
+    """
     is_approve = F.col("op") == APPROVE
     approval = F.struct(F.col("seq"), *normalized_fields())
     return ok.groupBy("id").agg(
-        F.max(F.struct(F.col("seq"), F.col("op"))).alias("_last"),
-        F.max(F.when(is_approve, approval)).alias("approval"),
-    ).select("id", F.col("_last.op").alias("last_op"), "approval")
+        F.max(F.struct(F.col("seq"), F.col("op"))).alias("last"),
+        F.max(F.when(is_approve, approval)).alias("approval"))
+
+
+def from_latest(latest: DataFrame) -> DataFrame:
+    """The change rows :func:`replay_with` applies, from :func:`latest_per_item`."""
+    return latest.select("id", F.col("last.op").alias("last_op"), "approval")
 
 
 def _apply(items: DataFrame, changes: DataFrame, finished: Column) -> DataFrame:
@@ -106,9 +119,14 @@ def _apply(items: DataFrame, changes: DataFrame, finished: Column) -> DataFrame:
 
 def replay_reviews(items: DataFrame, judged: DataFrame) -> DataFrame:
     """Items after every accepted review, approvals and unapprovals mixed, by seq."""
+    return replay_with(items, latest_changes(judged))
+
+
+def replay_with(items: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply per-item change rows (id, last_op, approval) to the items."""
     finished = (F.when(F.col("last_op").isNull(), F.col("finished"))
                 .otherwise(F.col("last_op") == APPROVE))
-    return _apply(items, latest_changes(judged), finished)
+    return _apply(items, changes, finished)
 
 
 def apply_reviews(items: DataFrame, judged: DataFrame) -> DataFrame:
