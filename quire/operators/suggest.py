@@ -23,35 +23,54 @@ def name_key(c: Column) -> Column:
 
 
 def town_key(c: Column) -> Column:
-    k = name_key(c)
+    """Comparable form of a typed town: as :func:`name_key`, without an 'old' prefix
+    or a bracketed region."""
+    k = name_key(F.regexp_replace(c, r"\s*\(.*\)", ""))
     return F.when(k.startswith(OLD_TOWN_PREFIX), F.substring(k, len(OLD_TOWN_PREFIX) + 1, 10_000)
                   ).otherwise(k)
 
 
+# Letters kept from each word when names are compared in abbreviated form
+# ('Cath. Libr.' against 'Cathedral Library').
+ABBREVIATION_LETTERS = 3
+
+
+def abbreviation_key(c: Column) -> Column:
+    words = F.split(F.regexp_replace(name_key(c), "[\"']", ""), " ")
+    return F.concat_ws(" ", F.transform(words, lambda w: F.substring(w, 1,
+                                                                     ABBREVIATION_LETTERS)))
+
+
+# Ways to match a typed pair to known names, from strictest to loosest.  The
+# town always takes part: institution names alone repeat across towns.
+MATCH_LEVELS = (("pair", ["nk", "tk"]), ("abbreviated pair", ["ak", "tk"]))
+
+
+def _keys(name: Column, town: Column) -> list[Column]:
+    return [name_key(name).alias("nk"), town_key(town).alias("tk"),
+            abbreviation_key(name).alias("ak")]
+
+
 def suggest_aliases(entries: DataFrame, aliases: DataFrame, institutions: DataFrame
                     ) -> DataFrame:
     """Proposed authority ids for typed pairs that no alias row matches.
 
     Known names come from alias rows whose id is in the authority list and
-    from the authority list itself.  A pair takes the id its normalised
-    institution and town point to when that id is unique ('pair'); else the
-    id its normalised institution alone points to when unique ('institution');
-    else no id.  ``candidates`` counts the ids considered.
+    from the authority list itself.  A typed pair is compared with them at
+    each level of ``MATCH_LEVELS`` in turn (normalised institution and town,
+    then abbreviated institution and town).  At a level
+    the candidate ids are ranked by how many alias rows support them, and the
+    first level with a single best-supported id gives the suggestion;
+    ``method`` names that level and ``candidates`` counts the ids at the first
+    level with any.  Pairs with no single best candidate get no id.
     """
-    known_ids = institutions.select("repo_id", "city")
-    alias_names = (aliases.join(known_ids.select("repo_id"), "repo_id", "inner")
+    alias_names = (aliases.join(institutions.select("repo_id"), "repo_id", "inner")
                    .select("repo_id", F.col("raw_repository").alias("name"),
-                           F.col("raw_settlement").alias("town")))
+                           F.col("raw_settlement").alias("town"), F.lit(1).alias("w")))
     own_names = institutions.select("repo_id", F.col("institution").alias("name"),
-                                    F.col("city").alias("town"))
-    names = (alias_names.unionByName(own_names)
-             .where(F.col("name").isNotNull())
-             .select("repo_id", name_key(F.col("name")).alias("nk"),
-                     town_key(F.col("town")).alias("tk")))
-    by_pair = broadcast_if_small(names.groupBy("nk", "tk").agg(
-        F.countDistinct("repo_id").alias("pair_ids"), F.min("repo_id").alias("pair_id")))
-    by_name = broadcast_if_small(names.groupBy("nk").agg(
-        F.countDistinct("repo_id").alias("name_ids"), F.min("repo_id").alias("name_id")))
+                                    F.col("city").alias("town"), F.lit(0).alias("w"))
+    names = (alias_names.unionByName(own_names).where(F.col("name").isNotNull())
+             .select("repo_id", "w", *_keys(F.col("name"), F.col("town"))))
 
     typed = aliases.where(F.col("raw_repository").isNotNull()
                           & F.col("raw_settlement").isNotNull()).select(*ALIAS_KEY).distinct()
@@ -59,17 +78,28 @@ def suggest_aliases(entries: DataFrame, aliases: DataFrame, institutions: DataFr
                            & F.col("raw_settlement").isNotNull())
              .groupBy(*ALIAS_KEY).agg(F.count(F.lit(1)).alias("n_lines")))
     unmatched = pairs.join(broadcast_if_small(typed), ALIAS_KEY, "left_anti")
-    keyed = unmatched.select("*", name_key(F.col("raw_repository")).alias("nk"),
-                             town_key(F.col("raw_settlement")).alias("tk"))
-    joined = keyed.join(by_pair, ["nk", "tk"], "left").join(by_name, "nk", "left")
-    pair_hit = F.col("pair_ids") == 1
-    name_hit = F.col("name_ids") == 1
-    return joined.select(
-        "raw_repository", "raw_settlement", "n_lines",
-        F.when(pair_hit, F.col("pair_id")).when(name_hit, F.col("name_id")).alias("repo_id"),
-        F.when(pair_hit, F.lit("pair")).when(name_hit, F.lit("institution")).alias("method"),
-        F.coalesce(F.col("pair_ids"), F.col("name_ids"), F.lit(0)).cast("long")
-        .alias("candidates"))
+    joined = unmatched.select("*", *_keys(F.col("raw_repository"), F.col("raw_settlement")))
+    for i, (_, key) in enumerate(MATCH_LEVELS):
+        support = names.groupBy(*key, "repo_id").agg(F.sum("w").alias("s"))
+        ranked = support.groupBy(*key).agg(
+            F.count(F.lit(1)).alias(f"_n{i}"),
+            F.sort_array(F.collect_list(F.struct("s", (-F.col("repo_id")).alias("r"))),
+                         asc=False).alias("_c"))
+        lookup = ranked.select(
+            *key, f"_n{i}", (-F.col("_c")[0]["r"]).alias(f"_id{i}"),
+            ((F.size("_c") == 1) | (F.col("_c")[1]["s"] < F.col("_c")[0]["s"]))
+            .alias(f"_one{i}"))
+        joined = joined.join(broadcast_if_small(lookup), key, "left")
+    repo_id = F.lit(None).cast("long")
+    method = F.lit(None).cast("string")
+    for i, (label, _) in reversed(list(enumerate(MATCH_LEVELS))):
+        hit = F.coalesce(F.col(f"_one{i}"), F.lit(False))
+        repo_id = F.when(hit, F.col(f"_id{i}")).otherwise(repo_id)
+        method = F.when(hit, F.lit(label)).otherwise(method)
+    candidates = F.coalesce(*[F.col(f"_n{i}") for i in range(len(MATCH_LEVELS))], F.lit(0))
+    return joined.select("raw_repository", "raw_settlement", "n_lines",
+                         repo_id.alias("repo_id"), method.alias("method"),
+                         candidates.cast("long").alias("candidates"))
 
 
 def clean_shelfmark(c: Column) -> Column:
