@@ -71,6 +71,37 @@ def institution_summary(built: DataFrame, current: DataFrame) -> DataFrame:
         F.count_if(F.col("finished")).cast("long").alias("n_finished"))
 
 
+def duplicate_lines(entries: DataFrame) -> DataFrame:
+    """Catalogue lines that occur more than once with every column equal (NULL = NULL)."""
+    return (entries.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > 1))
+
+
+def reused_row_ids(entries: DataFrame) -> DataFrame:
+    """Row ids carried by lines that differ in content, which makes lineage ambiguous."""
+    distinct_lines = entries.where(F.col("row_id").isNotNull()).groupBy(*entries.columns).agg(
+        F.count(F.lit(1)).alias("copies"))
+    return (distinct_lines.groupBy("row_id")
+            .agg(F.count(F.lit(1)).alias("n_variants"), F.sum("copies").alias("n_lines"))
+            .where(F.col("n_variants") > 1)
+            .select("row_id", "n_variants", F.col("n_lines").cast("long")))
+
+
+def collection_conflicts(lineage: DataFrame) -> DataFrame:
+    """Items whose lines name several collections (the item keeps one of them).
+
+    ``lineage`` has one row per line that went into an item: id and collection.
+    """
+    per_value = (lineage.where(F.col("collection").isNotNull())
+                 .groupBy("id", "collection").agg(F.count(F.lit(1)).alias("n")))
+    return (per_value.groupBy("id")
+            .agg(F.count(F.lit(1)).alias("n_collections"),
+                 F.sort_array(F.collect_list(F.struct(F.col("collection").alias("name"),
+                                                      F.col("n").alias("count"))))
+                 .alias("collections"))
+            .where(F.col("n_collections") > 1))
+
+
 def check_flag_texts(entries: DataFrame) -> DataFrame:
     """Each distinct to-check text, its lines and what it counts as."""
     flag = F.col("to_check")

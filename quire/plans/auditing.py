@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import audit
+from quire.operators import consolidate as con
 from quire.plans.catalogue import Catalogue
-from quire.plans.consolidation import BUILD_CATALOGUE_SQL
+from quire.plans.consolidation import _GROUPS_CTE, BUILD_CATALOGUE_SQL
 from quire.plans.reviewing import REPLAYED_ITEMS_CTE
 
 ALIAS_USAGE_SQL = """
@@ -54,6 +55,50 @@ FROM entries GROUP BY to_check
 """
 
 
+DUPLICATE_LINES_SQL = """
+SELECT *, count(*) AS n FROM entries GROUP BY ALL HAVING count(*) > 1
+"""
+
+REUSED_ROW_IDS_SQL = """
+WITH d AS (SELECT row_id, count(*) AS copies FROM entries WHERE row_id IS NOT NULL
+           GROUP BY row_id, raw_repository, raw_settlement, idno, shelfmark, title,
+                    digitisation, to_check, collection, folios, date_text, notes)
+SELECT row_id, count(*) AS n_variants, sum(copies) AS n_lines FROM d
+GROUP BY row_id HAVING count(*) > 1
+"""
+
+COLLECTION_CONFLICTS_SQL = f"""
+WITH {_GROUPS_CTE},
+keyed AS (SELECT g.id, l.collection FROM lines l JOIN groups g
+            ON l.repo_id = g.repo_id AND l.raw_repository = g.raw_repository
+           AND l.idno IS NOT DISTINCT FROM g.idno
+          WHERE l.collection IS NOT NULL),
+per AS (SELECT id, collection, count(*) AS n FROM keyed GROUP BY id, collection)
+SELECT id, count(*) AS n_collections,
+       list({{'name': collection, 'count': n}} ORDER BY collection, n) AS collections
+FROM per GROUP BY id HAVING count(*) > 1
+"""
+
+
+def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue lines stored more than once, identical in every column."""
+    return audit.duplicate_lines(Catalogue.from_dir(spark, data_dir).entries)
+
+
+def reused_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row ids shared by lines of different content."""
+    return audit.reused_row_ids(Catalogue.from_dir(spark, data_dir).entries)
+
+
+def collection_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose lines disagree on the collection, with each collection's line count."""
+    cat = Catalogue.from_dir(spark, data_dir)
+    lines = cat.resolved(["repo_id", "raw_repository", "idno", "collection"])
+    lineage = con.with_key(lines).join(
+        con.with_key(cat.groups).select(*con._KEY, "id"), con._KEY, "inner")
+    return audit.collection_conflicts(lineage.select("id", "collection"))
+
+
 def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct alias row: copies, matching lines and whether its id is known."""
     cat = Catalogue.from_dir(spark, data_dir)

@@ -15,7 +15,7 @@ BROWSING = ["item_by_id", "items_in_city", "unapproved_items", "approved_items",
 REPORTING = ["browse_page", "item_cards", "item_evidence", "city_labels", "status_labels",
              "item_contents", "item_citation_page"]
 AUDITING = ["alias_usage", "alias_conflicts", "spelling_split_items", "institution_summary",
-            "check_flag_texts"]
+            "check_flag_texts", "duplicate_lines", "reused_row_ids", "collection_conflicts"]
 
 
 @pytest.mark.parametrize("module,name", [(browsing, n) for n in BROWSING]
