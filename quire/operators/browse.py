@@ -9,7 +9,7 @@ code point, NULLs last), then id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire import schemas
@@ -96,10 +96,11 @@ def page_items(items: DataFrame, id: int = 0, city_id: int = 0, unfinished: int
     first = (page - 1) * size + 1
     last = page * size
     if last <= TOP_K_PAGE_LIMIT:
-        # Each partition keeps at most ``last`` rows; the page itself holds
-        # ``size`` rows, which are numbered after the limit.
+        # A bounded top-k: each partition keeps at most ``last`` rows, and the
+        # window numbers those ``last`` rows only (at most TOP_K_PAGE_LIMIT).
         ordered = scoped.orderBy(*browse_order()).limit(last)
-        ranked = dense_rank(ordered, browse_order(), "position")
+        ranked = ordered.withColumn(
+            "position", F.row_number().over(Window.orderBy(*browse_order())).cast("long"))
     else:
         ranked = dense_rank(scoped, browse_order(), "position")
     return ranked.where(F.col("position").between(first, last))

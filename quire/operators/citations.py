@@ -77,6 +77,10 @@ def delete_citations(citations: DataFrame, deletes: DataFrame) -> DataFrame:
     return citations.join(ids, "id", "left_anti").select(*CITATION_COLUMNS)
 
 
+# Up to this many of the largest stored ids are taken with a top-k (each
+# partition keeps that many); more are taken from a parallel ranking.
+TOP_STORED_LIMIT = 1_000_000
+
 # Event kinds of the allocation fold, in the order they sort within one seq.
 _STORED, _ADD, _DELETE = 0, 1, 2
 
@@ -125,8 +129,12 @@ def allocate_ids(citations: DataFrame, accepted_adds: DataFrame, deletes: DataFr
     Stored ids below it are removed exactly when some delete names them.
     """
     n_deletes = deletes.count()
-    top_stored = (citations.select("id").orderBy(F.col("id").desc())
-                  .limit(n_deletes + 1))
+    if n_deletes + 1 <= TOP_STORED_LIMIT:
+        top_stored = (citations.select("id").orderBy(F.col("id").desc())
+                      .limit(n_deletes + 1))
+    else:
+        ranked = dense_rank(citations.select("id"), [F.col("id").desc()], id_col="_r")
+        top_stored = ranked.where(F.col("_r") <= n_deletes + 1).select("id")
     events = (top_stored.select(F.lit(None).cast("long").alias("seq"),
                                 F.lit(_STORED).alias("kind"), F.col("id").alias("target"))
               .unionByName(accepted_adds.select("seq", F.lit(_ADD).alias("kind"),

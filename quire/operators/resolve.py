@@ -31,23 +31,30 @@ def alias_targets(aliases: DataFrame, institutions: DataFrame) -> DataFrame:
             .select(*ALIAS_KEY, "repo_id", *PLACE_COLUMNS))
 
 
-def join_aliases(entries: DataFrame, targets: DataFrame) -> DataFrame:
+def join_aliases(entries: DataFrame, targets: DataFrame, checked: bool = False) -> DataFrame:
     """Inner equi-join of lines to resolving alias rows on the typed pair.
 
-    The alias side is broadcast after a size check, so the one typed pair that
-    holds a large share of all lines causes no skewed shuffle.
+    The alias side is broadcast after a size check (unless ``checked`` says the
+    caller already decided), so the one typed pair that holds a large share of
+    all lines causes no skewed shuffle; beyond the limit the join shuffles and
+    adaptive execution splits the skewed key.
     """
-    return entries.join(broadcast_if_small(targets), ALIAS_KEY, "inner")
+    return entries.join(targets if checked else broadcast_if_small(targets), ALIAS_KEY, "inner")
 
 
 def resolve_entries(entries: DataFrame, aliases: DataFrame, institutions: DataFrame,
-                    columns: list[str] | None = None) -> DataFrame:
+                    columns: list[str] | None = None,
+                    targets: DataFrame | None = None) -> DataFrame:
     """Resolved lines: the institution's name and place plus the line's own fields.
 
     ``columns`` narrows the output (for example to what consolidation needs) so
-    the scan reads only those columns.
+    the scan reads only those columns.  ``targets`` may pass alias targets
+    whose broadcast has already been decided by :func:`broadcast_if_small`.
     """
-    joined = join_aliases(entries, alias_targets(aliases, institutions))
+    if targets is None:
+        joined = join_aliases(entries, alias_targets(aliases, institutions))
+    else:
+        joined = join_aliases(entries, targets, checked=True)
     return joined.select(*(columns or schemas.RESOLVED_COLUMNS))
 
 

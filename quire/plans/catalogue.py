@@ -18,6 +18,7 @@ from quire.operators import citations as cit
 from quire.operators import consolidate as con
 from quire.operators import resolve as res
 from quire.operators import reviews as rev
+from quire.operators.sizing import broadcast_if_small
 from quire.sources.tables import read_table
 
 
@@ -42,9 +43,15 @@ class Catalogue:
 
     # -- consolidation -------------------------------------------------------
 
+    @cached_property
+    def alias_targets(self) -> DataFrame:
+        """Alias rows that reach an institution, marked for broadcast once if small."""
+        return broadcast_if_small(res.alias_targets(self.aliases, self.institutions))
+
     def resolved(self, columns: list[str] | None = None) -> DataFrame:
         """Resolved lines, optionally narrowed to ``columns``."""
-        return res.resolve_entries(self.entries, self.aliases, self.institutions, columns)
+        return res.resolve_entries(self.entries, self.aliases, self.institutions, columns,
+                                   targets=self.alias_targets)
 
     @cached_property
     def groups(self) -> DataFrame:

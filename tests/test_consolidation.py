@@ -146,9 +146,20 @@ def test_build_writes_items_and_empty_citations(spark, small_dir, scratch):
         [f.name for f in state["items"].schema] == schemas.ITEM_COLUMNS
 
 
+def _plan_text(df) -> str:
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
 def test_plan_has_no_python_and_no_expand(spark, small_dir):
     from quire.plans.catalogue import Catalogue
-    items = Catalogue.from_dir(spark, small_dir).built_items
-    text = items._jdf.queryExecution().executedPlan().toString()
+    text = _plan_text(Catalogue.from_dir(spark, small_dir).built_items)
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
+    assert "ArrowEvalPython" not in text
     assert "Expand" not in text
+    assert "BroadcastHashJoin" in text
+    assert "PushedFilters: [IsNotNull(raw_settlement), IsNotNull(raw_repository)]" in text
