@@ -3,15 +3,16 @@
 Ids of new citations are the largest id present plus one, so deleting the
 highest citation frees its id for the next add while lower gaps are never
 filled.  Adds alone are numbered in parallel (a global ranking by seq above the
-current largest id).  A log mixing adds and deletes needs the exact sequence of
-largest ids, which depends on every earlier event; that allocation is the one
-sequential step (see :func:`allocate_ids`), and it sees only three numbers per
-event while the citation texts stay distributed.
+current largest id).  A log mixing adds and deletes needs the sequence of
+largest ids, which depends on every earlier delete; replaying the deletes is
+the one sequential step (see :func:`replay_citation_changes`).  It sees one
+row per delete that can reach the largest ids, while the adds, their texts and
+the stored table stay distributed.
 """
 
 from __future__ import annotations
 
-import heapq
+import bisect
 from collections.abc import Iterator
 
 import pandas as pd
@@ -81,91 +82,169 @@ def delete_citations(citations: DataFrame, deletes: DataFrame) -> DataFrame:
 # partition keeps that many); more are taken from a parallel ranking.
 TOP_STORED_LIMIT = 1_000_000
 
-# Event kinds of the allocation fold, in the order they sort within one seq.
-_STORED, _ADD, _DELETE = 0, 1, 2
+# Row kinds of the allocation fold: stored ids and delete requests in, and
+# stored ids, runs of adds and holes out.
+_STORED, _DELETE, _RUN, _HOLE = 0, 1, 2, 3
 
 _FOLD_OUT = T.StructType([T.StructField("kind", T.IntegerType()),
                           T.StructField("key", T.LongType()),
-                          T.StructField("id", T.LongType())])
+                          T.StructField("lo", T.LongType()),
+                          T.StructField("hi", T.LongType()),
+                          T.StructField("c", T.LongType())])
 
 
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    alive: dict[int, tuple[int, int]] = {}
-    heap: list[int] = []
-
-    def top() -> int:
-        while heap and -heap[0] not in alive:
-            heapq.heappop(heap)
-        return -heap[0] if heap else 0
+    """Replay delete requests against the largest ids, one run of adds at a time.
+
+    Input rows, in order: the stored ids taking part (ascending), then one row
+    per delete with ``c``, the number of accepted adds before it, and a final
+    row with the total number of adds.  The adds between two deletes take
+    consecutive ids above the largest id present, so each run is one interval.
+    Alive ids are kept as ascending intervals (all at or below the largest id)
+    plus a set of deleted ids inside them; a delete of the largest id walks
+    down past such holes, each of which is passed at most once.
+    """
+    los: list[int] = []
+    his: list[int] = []
+    src: list[tuple[int, int]] = []
+    out: dict[tuple[int, int], list[int]] = {}
+    holes: set[int] = set()
+    top = 0
+    allocated = 0
+    runs = 0
+
+    def set_hi(value: int) -> None:
+        his[-1] = value
+        out[src[-1]][1] = value
+
+    def is_alive(x: int) -> bool:
+        i = bisect.bisect_right(los, x) - 1
+        return i >= 0 and x <= his[i] and x not in holes
 
     for pdf in batches:
-        for seq, kind, target in zip(pdf["seq"].tolist(), pdf["kind"].tolist(),
-                                     pdf["target"].tolist()):
+        for kind, c, target in zip(pdf["kind"].tolist(), pdf["c"].tolist(),
+                                   pdf["target"].tolist()):
             if kind == _STORED:
-                alive[int(target)] = (_STORED, int(target))
-                heapq.heappush(heap, -int(target))
-            elif kind == _ADD:
-                new_id = top() + 1
-                alive[new_id] = (_ADD, seq)
-                heapq.heappush(heap, -new_id)
-            elif not pd.isna(target):
-                alive.pop(int(target), None)
-    rows = [(kind, key, cid) for cid, (kind, key) in alive.items()]
-    yield pd.DataFrame(rows, columns=["kind", "key", "id"]).astype("int64") if rows else \
-        pd.DataFrame({"kind": pd.Series([], dtype="int64"), "key": pd.Series([], dtype="int64"),
-                      "id": pd.Series([], dtype="int64")})
-
-
-def allocate_ids(citations: DataFrame, accepted_adds: DataFrame, deletes: DataFrame
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Replay adds and deletes by seq; return the surviving ids and their origin.
-
-    Only the stored ids that can ever become the largest take part: each delete
-    removes at most one id, so with d deletes the largest id never falls below
-    the (d+1)-th largest stored id.  Returns ``(survivors, boundary)``:
-    survivors has kind (stored or add), key (stored id or add seq) and id for
-    every id at or above the boundary that is alive at the end; ``boundary`` is
-    a one-row frame with the smallest stored id taking part (NULL if none).
-    Stored ids below it are removed exactly when some delete names them.
-    """
-    n_deletes = deletes.count()
-    if n_deletes + 1 <= TOP_STORED_LIMIT:
-        top_stored = (citations.select("id").orderBy(F.col("id").desc())
-                      .limit(n_deletes + 1))
-    else:
-        ranked = dense_rank(citations.select("id"), [F.col("id").desc()], id_col="_r")
-        top_stored = ranked.where(F.col("_r") <= n_deletes + 1).select("id")
-    events = (top_stored.select(F.lit(None).cast("long").alias("seq"),
-                                F.lit(_STORED).alias("kind"), F.col("id").alias("target"))
-              .unionByName(accepted_adds.select("seq", F.lit(_ADD).alias("kind"),
-                                                F.lit(None).cast("long").alias("target")))
-              .unionByName(deletes.select("seq", F.lit(_DELETE).alias("kind"),
-                                          F.col("id").alias("target"))))
-    ordered = events.repartition(1).sortWithinPartitions(
-        F.col("seq").asc_nulls_first(), "kind")
-    survivors = ordered.mapInPandas(_fold, _FOLD_OUT)
-    boundary = top_stored.agg(F.min("id").alias("boundary"))
-    return survivors, boundary
+                t = int(target)
+                los.append(t)
+                his.append(t)
+                src.append((_STORED, t))
+                out[(_STORED, t)] = [t, t, 0]
+                top = t
+                continue
+            r = int(c) - allocated
+            if r > 0:
+                los.append(top + 1)
+                his.append(top + r)
+                src.append((_RUN, runs))
+                out[(_RUN, runs)] = [top + 1, top + r, allocated]
+                top += r
+                allocated += r
+            runs += 1
+            if pd.isna(target):
+                continue
+            x = int(target)
+            if x > top or not is_alive(x):
+                continue
+            if x < top:
+                holes.add(x)
+                continue
+            set_hi(x - 1)
+            while los:
+                if his[-1] < los[-1]:
+                    los.pop()
+                    his.pop()
+                    src.pop()
+                elif his[-1] in holes:
+                    holes.discard(his[-1])
+                    set_hi(his[-1] - 1)
+                else:
+                    break
+            top = his[-1] if los else 0
+    rows = [(kind, key, lo, hi, c) for (kind, key), (lo, hi, c) in out.items()]
+    rows += [(_HOLE, h, h, h, 0) for h in holes]
+    yield pd.DataFrame(rows, columns=_FOLD_OUT.fieldNames(), dtype="int64")
+
+
+def _largest_ids(citations: DataFrame, k: int) -> DataFrame:
+    """The ``k`` largest stored ids."""
+    if k <= TOP_STORED_LIMIT:
+        return citations.select("id").orderBy(F.col("id").desc()).limit(k)
+    ranked = dense_rank(citations.select("id"), [F.col("id").desc()], id_col="_r")
+    return ranked.where(F.col("_r") <= k).select("id")
 
 
 def replay_citation_changes(citations: DataFrame, judged_adds: DataFrame,
                             deletes: DataFrame) -> DataFrame:
-    """Citations after adds and deletes interleaved by seq."""
+    """Citations after adds and deletes interleaved by seq.
+
+    Each delete removes at most one id, so with d deletes the largest id never
+    falls below the (d+1)-th largest stored id (the boundary): stored ids
+    under it are removed exactly when some delete names them (an anti-join),
+    and deletes naming ids under it cannot change any new id.  The remaining
+    deletes are replayed in seq order by :func:`_fold`, which sees one row per
+    delete; the adds between two deletes form one run of consecutive ids, so
+    every add's id follows from its rank among the adds and the number of
+    deletes before it, both computed with parallel rankings.
+    """
+    spark = citations.sparkSession
     ok = _normalized(judged_adds.where(F.col("reason").isNull()))
-    survivors, boundary = allocate_ids(citations, ok.select("seq"), deletes)
-    survivors = survivors.checkpoint(eager=True)
-    b = boundary.scalar()
-    deleted = broadcast_if_small(deletes.select(F.col("id").alias("_del")).distinct())
-    low = (citations.where(b.isNull() | (F.col("id") < b))
-           .join(deleted, F.col("id") == F.col("_del"), "left_anti"))
-    kept_stored = broadcast_if_small(
-        survivors.where(F.col("kind") == _STORED).select(F.col("id").alias("_sid")))
-    high = citations.where(F.col("id") >= b).join(kept_stored, F.col("id") == F.col("_sid"),
-                                                  "left_semi")
-    new_ids = survivors.where(F.col("kind") == _ADD).select(F.col("key").alias("seq"), "id")
-    added = ok.join(new_ids, "seq", "inner").select(*CITATION_COLUMNS)
-    return (low.select(*CITATION_COLUMNS).unionByName(high.select(*CITATION_COLUMNS))
-            .unionByName(added))
+    n_deletes = deletes.count()
+    n_adds = ok.count()
+    if citations.count() <= n_deletes + 1:
+        top_stored, boundary = citations.select("id"), None
+    else:
+        top_stored = _largest_ids(citations, n_deletes + 1)
+        boundary = top_stored.agg(F.min("id")).scalar()
+    relevant = deletes if boundary is None else deletes.where(F.col("id") >= boundary)
+
+    marked = (ok.select("seq", F.lit(True).alias("is_add"))
+              .unionByName(relevant.select("seq", F.lit(False).alias("is_add"))))
+    overall = dense_rank(marked, [F.col("seq").asc()], id_col="_p")
+    add_rank = dense_rank(ok.select("seq"), [F.col("seq").asc()], id_col="_a")
+    del_rank = dense_rank(relevant.select("seq", "id"), [F.col("seq").asc()], id_col="_q")
+    delete_rows = del_rank.join(overall.where(~F.col("is_add")).select("seq", "_p"), "seq")
+    fold_in = (top_stored.select(F.lit(_STORED).alias("kind"), F.col("id").alias("pos"),
+                                 F.lit(0).cast("long").alias("c"), F.col("id").alias("target"))
+               .unionByName(delete_rows.select(F.lit(_DELETE).alias("kind"),
+                                               F.col("_q").alias("pos"),
+                                               (F.col("_p") - F.col("_q")).alias("c"),
+                                               F.col("id").alias("target")))
+               .unionByName(spark.range(1).select(F.lit(_DELETE).alias("kind"),
+                                                  F.lit(n_deletes + 1).cast("long").alias("pos"),
+                                                  F.lit(n_adds).cast("long").alias("c"),
+                                                  F.lit(None).cast("long").alias("target"))))
+    ordered = fold_in.repartition(1).sortWithinPartitions("kind", "pos")
+    state = ordered.mapInPandas(_fold, _FOLD_OUT).checkpoint(eager=True)
+
+    holes = state.where(F.col("kind") == _HOLE).select(F.col("key").alias("_hole"))
+    holes = broadcast_if_small(holes)
+    run_starts = broadcast_if_small(state.where(F.col("kind") == _RUN).select(
+        F.col("key").alias("_run"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
+        F.col("c").alias("_c")))
+    numbered = (ok.join(add_rank, "seq")
+                .join(overall.where(F.col("is_add")).select("seq", "_p"), "seq")
+                .withColumn("_run", F.col("_p") - F.col("_a"))
+                .join(run_starts, "_run")
+                .withColumn("id", F.col("_lo") + F.col("_a") - F.col("_c") - 1)
+                .where(F.col("id") <= F.col("_hi")))
+    added = numbered.join(holes, F.col("id") == F.col("_hole"), "left_anti")
+
+    kept = broadcast_if_small(state.where((F.col("kind") == _STORED)
+                                          & (F.col("hi") >= F.col("lo")))
+                              .select(F.col("key").alias("_sid")))
+    high = (citations.join(kept, F.col("id") == F.col("_sid"), "left_semi")
+            .join(holes, F.col("id") == F.col("_hole"), "left_anti"))
+    parts = [high, added]
+    if boundary is not None:
+        named = broadcast_if_small(deletes.select(F.col("id").alias("_del")).distinct())
+        low = (citations.where(F.col("id") < boundary)
+               .join(named, F.col("id") == F.col("_del"), "left_anti"))
+        parts.append(low)
+    result = parts[0].select(*CITATION_COLUMNS)
+    for part in parts[1:]:
+        result = result.unionByName(part.select(*CITATION_COLUMNS))
+    return result
 
 
 def citation_key_violations(items: DataFrame, citations: DataFrame) -> DataFrame:

@@ -64,20 +64,23 @@ def test_hand_worked_sequence(spark):
     assert dict((r[0], r[4]) for r in got) == {2: "http://c/3", 3: "http://c/6", 4: "http://c/8"}
 
 
-@pytest.mark.parametrize("seed", range(6))
-def test_random_logs_match_one_at_a_time(spark, seed):
+@pytest.mark.parametrize("seed,n_stored,delete_share", [
+    (0, 10, 0.45), (1, 15, 0.45), (2, 0, 0.45), (3, 120, 0.2), (4, 200, 0.1), (5, 60, 0.6),
+    (6, 150, 0.3), (7, 5, 0.7)])
+def test_random_logs_match_one_at_a_time(spark, seed, n_stored, delete_share):
     rnd = random.Random(seed)
     stored = [(i, rnd.choice([None, 1, 2, 3, 9]), "S", None, "http://s")
-              for i in sorted(rnd.sample(range(1, 40), rnd.randint(0, 15)))]
-    seqs = rnd.sample(range(1, 1000), 80)
+              for i in sorted(rnd.sample(range(1, 3 * n_stored + 2), n_stored))]
+    seqs = rnd.sample(range(1, 10_000), 90)
     adds, deletes = [], []
     top = max([r[0] for r in stored], default=0)
     for s in seqs:
-        if rnd.random() < 0.55:
-            adds.append((s, rnd.choice([1, 2, 3, 404]), rnd.choice(["S", "", None, "None"]),
-                         rnd.choice([None, "None", "x"]), rnd.choice(["http://a", "", None])))
+        if rnd.random() >= delete_share:
+            adds.append((s, rnd.choice([1, 2, 3, 404]), rnd.choice(["S", "S", "", None, "None"]),
+                         rnd.choice([None, "None", "x"]), rnd.choice(["http://a", "http://b",
+                                                                      "", None])))
         else:
-            deletes.append((s, rnd.randint(max(1, top - 20), top + 30)))
+            deletes.append((s, rnd.randint(max(1, top - 40), top + 40)))
     assert _replay(spark, stored, adds, deletes, {1, 2, 3}) == \
         brute_force(stored, adds, deletes, {1, 2, 3})
 
