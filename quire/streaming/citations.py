@@ -4,8 +4,10 @@ A citation's id depends on every earlier add and delete by seq, and batches
 may arrive in any order, so a late submission can change the ids of later
 ones.  Each micro-batch therefore appends its submissions to a durable log
 (one folder per batch, rewritten whole if the batch is replayed, so nothing is
-applied twice) and the citations are recomputed from the stored table and the
-whole log with the batch replay.  Rejected adds are kept with their reason.
+applied twice).  When every submission of the batch comes after the largest
+seq already applied, the batch is applied to the previous state; otherwise the
+citations are recomputed from the stored table and the whole log.  Rejected
+adds are kept with their reason, one folder per batch.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pyspark.sql import types as T
 
 from quire import schemas
 from quire.operators import citations as cit
-from quire.streaming.common import latest_epoch, run_until_caught_up, table_stream, write_epoch
+from quire.streaming.common import (before_epoch, latest_epoch, run_until_caught_up,
+                                    table_stream, write_epoch)
 
 ADD, DELETE = "add", "delete"
 
@@ -37,16 +40,27 @@ def _as_log(df: DataFrame, kind: str) -> DataFrame:
                        .alias(f.name) for f in LOG.fields])
 
 
-def replay_log(citations: DataFrame, item_ids: DataFrame, log: DataFrame
-               ) -> tuple[DataFrame, DataFrame]:
-    """Citations after the logged changes, and the rejected adds with their reason."""
+PROGRESS = T.StructType([T.StructField("max_seq", T.LongType())])
+
+
+def _judged(item_ids: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     events = log.dropDuplicates(["kind", "seq"])
     adds = events.where(F.col("kind") == ADD).select(*schemas.CITATION_ADDS.fieldNames())
     deletes = events.where(F.col("kind") == DELETE).select(
         *schemas.CITATION_DELETES.fieldNames())
-    judged = cit.judge_adds(adds, item_ids)
-    return (cit.replay_citation_changes(citations, judged, deletes),
-            judged.where(F.col("reason").isNotNull()))
+    return cit.judge_adds(adds, item_ids), deletes
+
+
+def rejected_adds(item_ids: DataFrame, log: DataFrame) -> DataFrame:
+    """The logged adds that are rejected, with their reason."""
+    judged, _ = _judged(item_ids, log)
+    return judged.where(F.col("reason").isNotNull())
+
+
+def replay_log(citations: DataFrame, item_ids: DataFrame, log: DataFrame) -> DataFrame:
+    """Citations after the logged changes, applied in seq order."""
+    judged, deletes = _judged(item_ids, log)
+    return cit.replay_citation_changes(citations, judged, deletes)
 
 
 def run_citation_stream(spark: SparkSession, source: str, citations: DataFrame,
@@ -55,6 +69,7 @@ def run_citation_stream(spark: SparkSession, source: str, citations: DataFrame,
     """Process every add and delete available under ``source``; return the citations."""
     log_root = os.path.join(work, "log")
     state_root = os.path.join(work, "citations")
+    progress_root = os.path.join(work, "progress")
     quarantine_root = os.path.join(work, "rejected_adds")
     adds = _as_log(table_stream(spark, source, "citation_adds", schemas.CITATION_ADDS,
                                 files_per_batch), ADD)
@@ -62,11 +77,24 @@ def run_citation_stream(spark: SparkSession, source: str, citations: DataFrame,
                                    files_per_batch), DELETE)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(log_root, f"batch={epoch:012d}"))
-        log = spark.read.schema(LOG).parquet(log_root)
-        current, rejected = replay_log(citations, item_ids, log)
+        batch_path = os.path.join(log_root, f"batch={epoch:012d}")
+        batch.write.mode("overwrite").parquet(batch_path)
+        arrived = spark.read.schema(LOG).parquet(batch_path)
+        first, last = arrived.agg(F.min("seq"), F.max("seq")).first()
+        if first is None:
+            return
+        progress = before_epoch(spark, progress_root, PROGRESS, epoch).first()
+        if progress is not None and first > progress["max_seq"]:
+            # Everything new comes after what is applied: continue from the last state.
+            base = before_epoch(spark, state_root, schemas.CITATIONS, epoch)
+            current = replay_log(base, item_ids, arrived)
+        else:
+            # A late submission can renumber later adds: replay the whole log.
+            current = replay_log(citations, item_ids, spark.read.schema(LOG).parquet(log_root))
         write_epoch(current, state_root, epoch)
-        write_epoch(rejected, quarantine_root, epoch)
+        write_epoch(rejected_adds(item_ids, arrived), quarantine_root, epoch)
+        done = last if progress is None else max(last, progress["max_seq"])
+        write_epoch(spark.createDataFrame([(done,)], PROGRESS), progress_root, epoch)
 
     query = (adds.unionByName(deletes).writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", os.path.join(work, "checkpoints", "log"))

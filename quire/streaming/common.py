@@ -18,10 +18,13 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    single = os.path.join(folder, f"{name}.parquet")
-    if os.path.isdir(os.path.join(folder, name)):
-        return reader.parquet(os.path.join(folder, name))
-    return reader.option("pathGlobFilter", os.path.basename(single)).parquet(folder)
+    table_folder = os.path.join(folder, name)
+    try:
+        # Probing with a batch reader lists the path on any file system Spark reaches.
+        spark.read.schema(schema).parquet(table_folder)
+        return reader.parquet(table_folder)
+    except AnalysisException:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
@@ -35,11 +38,19 @@ def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
 
 def latest_epoch(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The newest version written by :func:`write_epoch` (empty if none yet)."""
+    return before_epoch(spark, root, schema, None)
+
+
+def before_epoch(spark: SparkSession, root: str, schema: T.StructType,
+                 epoch: int | None) -> DataFrame:
+    """The newest version written before micro-batch ``epoch`` (any, if None)."""
     with_epoch = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
     try:
         versions = spark.read.schema(with_epoch).parquet(root)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if epoch is not None:
+        versions = versions.where(F.col("epoch") < F.lit(epoch))
     newest = versions.agg(F.max("epoch")).scalar()
     return versions.where(F.col("epoch") == newest).drop("epoch")
 

@@ -116,6 +116,27 @@ def test_citation_stream_in_any_order_equals_replay(spark, small_dir, scratch):
     assert _rows(got) == _rows(cat.current_citations)
 
 
+def test_citation_stream_in_seq_order_continues_from_state(spark, small_dir, scratch):
+    folder = os.path.join(scratch, "ordered")
+    for name in ["citation_adds", "citation_deletes"]:
+        df = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        cuts = list(df.selectExpr("percentile(seq, array(0.33, 0.66))").first()[0])
+        bounds = [None, *cuts, None]
+        for lo, hi in zip(bounds, bounds[1:]):
+            part = df
+            if lo is not None:
+                part = part.where(F.col("seq") > lo)
+            if hi is not None:
+                part = part.where(F.col("seq") <= hi)
+            part.coalesce(1).write.mode("append").parquet(os.path.join(folder, name))
+    cat = Catalogue.from_dir(spark, small_dir)
+    from quire.streaming.citations import run_citation_stream
+    work = os.path.join(scratch, "work")
+    got = run_citation_stream(spark, folder, cat.citations, cat.item_ids, work, files_per_batch=1)
+    assert _rows(got) == _rows(cat.current_citations)
+    assert spark.read.parquet(os.path.join(work, "progress")).count() >= 3
+
+
 def test_registered_streams(spark, small_dir):
     con = oracle.connect(small_dir)
     oracle.assert_same(streams.stream_reviews(spark, small_dir), con,
