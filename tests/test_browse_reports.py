@@ -34,6 +34,26 @@ def test_against_sql_on_odd_rows(spark, odd_dir, name):
     oracle.assert_same(getattr(module, name)(spark, odd_dir), oracle.connect(odd_dir), sql)
 
 
+def test_hand_worked_browsing(spark):
+    from quire import schemas
+    from quire.operators import consolidate as con
+    from quire.operators import resolve as res
+    from test_consolidation import ALIASES, ENTRIES, INSTITUTIONS
+    inst = spark.createDataFrame(INSTITUTIONS, schemas.INSTITUTIONS)
+    lines = res.resolve_entries(spark.createDataFrame(ENTRIES, schemas.ENTRIES),
+                                spark.createDataFrame(ALIASES, schemas.ALIASES), inst)
+    built = con.build_items(lines, inst).cache()
+    order = [r["id"] for r in br.browse_positions(built).orderBy("position").collect()]
+    assert order == [3, 1, 2]
+    assert br.page_bounds(built, page=3).first()["next_page"] is None
+    assert br.page_items(built, page=4).count() == 0
+    facet = [tuple(r) for r in br.city_facet(built).orderBy("position").collect()]
+    assert facet == [(20, "Aldmoor", "Astria", 1, 1), (10, "Aldmoor", "Borea", 2, 2)]
+    assert [r["id"] for r in br.scope_items(built, id=3, city_id=10).collect()] == [3]
+    labels = {r["city_id"]: r["label"] for r in br.city_labels(br.city_facet(built)).collect()}
+    assert labels == {20: "Astria | Aldmoor (1)", 10: "Borea | Aldmoor (2)"}
+
+
 @pytest.fixture(scope="module")
 def items(spark, small_dir):
     return Catalogue.from_dir(spark, small_dir).items.cache()
