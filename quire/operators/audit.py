@@ -25,8 +25,10 @@ def alias_usage(entries: DataFrame, aliases: DataFrame, institutions: DataFrame)
                                 & F.col("raw_settlement").isNotNull())
     lines = _lines_per_pair(entries, pairs)
     known = broadcast_if_small(institutions.select(F.col("repo_id").alias("_rid")).distinct())
+    # ``lines`` has at most one row per alias pair; adaptive execution
+    # broadcasts it once its measured size is known.
     return (distinct_rows
-            .join(broadcast_if_small(lines), ALIAS_KEY, "left")
+            .join(lines, ALIAS_KEY, "left")
             .join(known, F.col("repo_id") == F.col("_rid"), "left")
             .select("repo_id", "raw_repository", "raw_settlement", "copies",
                     F.coalesce(F.col("n_lines"), F.lit(0)).alias("n_lines"),
@@ -41,7 +43,7 @@ def alias_conflicts(entries: DataFrame, aliases: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("repo_id").alias("n_ids"))
              .where(F.col("n_rows") > 1))
     lines = _lines_per_pair(entries, pairs)
-    return (pairs.join(broadcast_if_small(lines), ALIAS_KEY, "left")
+    return (pairs.join(lines, ALIAS_KEY, "left")
             .select("raw_repository", "raw_settlement", "n_rows", "n_ids",
                     F.coalesce(F.col("n_lines"), F.lit(0)).alias("n_lines")))
 
@@ -72,15 +74,33 @@ def institution_summary(built: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(entries: DataFrame) -> DataFrame:
-    """Catalogue lines that occur more than once with every column equal (NULL = NULL)."""
-    return (entries.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Catalogue lines that occur more than once with every column equal (NULL = NULL).
+
+    A first pass counts a 64-bit hash of each line, so only eight bytes per
+    line are shuffled; the lines whose hash occurs twice (the duplicates and
+    rare hash collisions) are then grouped on their full content.
+    """
+    content = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in entries.columns],
+                         *[F.col(c).isNull() for c in entries.columns])
+    hashed = entries.withColumn("_h", content)
+    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("_h"))
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    return (candidates.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1))
 
 
 def reused_row_ids(entries: DataFrame) -> DataFrame:
-    """Row ids carried by lines that differ in content, which makes lineage ambiguous."""
-    distinct_lines = entries.where(F.col("row_id").isNotNull()).groupBy(*entries.columns).agg(
-        F.count(F.lit(1)).alias("copies"))
+    """Row ids carried by lines that differ in content, which makes lineage ambiguous.
+
+    Only row ids found on several lines can qualify, so those are found first
+    from the row id column alone; the content comparison then runs on their
+    lines only.
+    """
+    shared = (entries.where(F.col("row_id").isNotNull()).groupBy("row_id")
+              .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("row_id"))
+    lines = entries.join(shared, "row_id", "left_semi")
+    distinct_lines = lines.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("copies"))
     return (distinct_lines.groupBy("row_id")
             .agg(F.count(F.lit(1)).alias("n_variants"), F.sum("copies").alias("n_lines"))
             .where(F.col("n_variants") > 1)

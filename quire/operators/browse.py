@@ -16,7 +16,7 @@ from quire import schemas
 from quire.functions.maps import histogram_entries
 from quire.operators.citations import with_citation_counts
 from quire.operators.ranking import dense_rank
-from quire.operators.sizing import broadcast_if_small
+from quire.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 # Pages ending at or before this rank are read with a bounded top-k; deeper
 # pages rank the whole scope in parallel instead of keeping that many rows per
@@ -149,7 +149,13 @@ def browse_page(items: DataFrame, citations: DataFrame, id: int = 0, city_id: in
     """One review screen: the page's cards with progress, scope size and neighbours."""
     _check_page(page, size)
     rows = page_items(items, id, city_id, unfinished, page, size)
-    cards = item_cards(rows.drop("position"), citations)
+    # Count only the citations of the page's items: at most ``size`` ids, a
+    # bound known without counting.
+    on_page = rows.select(F.col("id").alias("_page_id"))
+    if size <= BROADCAST_ROW_LIMIT:
+        on_page = F.broadcast(on_page)
+    page_citations = citations.join(on_page, F.col("data_id") == F.col("_page_id"), "left_semi")
+    cards = item_cards(rows.drop("position"), page_citations)
     cards = cards.join(rows.select(F.col("id").alias("_pid"), "position"),
                        F.col("id") == F.col("_pid")).drop("_pid")
     # Every whole-table figure comes from one aggregation, read as one scalar.

@@ -102,7 +102,9 @@ def from_latest(latest: DataFrame) -> DataFrame:
 
 
 def _apply(items: DataFrame, changes: DataFrame, finished: Column) -> DataFrame:
-    c = broadcast_if_small(changes.withColumnRenamed("id", "_cid"))
+    # The change rows come from an aggregation over the log; adaptive execution
+    # broadcasts them when their measured size is small.
+    c = changes.withColumnRenamed("id", "_cid")
     joined = items.join(c, F.col("id") == F.col("_cid"), "left")
     has_approval = F.col("approval").isNotNull()
     cols = []
@@ -170,7 +172,7 @@ def review_diff(built: DataFrame, judged: DataFrame) -> DataFrame:
     joined to those items' latest approval instead of to the whole replay.
     """
     approvals = latest_changes(judged).where(F.col("approval").isNotNull())
-    c = broadcast_if_small(approvals.select(F.col("id").alias("_cid"), "approval"))
+    c = approvals.select(F.col("id").alias("_cid"), "approval")
     joined = built.join(c, F.col("id") == F.col("_cid"), "inner")
     pairs = F.array(*[
         F.struct(F.lit(name).alias("field"),

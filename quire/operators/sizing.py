@@ -1,4 +1,11 @@
-"""Size checks that decide whether a join side may be broadcast."""
+"""Size checks that decide whether a join side may be broadcast.
+
+Explicit checks are used where the side is cheap to count: the fixed alias
+and authority tables, checkpointed tables and input logs.  A side that is
+itself the result of a large aggregation is joined without a hint: adaptive
+execution measures it once its shuffle is written and broadcasts it only
+when that measured size is small, with no second pass over the input.
+"""
 
 from __future__ import annotations
 

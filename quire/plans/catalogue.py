@@ -19,6 +19,7 @@ from quire.operators import consolidate as con
 from quire.operators import resolve as res
 from quire.operators import reviews as rev
 from quire.operators.sizing import broadcast_if_small
+from quire.session import checkpoint_dir
 from quire.sources.tables import read_table
 
 
@@ -65,8 +66,15 @@ class Catalogue:
 
     @cached_property
     def built_items(self) -> DataFrame:
-        """Items as consolidation builds them, before any review (checkpointed)."""
-        return con.build_items(self.resolved(con.LINE_COLUMNS), self.institutions, self.groups)
+        """Items as consolidation builds them, before any review (checkpointed).
+
+        Most jobs read the items several times (pages, totals, rankings), so
+        they are built once and checkpointed: later plans start from the stored
+        rows instead of the raw lines, and a lost executor does not rebuild them.
+        """
+        checkpoint_dir(self.spark)
+        built = con.build_items(self.resolved(con.LINE_COLUMNS), self.institutions, self.groups)
+        return built.checkpoint(eager=True)
 
     # -- reviews ---------------------------------------------------------------
 
