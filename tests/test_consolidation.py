@@ -157,7 +157,9 @@ def _plan_text(df) -> str:
 
 def test_plan_has_no_python_and_no_expand(spark, small_dir):
     from quire.plans.catalogue import Catalogue
-    text = _plan_text(Catalogue.from_dir(spark, small_dir).built_items)
+    cat = Catalogue.from_dir(spark, small_dir)
+    text = _plan_text(con.build_items(cat.resolved(con.LINE_COLUMNS), cat.institutions,
+                                      cat.groups))
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
     assert "ArrowEvalPython" not in text
     assert "Expand" not in text
