@@ -97,8 +97,9 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replay delete requests against the largest ids, one run of adds at a time.
 
     Input rows, in order: the stored ids taking part (ascending), then one row
-    per delete with ``c``, the number of accepted adds before it, and a final
-    row with the total number of adds.  The adds between two deletes take
+    per delete with ``pos``, its position among adds and deletes by seq (so
+    the k-th delete has pos - k adds before it), and a final row whose ``c``
+    is the total number of adds.  The adds between two deletes take
     consecutive ids above the largest id present, so each run is one interval.
     Alive ids are kept as ascending intervals (all at or below the largest id)
     plus a set of deleted ids inside them; a delete of the largest id walks
@@ -122,8 +123,8 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return i >= 0 and x <= his[i] and x not in holes
 
     for pdf in batches:
-        for kind, c, target in zip(pdf["kind"].tolist(), pdf["c"].tolist(),
-                                   pdf["target"].tolist()):
+        for kind, pos, c, target in zip(pdf["kind"].tolist(), pdf["pos"].tolist(),
+                                        pdf["c"].tolist(), pdf["target"].tolist()):
             if kind == _STORED:
                 t = int(target)
                 los.append(t)
@@ -132,7 +133,8 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out[(_STORED, t)] = [t, t, 0]
                 top = t
                 continue
-            r = int(c) - allocated
+            adds_before = int(pos) - (runs + 1) if pd.isna(c) else int(c)
+            r = adds_before - allocated
             if r > 0:
                 los.append(top + 1)
                 his.append(top + r)
@@ -184,8 +186,8 @@ def replay_citation_changes(citations: DataFrame, judged_adds: DataFrame,
     and deletes naming ids under it cannot change any new id.  The remaining
     deletes are replayed in seq order by :func:`_fold`, which sees one row per
     delete; the adds between two deletes form one run of consecutive ids, so
-    every add's id follows from its rank among the adds and the number of
-    deletes before it, both computed with parallel rankings.
+    every add's id follows from its rank among the adds and its position among
+    adds and deletes, both computed with parallel rankings.
     """
     spark = citations.sparkSession
     ok = _normalized(judged_adds.where(F.col("reason").isNull()))
@@ -198,23 +200,22 @@ def replay_citation_changes(citations: DataFrame, judged_adds: DataFrame,
         boundary = top_stored.agg(F.min("id")).scalar()
     relevant = deletes if boundary is None else deletes.where(F.col("id") >= boundary)
 
-    marked = (ok.select("seq", F.lit(True).alias("is_add"))
-              .unionByName(relevant.select("seq", F.lit(False).alias("is_add"))))
+    marked = (ok.select("seq", F.lit(True).alias("is_add"), F.lit(None).cast("long").alias("id"))
+              .unionByName(relevant.select("seq", F.lit(False).alias("is_add"), "id")))
     overall = dense_rank(marked, [F.col("seq").asc()], id_col="_p")
     add_rank = dense_rank(ok.select("seq"), [F.col("seq").asc()], id_col="_a")
-    del_rank = dense_rank(relevant.select("seq", "id"), [F.col("seq").asc()], id_col="_q")
-    delete_rows = del_rank.join(overall.where(~F.col("is_add")).select("seq", "_p"), "seq")
+    no_count = F.lit(None).cast("long")
     fold_in = (top_stored.select(F.lit(_STORED).alias("kind"), F.col("id").alias("pos"),
-                                 F.lit(0).cast("long").alias("c"), F.col("id").alias("target"))
-               .unionByName(delete_rows.select(F.lit(_DELETE).alias("kind"),
-                                               F.col("_q").alias("pos"),
-                                               (F.col("_p") - F.col("_q")).alias("c"),
-                                               F.col("id").alias("target")))
+                                 no_count.alias("c"), F.col("id").alias("target"))
+               .unionByName(overall.where(~F.col("is_add")).select(
+                   F.lit(_DELETE).alias("kind"), F.col("_p").alias("pos"), no_count.alias("c"),
+                   F.col("id").alias("target")))
                .unionByName(spark.range(1).select(F.lit(_DELETE).alias("kind"),
-                                                  F.lit(n_deletes + 1).cast("long").alias("pos"),
+                                                  no_count.alias("pos"),
                                                   F.lit(n_adds).cast("long").alias("c"),
-                                                  F.lit(None).cast("long").alias("target"))))
-    ordered = fold_in.repartition(1).sortWithinPartitions("kind", "pos")
+                                                  no_count.alias("target"))))
+    ordered = fold_in.repartition(1).sortWithinPartitions(
+        "kind", F.col("pos").asc_nulls_last())
     state = ordered.mapInPandas(_fold, _FOLD_OUT).checkpoint(eager=True)
 
     holes = state.where(F.col("kind") == _HOLE).select(F.col("key").alias("_hole"))
