@@ -28,7 +28,8 @@ from quire.operators.ranking import dense_rank
 from quire.operators.sizing import broadcast_if_small
 
 GROUP_KEY = ["repo_id", "raw_repository", "idno"]
-_KEY = ["repo_id", "raw_repository", "idno_k", "idno_null"]
+# The group key as joined and shuffled: idno as text ('' for NULL) plus a NULL flag.
+KEY_COLUMNS = ["repo_id", "raw_repository", "idno_k", "idno_null"]
 
 # What consolidation reads from each resolved line.
 LINE_COLUMNS = ["repo_id", "raw_repository", "idno", "row_id", "shelfmark", "title",
@@ -48,8 +49,8 @@ def item_order() -> list[Column]:
 
 def with_key(df: DataFrame) -> DataFrame:
     """Add the non-NULL idno key columns."""
-    return (df.withColumn("idno_k", F.coalesce(F.col("idno"), F.lit("")))
-            .withColumn("idno_null", F.col("idno").isNull()))
+    return df.withColumns({"idno_k": F.coalesce(F.col("idno"), F.lit("")),
+                           "idno_null": F.col("idno").isNull()})
 
 
 def _key_to_idno(df: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def _key_to_idno(df: DataFrame) -> DataFrame:
 
 def group_sizes(lines: DataFrame) -> DataFrame:
     """Number of resolved lines per group."""
-    sizes = with_key(lines.select(*GROUP_KEY)).groupBy(*_KEY).agg(
+    sizes = with_key(lines.select(*GROUP_KEY)).groupBy(*KEY_COLUMNS).agg(
         F.count(F.lit(1)).alias("n"))
     return _key_to_idno(sizes).select(*GROUP_KEY, "n")
 
@@ -73,7 +74,7 @@ def _line_values(lines: DataFrame) -> DataFrame:
     def is_flag(text: str) -> Column:
         return F.col("to_check") == F.lit(text)
 
-    return lines.groupBy(*_KEY).agg(
+    return lines.groupBy(*KEY_COLUMNS).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("row_id").alias("entries"),
         F.collect_list(F.struct("row_id")).alias("_rows"),
@@ -87,16 +88,16 @@ def _variant_counts(lines: DataFrame) -> DataFrame:
     def tag(kind: int, c: str) -> Column:
         return F.struct(F.lit(kind).alias("k"), F.col(c).alias("v"))
 
-    tagged = (lines.select(*_KEY, F.explode(F.array(tag(SHELFMARK, "shelfmark"),
-                                                    tag(URL, "digitisation"))).alias("t"))
-              .select(*_KEY, "t.k", "t.v").where(F.col("v").isNotNull()))
-    counted = tagged.groupBy(*_KEY, "k", "v").agg(F.count(F.lit(1)).alias("c"))
+    variants = F.explode(F.array(tag(SHELFMARK, "shelfmark"), tag(URL, "digitisation")))
+    tagged = (lines.select(*KEY_COLUMNS, variants.alias("t"))
+              .select(*KEY_COLUMNS, "t.k", "t.v").where(F.col("v").isNotNull()))
+    counted = tagged.groupBy(*KEY_COLUMNS, "k", "v").agg(F.count(F.lit(1)).alias("c"))
 
     def pairs(kind: int) -> Column:
         return F.collect_list(F.when(F.col("k") == kind, F.struct("v", "c")))
 
-    return counted.groupBy(*_KEY).agg(pairs(SHELFMARK).alias("_shelf"),
-                                      pairs(URL).alias("_urls"))
+    return counted.groupBy(*KEY_COLUMNS).agg(pairs(SHELFMARK).alias("_shelf"),
+                                             pairs(URL).alias("_urls"))
 
 
 def _histogram(pairs: Column) -> Column:
@@ -112,14 +113,14 @@ def consolidate_groups(lines: DataFrame) -> DataFrame:
     keyed = with_key(lines.select(*LINE_COLUMNS))
     values = _line_values(keyed)
     variants = _variant_counts(keyed)
-    joined = values.join(variants, _KEY, "left")
+    joined = values.join(variants, KEY_COLUMNS, "left")
     empty = F.array().cast(T.ArrayType(T.StructType([
         T.StructField("v", T.StringType()), T.StructField("c", T.LongType())])))
     shelf = F.coalesce(F.col("_shelf"), empty)
     urls = F.coalesce(F.col("_urls"), empty)
     sole_url = _sole(urls)
     return _key_to_idno(joined).select(
-        *_KEY, "idno", "n", "entries",
+        *KEY_COLUMNS, "idno", "n", "entries",
         F.size(shelf).cast("long").alias("associated_shelfmarks"),
         F.transform(F.sort_array("_titles"), lambda s: s["title"]).alias("titles"),
         _histogram(shelf).alias("shelfmark_hist"),
@@ -144,8 +145,8 @@ def build_items(lines: DataFrame, institutions: DataFrame,
     lines = lines.select(*LINE_COLUMNS)
     numbered = numbered if numbered is not None else duplicate_groups(lines)
     groups = consolidate_groups(lines).where(F.col("n") > 1)
-    ids = broadcast_if_small(with_key(numbered).select(*_KEY, "id"))
-    ranked = groups.join(ids, _KEY, "inner")
+    ids = broadcast_if_small(with_key(numbered).select(*KEY_COLUMNS, "id"))
+    ranked = groups.join(ids, KEY_COLUMNS, "inner")
     places = broadcast_if_small(
         institutions.select("repo_id", F.col("institution").alias("repository"),
                             "city", "city_id", "country"))
@@ -174,13 +175,13 @@ def empty_citations(spark) -> DataFrame:
 def singleton_entries(resolved: DataFrame) -> DataFrame:
     """Resolved lines whose group has exactly one line."""
     keyed = with_key(resolved)
-    sizes = keyed.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 1)
-    return keyed.join(sizes.select(*_KEY), _KEY, "left_semi").select(*resolved.columns)
+    sizes = keyed.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 1)
+    return keyed.join(sizes.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi").select(*resolved.columns)
 
 
 def entry_to_item(resolved: DataFrame, groups: DataFrame) -> DataFrame:
     """The item id of every resolved line whose group became an item."""
-    ids = broadcast_if_small(with_key(groups).select(*_KEY, "id"))
-    joined = with_key(resolved).join(ids, _KEY, "inner")
+    ids = broadcast_if_small(with_key(groups).select(*KEY_COLUMNS, "id"))
+    joined = with_key(resolved).join(ids, KEY_COLUMNS, "inner")
     return joined.select("row_id", "raw_repository", "idno", "shelfmark", "title",
                          F.col("id").cast(T.LongType()))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quire.operators import audit
 from quire.operators import consolidate as con
 from quire.plans.catalogue import Catalogue
-from quire.plans.consolidation import _GROUPS_CTE, BUILD_CATALOGUE_SQL
+from quire.plans.consolidation import GROUPS_CTE, BUILD_CATALOGUE_SQL
 from quire.plans.reviewing import REPLAYED_ITEMS_CTE
 
 ALIAS_USAGE_SQL = """
@@ -68,7 +68,7 @@ GROUP BY row_id HAVING count(*) > 1
 """
 
 COLLECTION_CONFLICTS_SQL = f"""
-WITH {_GROUPS_CTE},
+WITH {GROUPS_CTE},
 keyed AS (SELECT g.id, l.collection FROM lines l JOIN groups g
             ON l.repo_id = g.repo_id AND l.raw_repository = g.raw_repository
            AND l.idno IS NOT DISTINCT FROM g.idno
@@ -95,7 +95,7 @@ def collection_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalogue.from_dir(spark, data_dir)
     lines = cat.resolved(["repo_id", "raw_repository", "idno", "collection"])
     lineage = con.with_key(lines).join(
-        con.with_key(cat.groups).select(*con._KEY, "id"), con._KEY, "inner")
+        con.with_key(cat.groups).select(*con.KEY_COLUMNS, "id"), con.KEY_COLUMNS, "inner")
     return audit.collection_conflicts(lineage.select("id", "collection"))
 
 

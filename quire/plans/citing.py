@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import citations as cit
 from quire.plans.catalogue import Catalogue
-from quire.plans.consolidation import _GROUPS_CTE
+from quire.plans.consolidation import GROUPS_CTE
 from quire.plans.reviewing import REPLAYED_ITEMS_CTE
 from quire.plans.store import CatalogueStore
 from quire.session import work_path
@@ -18,7 +18,7 @@ DEFAULT_ITEM = 1
 _BLANK = "CASE WHEN {c} IS NULL OR {c} IN ('', 'None') THEN NULL ELSE {c} END"
 
 _JUDGED_ADDS_CTE = f"""
-{_GROUPS_CTE},
+{GROUPS_CTE},
 judged_adds AS (
   SELECT a.*,
     CASE WHEN g.id IS NULL THEN 'unknown item'
@@ -47,7 +47,7 @@ WHERE NOT EXISTS (SELECT 1 FROM citation_deletes d WHERE d.id = c.id)
 NEXT_CITATION_ID_SQL = "SELECT coalesce(max(id), 0) + 1 AS next_id FROM citations"
 
 CITATION_KEY_VIOLATIONS_SQL = f"""
-WITH {_GROUPS_CTE}
+WITH {GROUPS_CTE}
 SELECT 'items' AS table_name, id, count(*) AS n FROM groups GROUP BY id
 HAVING count(*) > 1 OR id IS NULL
 UNION ALL
@@ -56,7 +56,7 @@ HAVING count(*) > 1 OR id IS NULL
 """
 
 ORPHAN_CITATIONS_SQL = f"""
-WITH {_GROUPS_CTE}
+WITH {GROUPS_CTE}
 SELECT c.* FROM citations c
 WHERE c.data_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM groups g WHERE g.id = c.data_id)
 """

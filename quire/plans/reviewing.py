@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import reviews as rev
 from quire.plans.catalogue import Catalogue
-from quire.plans.consolidation import BUILD_CATALOGUE_SQL, _GROUPS_CTE
+from quire.plans.consolidation import BUILD_CATALOGUE_SQL, GROUPS_CTE
 from quire.plans.store import CatalogueStore
 from quire.session import work_path
 
@@ -36,8 +36,8 @@ SELECT seq, id, {_NORMALIZED}, {_valid_sql('belatedly_compiled')} AS bool_valid
 FROM reviews WHERE op = 'approve'
 """
 
-_JUDGED_CTE = f"""
-{_GROUPS_CTE},
+JUDGED_REVIEWS_CTE = f"""
+{GROUPS_CTE},
 judged AS (
   SELECT r.*,
     CASE WHEN g.id IS NULL THEN 'unknown item'
@@ -49,7 +49,7 @@ judged AS (
   FROM reviews r LEFT JOIN groups g ON r.id = g.id)
 """
 
-VALIDATE_REVIEWS_SQL = f"WITH {_JUDGED_CTE} SELECT seq, id, op, reason FROM judged"
+VALIDATE_REVIEWS_SQL = f"WITH {JUDGED_REVIEWS_CTE} SELECT seq, id, op, reason FROM judged"
 
 _ITEM_COLUMNS = ["id", "finished", "repository", "city", "city_id", "country", "repo_id",
                  "associated_shelfmarks", "entries", "titles", "shelfmark_hist",
@@ -73,7 +73,7 @@ def _replayed_select(finished: str) -> str:
 
 def _replay_ctes(ops: str) -> str:
     return f"""
-{_JUDGED_CTE},
+{JUDGED_REVIEWS_CTE},
 built AS ({BUILD_CATALOGUE_SQL}),
 ok AS (SELECT * FROM judged WHERE reason IS NULL AND op IN {ops}),
 last_op AS (SELECT id, arg_max(op, seq) AS op FROM ok GROUP BY id),
@@ -109,7 +109,7 @@ FROM applied p LEFT JOIN (SELECT DISTINCT id FROM reviews WHERE op = 'unapprove'
 """
 
 SUPERSEDED_REVIEWS_SQL = f"""
-WITH {_JUDGED_CTE},
+WITH {JUDGED_REVIEWS_CTE},
 ok AS (SELECT seq, id FROM judged WHERE reason IS NULL AND op = 'approve'),
 nx AS (SELECT seq, id, lead(seq) OVER (PARTITION BY id ORDER BY seq) AS superseded_by FROM ok)
 SELECT seq, id, superseded_by FROM nx WHERE superseded_by IS NOT NULL

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.plans.catalogue import Catalogue
-from quire.plans.reviewing import _JUDGED_CTE
+from quire.plans.reviewing import JUDGED_REVIEWS_CTE
 from quire.session import work_path
 from quire.streaming.citations import run_citation_stream
 from quire.streaming.reviews import run_activity_stream, run_review_stream
 
 REVIEW_ACTIVITY_BY_DAY_SQL = f"""
-WITH {_JUDGED_CTE}
+WITH {JUDGED_REVIEWS_CTE}
 SELECT CAST(submitted_at AS DATE) AS day, op,
        count(*) FILTER (WHERE reason IS NULL) AS n_accepted,
        count(*) FILTER (WHERE reason IS NOT NULL) AS n_rejected
