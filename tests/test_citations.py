@@ -69,6 +69,7 @@ def test_hand_worked_sequence(spark):
     (6, 150, 0.3), (7, 5, 0.7)])
 def test_random_logs_match_one_at_a_time(spark, seed, n_stored, delete_share):
     rnd = random.Random(seed)
+    # A stored table and a change log made up for the test.
     stored = [(i, rnd.choice([None, 1, 2, 3, 9]), "S", None, "http://s")
               for i in sorted(rnd.sample(range(1, 3 * n_stored + 2), n_stored))]
     seqs = rnd.sample(range(1, 10_000), 90)
@@ -115,6 +116,7 @@ def test_next_id_of_empty_table(spark):
 
 
 def test_key_violations_report_null_and_repeats(spark):
+    # Keys made up for the test: a repeated item id, a NULL item id, a repeated citation id.
     items = spark.createDataFrame([(1,), (2,), (2,), (None,)], "id long")
     cites = spark.createDataFrame([(5, 1, None, None, None), (5, 2, None, None, None)],
                                   schemas.CITATIONS)

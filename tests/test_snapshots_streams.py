@@ -19,6 +19,7 @@ def _rows(df):
 
 
 def test_round_trip_keeps_null_maps_null_elements_and_empty_tables(spark, scratch):
+    # Two items made up for the test, with NULL maps, NULL list elements and empty lists.
     items = spark.createDataFrame(
         [(1, False, None, None, None, None, "7", 0, 1, [None, "a"], None, None, None, None,
           None, None, None, None, None, None, [None], {}, 0, 0),
