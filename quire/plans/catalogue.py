@@ -73,8 +73,11 @@ class Catalogue:
         rows instead of the raw lines, and a lost executor does not rebuild them.
         """
         checkpoint_dir(self.spark)
-        built = con.build_items(self.resolved(con.LINE_COLUMNS), self.institutions, self.groups)
-        return built.checkpoint(eager=True)
+        return self.items_plan().checkpoint(eager=True)
+
+    def items_plan(self) -> DataFrame:
+        """The build of the items as a plan, for a job that writes them only once."""
+        return con.build_items(self.resolved(con.LINE_COLUMNS), self.institutions, self.groups)
 
     # -- reviews ---------------------------------------------------------------
 
