@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-import oracle
+import sql_check
 from quire.operators import browse as br
 from quire.plans import auditing, browsing, reporting
 from quire.plans.catalogue import Catalogue
@@ -23,7 +23,7 @@ AUDITING = ["alias_usage", "alias_conflicts", "spelling_split_items", "instituti
                          + [(auditing, n) for n in AUDITING])
 def test_against_sql(spark, small_dir, module, name):
     sql = getattr(module, f"{name.upper()}_SQL")
-    oracle.assert_same(getattr(module, name)(spark, small_dir), oracle.connect(small_dir), sql)
+    sql_check.assert_same(getattr(module, name)(spark, small_dir), sql_check.connect(small_dir), sql)
 
 
 @pytest.mark.parametrize("name", ["city_facet", "queue_positions", "item_cards", "browse_page",
@@ -31,7 +31,7 @@ def test_against_sql(spark, small_dir, module, name):
 def test_against_sql_on_odd_rows(spark, odd_dir, name):
     module = next(m for m in (browsing, reporting, auditing) if hasattr(m, f"{name.upper()}_SQL"))
     sql = getattr(module, f"{name.upper()}_SQL")
-    oracle.assert_same(getattr(module, name)(spark, odd_dir), oracle.connect(odd_dir), sql)
+    sql_check.assert_same(getattr(module, name)(spark, odd_dir), sql_check.connect(odd_dir), sql)
 
 
 def test_hand_worked_browsing(spark):

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-import oracle
+import sql_check
 from quire import schemas
 from quire.operators import citations as cit
 from quire.plans import citing as plan
@@ -107,7 +107,7 @@ def test_logs_match_one_at_a_time_on_tables(spark, odd_dir):
 def test_against_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     sql = getattr(plan, f"{name.upper()}_SQL")
-    oracle.assert_same(getattr(plan, name)(spark, data_dir), oracle.connect(data_dir), sql)
+    sql_check.assert_same(getattr(plan, name)(spark, data_dir), sql_check.connect(data_dir), sql)
 
 
 def test_next_id_of_empty_table(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-import oracle
+import sql_check
 from quire import schemas
 from quire.operators import consolidate as con
 from quire.operators import resolve as res
@@ -133,7 +133,7 @@ def test_histogram_totals_equal_counts(spark, small_dir):
 def test_against_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     sql = getattr(plan, f"{name.upper()}_SQL")
-    oracle.assert_same(getattr(plan, name)(spark, data_dir), oracle.connect(data_dir), sql)
+    sql_check.assert_same(getattr(plan, name)(spark, data_dir), sql_check.connect(data_dir), sql)
 
 
 def test_build_writes_items_and_empty_citations(spark, small_dir, scratch):

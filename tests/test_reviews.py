@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-import oracle
+import sql_check
 from quire import schemas
 from quire.functions.text import parse_boolean
 from quire.operators import consolidate as con
@@ -118,7 +118,7 @@ def test_boolean_words(spark):
 def test_against_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     sql = getattr(plan, f"{name.upper()}_SQL")
-    oracle.assert_same(getattr(plan, name)(spark, data_dir), oracle.connect(data_dir), sql)
+    sql_check.assert_same(getattr(plan, name)(spark, data_dir), sql_check.connect(data_dir), sql)
 
 
 def test_replay_writes_beside_and_quarantines(spark, small_dir, scratch):
@@ -127,4 +127,4 @@ def test_replay_writes_beside_and_quarantines(spark, small_dir, scratch):
     assert rejected.where(F.col("reason").isNull()).count() == 0
     assert rejected.count() > 0
     again = plan.replay_reviews(spark, small_dir, store_root=scratch)
-    assert oracle.spark_rows(items.orderBy("id")) == oracle.spark_rows(again.orderBy("id"))
+    assert sql_check.spark_rows(items.orderBy("id")) == sql_check.spark_rows(again.orderBy("id"))

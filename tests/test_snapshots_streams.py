@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-import oracle
+import sql_check
 from quire import schemas
 from quire.plans import citing, reviewing, snapshots, streams
 from quire.plans.catalogue import Catalogue
@@ -15,7 +15,7 @@ from quire.sources import snapshot as snap
 
 
 def _rows(df):
-    return sorted(oracle.spark_rows(df), key=repr)
+    return sorted(sql_check.spark_rows(df), key=repr)
 
 
 def test_round_trip_keeps_null_maps_null_elements_and_empty_tables(spark, scratch):
@@ -63,7 +63,7 @@ def test_export_then_restore_gives_the_working_state(spark, small_dir, scratch):
     cat = Catalogue.from_dir(spark, small_dir)
     assert counts == {"items": cat.items.count(), "citations": cat.current_citations.count()}
     assert _rows(restored) == _rows(cat.items)
-    oracle.assert_same(restored, oracle.connect(small_dir), reviewing.REPLAY_REVIEWS_SQL)
+    sql_check.assert_same(restored, sql_check.connect(small_dir), reviewing.REPLAY_REVIEWS_SQL)
 
 
 def _split_table(spark, source, name, target, parts, seed):
@@ -105,7 +105,7 @@ def test_review_stream_resumes_without_repeating(spark, small_dir, scratch):
     assert first.agg(F.sum("n_accepted") + F.sum("n_rejected")).first()[0] < reviews.count()
     late.coalesce(1).write.mode("append").parquet(os.path.join(folder, "reviews"))
     second = run_activity_stream(spark, folder, cat.item_ids, work)
-    oracle.assert_same(second, oracle.connect(small_dir), streams.REVIEW_ACTIVITY_BY_DAY_SQL)
+    sql_check.assert_same(second, sql_check.connect(small_dir), streams.REVIEW_ACTIVITY_BY_DAY_SQL)
 
 
 def test_citation_stream_in_any_order_equals_replay(spark, small_dir, scratch):
@@ -139,8 +139,8 @@ def test_citation_stream_in_seq_order_continues_from_state(spark, small_dir, scr
 
 
 def test_registered_streams(spark, small_dir):
-    con = oracle.connect(small_dir)
-    oracle.assert_same(streams.stream_reviews(spark, small_dir), con,
+    con = sql_check.connect(small_dir)
+    sql_check.assert_same(streams.stream_reviews(spark, small_dir), con,
                        reviewing.REPLAY_REVIEWS_SQL)
     assert _rows(streams.stream_citation_changes(spark, small_dir)) == \
         _rows(citing.replay_citation_changes(spark, small_dir))
