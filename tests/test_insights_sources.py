@@ -139,3 +139,20 @@ def test_csv_readers(spark, scratch):
     e = tables.read_entries_csv(spark, corpus).first()
     assert e["idno"] == "007" and e["to_check"] == "True" and e["collection"] is None
     assert tables.read_entries_csv(spark, corpus).columns == schemas.ENTRY_COLUMNS
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch, capsys):
+    from quire.__main__ import jobs, main
+    assert {"build_catalogue", "browse_page", "replay_citation_changes"} <= set(jobs())
+    main(["list"])
+    assert "check_flag_texts" in capsys.readouterr().out
+    out = os.path.join(scratch, "flags")
+    main(["run", "check_flag_texts", small_dir, "--out", out])
+    written = sorted(map(tuple, spark.read.parquet(out).collect()), key=repr)
+    expected = sorted(map(tuple, _flag_texts(spark, small_dir).collect()), key=repr)
+    assert written == expected
+
+
+def _flag_texts(spark, data_dir):
+    from quire.plans import auditing
+    return auditing.check_flag_texts(spark, data_dir)
