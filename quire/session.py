@@ -53,7 +53,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     is made and registered; a cluster session without one is an error, since a
     machine-local folder would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no context; the server reads
+        # spark.checkpoint.dir itself.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
