@@ -17,6 +17,7 @@ from quire.functions.maps import histogram_entries
 from quire.operators.citations import with_citation_counts
 from quire.operators.ranking import dense_rank
 from quire.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
+from quire.session import checkpoint_dir
 
 # Pages ending at or before this rank are read with a bounded top-k; deeper
 # pages rank the whole scope in parallel instead of keeping that many rows per
@@ -194,7 +195,9 @@ def _rank_within(items: DataFrame, name: str) -> DataFrame:
 
 def queue_positions(items: DataFrame) -> DataFrame:
     """Every item's page number at size 1 in the standard scopes."""
-    base = items.select("id", "city_id", "country", "city", "finished")
+    # Four rankings read the same narrow columns: materialise them once.
+    checkpoint_dir(items.sparkSession)
+    base = items.select("id", "city_id", "country", "city", "finished").checkpoint(eager=True)
     todo = base.where(~F.col("finished"))
     page_all = dense_rank(base.select("id", "country", "city"), browse_order(), "page_all")
     page_unf = dense_rank(todo.select("id", "country", "city"), browse_order(),
