@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from quire.session import checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def url_links(items: DataFrame, prefix: str = "http") -> DataFrame:
     """(id, url) for every URL key of an item's urls map that starts with ``prefix``."""
@@ -45,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = (edges.groupBy(F.col("a").alias("v"))
               .agg(F.least(F.min("b"), F.col("a")).alias("label"))
               .select("v", "label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         # Each vertex takes the smallest label among itself and its neighbours ...
         offered = (edges.join(labels.withColumnRenamed("v", "b"), "b")
                    .groupBy(F.col("a").alias("v")).agg(F.min("label").alias("offer")))
@@ -61,7 +59,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
 
 
 def url_clusters(items: DataFrame) -> DataFrame:
