@@ -68,7 +68,7 @@ class WordIds:
     #: Punctuation that the tokenizer always separates from letters before it.
     TRAILING = ".,;:!?|*#$%&()[]"
 
-    def __init__(self, path: str, most: int = 800_000):
+    def __init__(self, path: str, most: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -139,14 +139,14 @@ class WordIds:
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, places after a sentence) of each text; NULL is an empty text."""
-        for at in range(0, len(texts), 64):
+        for at in range(0, len(texts), 256):
             split = [(text or "").encode("utf-8", "surrogatepass").lower().split()
-                     for text in texts[at:at + 64]]
+                     for text in texts[at:at + 256]]
             if len(self.known) > self.most:
                 self._clear()
             new = set().union(*split).difference(self.known)
             if new:
-                self._add(sorted(new))
+                self._add(list(new))
             for words in split:
                 which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
                 ends, counts = self.ends[which], self.counts[which]
