@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import packing, quality, simhash
+from quire.llm import packing, personal_data, quality, simhash, vectors
 from quire.session import checkpoint_dir
 
 
@@ -35,3 +35,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = packing.pack_documents(read_table(spark, data_dir, "documents"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, positions and a digest of the personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    text = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)")
+              .alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts,
+                        F.sha2(text(F.filter("spans", lambda s: s.by_pattern)), 256)
+                        .alias("base_sha256"), text(F.col("spans")).alias("spans"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vectors.vector_groups(read_table(spark, data_dir, "embeddings"))
