@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import packing, personal_data, quality, simhash, vectors
+from quire.llm import packing, personal_data, quality, repeats, simhash, vectors
 from quire.session import checkpoint_dir
 
 
@@ -52,3 +52,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return vectors.vector_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what remains."""
+    kept = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
