@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.llm import packing, quality, simhash
+from quire.llm import lines, packing, personal_data, quality, simhash
 from quire.session import work_path
 
 
@@ -18,11 +18,21 @@ def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return quality.keep_good_texts(docs)
 
 
+def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Remove lines that equal or nearly equal an earlier line."""
+    return lines.drop_repeated_lines(docs)
+
+
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
     return simhash.keep_one_of_each_group(docs)
 
 
+def masked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace personal data in the texts by its kind."""
+    return personal_data.mask_personal_data(docs)
+
+
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the texts' token ids into windows."""
     return packing.pack_documents(docs)
@@ -30,7 +40,9 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", good_texts),
+    ("line dedup", new_lines),
     ("near-duplicates", one_of_near_copies),
+    ("personal data", masked),
     ("packing", packed),
 ]
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import packing, personal_data, quality, repeats, simhash, vectors
+from quire.llm import lines, packing, personal_data, quality, repeats, simhash, vectors
 from quire.session import checkpoint_dir
 
 
@@ -61,3 +61,8 @@ def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every line of the documents."""
+    return lines.line_groups(read_table(spark, data_dir, "documents"))
