@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import lines, packing, personal_data, quality, repeats, simhash, vectors
+from quire.llm import (language_model, lines, merge_dropout, packing, personal_data, quality,
+                       repeats, simhash, vectors)
 from quire.session import checkpoint_dir
 
 
@@ -66,3 +67,14 @@ def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every line of the documents."""
     return lines.line_groups(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every document under a model learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
+def varied_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, with a tenth of all merges dropped."""
+    return merge_dropout.encode_texts(read_table(spark, data_dir, "documents"))
