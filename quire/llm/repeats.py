@@ -119,27 +119,46 @@ def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from table.filter(pa.array(keep)).to_batches()
 
 
-def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
-    """doc_id and ``ranges``: the byte ranges covered by strings that start earlier."""
-    texts = docs.select("doc_id", "text").where(
-        F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    place = "key long, doc_id long, place long, first long, last long"
+def _later_copies(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, ranges) of texts that equal an earlier document's; they go as a whole."""
+    digests = (docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
+               .select("doc_id", F.sha2("text", 256).alias("digest"),
+                       F.octet_length("text").cast("long").alias("size")))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
+    return (digests.join(first, "digest").where("doc_id != first_id")
+            .select("doc_id", whole.alias("ranges")).distinct())
+
+
+def repeated_ranges(texts: DataFrame, length: int = 100) -> DataFrame:
+    """doc_id and ``ranges``: the byte ranges covered by strings that start earlier.
+
+    ``texts`` (doc_id, text) is partitioned by doc_id and read several times, so
+    its one shuffle is used again.
+    """
+    copies = _later_copies(texts, length).checkpoint(eager=True)
+    place = "key long, doc_id long, place int, first int, last int"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                found = [anchors(text.as_py().encode("utf-8", "surrogatepass"), length)
+                part = part.filter(part["doc_id"].is_valid())
+                found = [anchors((text.as_py() or "").encode("utf-8", "surrogatepass"), length)
                          for text in part["text"]]
+                if not found:
+                    continue
                 ids = np.repeat(part["doc_id"].to_numpy(), [len(x[0]) for x in found])
                 key, *rest = (np.concatenate(column) for column in zip(*found))
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, (key, ids, *rest))),
-                                                 ["key", "doc_id", "place", "first", "last"])
+                yield pa.RecordBatch.from_arrays(
+                    list(map(pa.array, (key, ids, *(x.astype(np.int32) for x in rest)))),
+                    ["key", "doc_id", "place", "first", "last"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 part, rows = batch.slice(at, 100), []
+                part = part.filter(part["places"].is_valid())
                 for doc_id, text, places in zip(*(part[name].to_pylist() for name in
                                                   ("doc_id", "text", "places"))):
                     data = text.encode("utf-8", "surrogatepass")
@@ -147,7 +166,7 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
                               data[p["first"]:p["last"] + length]) for p in places]
                 columns = list(zip(*rows)) or [()] * 6
                 yield pa.RecordBatch.from_arrays(
-                    list(map(pa.array, columns, [pa.int64()] * 5 + [pa.binary()])),
+                    list(map(pa.array, columns, [pa.int64()] * 2 + [pa.int32()] * 3 + [pa.binary()])),
                     ["key", "doc_id", "place", "first", "last", "piece"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +175,7 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
             return
         table = pa.Table.from_batches(batches).sort_by(
             [("key", "ascending"), ("doc_id", "ascending"), ("place", "ascending")])
-        key, ids, places, first, last = (table[name].to_numpy() for name in
+        key, ids, places, first, last = (table[name].to_numpy().astype(np.int64) for name in
                                          ("key", "doc_id", "place", "first", "last"))
         begins = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         groups = np.cumsum(np.r_[False, key[1:] != key[:-1]])
@@ -178,14 +197,15 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
                  pa.array(base + end + length - 1)], ["doc_id", "start", "end"])
             at = stop
 
-    shared = (texts.mapInArrow(find, place).repartition("key")
+    shared = (texts.join(copies, "doc_id", "left_anti").mapInArrow(find, place).repartition("key")
               .mapInArrow(_repeated_anchors, place)
               .groupBy("doc_id").agg(F.collect_set(F.struct("key", "place", "first", "last"))
                                      .alias("places")))
-    pieces = texts.join(shared, "doc_id").mapInArrow(cut, f"{place}, piece binary")
-    return (pieces.repartition("key").mapInArrow(compare, "doc_id long, start long, end long")
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end")))
-                                   .alias("ranges")))
+    pieces = texts.join(shared, "doc_id", "left").mapInArrow(cut, f"{place}, piece binary")
+    partly = (pieces.repartition("key").mapInArrow(compare, "doc_id long, start long, end long")
+              .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end")))
+                                     .alias("ranges")))
+    return partly.unionByName(copies)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -219,6 +239,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                      pa.array(removed, spans), pa.array(kept, pa.binary())],
                     ["doc_id", "n_bytes", "removed", "kept"])
 
-    return (docs.select("doc_id", "text").join(repeated_ranges(docs, length), "doc_id", "left")
+    texts = docs.select("doc_id", "text").repartition("doc_id")
+    return (texts.join(repeated_ranges(texts, length), "doc_id", "left")
             .mapInArrow(remove, "doc_id long, n_bytes long, "
                                 "removed array<struct<start:long,end:long>>, kept binary"))
