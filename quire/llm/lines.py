@@ -6,7 +6,7 @@ their number and their text; every line probes that index for each length within
 reach, at the few places where an intact segment can have moved to.  Lines that
 meet are verified by a banded bit-parallel edit distance, many pairs at a time.
 
-Equal lines are settled first, so only distinct ones are joined.  Their texts
+Equal lines share a 64-bit id and count as one, so only distinct ones are joined.  Their texts
 travel only where a segment is shared, and a task returns link counts and a
 forest of links, never all pairs.
 """
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.graph import forest, linked_groups
-from quire.session import work_path
 
 #: Pairs verified at once; bounds the memory of a task.
 PAIRS = 8192
@@ -123,18 +122,23 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches:
         table = pa.Table.from_batches(batches)
         keys, ids = table["key"].to_numpy(), table["line_id"].to_numpy()
-        order = np.lexsort((ids, keys))
-        keys, ids, indexed = keys[order], ids[order], table["indexed"].to_numpy()[order]
+        indexed = table["indexed"].to_numpy()
+        order = np.lexsort((indexed, ids, keys))
+        keys, ids, indexed = keys[order], ids[order], indexed[order]
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else order
         if len(starts):
             sizes = np.diff(np.r_[starts, len(keys)])
             useful = np.logical_or.reduceat(indexed, starts) & (
                 np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts))
-            yield from table.take(pa.array(order[np.repeat(useful, sizes)])).to_batches()
+            useful = np.repeat(useful, sizes)
+            # The same line may have come from several tasks; one row of each kind is enough.
+            useful[1:] &= ((keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
+                           | (indexed[1:] != indexed[:-1]))
+            yield from table.take(pa.array(order[useful])).to_batches()
 
 
 def line_links(lines: DataFrame, max_edits: int) -> DataFrame:
-    """(a, b, links) from distinct ``lines`` (line_id, line).
+    """(a, b, links) from ``lines`` (line_id, line), where equal lines have equal ids.
 
     Rows with a = b carry a line's number of links found in one task; the others
     are links that connect what all close pairs connect.
@@ -144,7 +148,7 @@ def line_links(lines: DataFrame, max_edits: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part, rows = batch.slice(at, 2000), []
-                for line_id, line in zip(part["line_id"].to_pylist(), part["line"].to_pylist()):
+                for line_id, line in set(zip(part["line_id"].to_pylist(), part["line"].to_pylist())):
                     rows += [(key, line_id, own) for key, own in line_keys(line, max_edits)]
                 keys, ids, own = zip(*rows) if rows else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
@@ -197,7 +201,8 @@ def line_links(lines: DataFrame, max_edits: int) -> DataFrame:
     keyed = "key long, line_id long, indexed boolean"
     shared = (lines.select("line_id", "line").mapInArrow(index, keyed).repartition("key")
               .mapInArrow(_shared_keys, keyed))
-    return (shared.join(lines.select("line_id", "line"), "line_id").repartition("key")
+    texts = lines.groupBy("line_id").agg(F.first("line").alias("line"))
+    return (shared.join(texts, "line_id").repartition("key")
             .select("key", "line_id", "indexed", "line")
             .mapInArrow(verify, "a long, b long, links long"))
 
@@ -212,29 +217,23 @@ def line_groups(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Dat
     without a doc_id are not read; rows that repeat a doc_id repeat its lines,
     of which none then counts as later than the other.
     """
-    spark = docs.sparkSession
-    all_lines = (docs.where(F.col("doc_id").isNotNull())
-                 .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-                 .where(F.char_length("line") >= min_chars)
-                 .select(F.struct(F.col("doc_id").cast("long").alias("doc_id"),
-                                  F.col("line_no").cast("long").alias("line_no")).alias("place"),
-                         F.sha2("line", 256).substr(1, 32).alias("digest"), "line"))
-    stored = work_path(spark, "distinct-lines")
-    (all_lines.groupBy("digest").agg(F.min("place").alias("first"), F.min("line").alias("line"))
-     .withColumn("line_id", F.monotonically_increasing_id()).write.parquet(stored))
-    lines = spark.read.parquet(stored)
-    found = line_links(lines, max_edits).checkpoint(eager=True)
+    lines = (docs.where(F.col("doc_id").isNotNull())
+             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+             .where(F.char_length("line") >= min_chars)
+             .select(F.struct(F.col("doc_id").cast("long").alias("doc_id"),
+                              F.col("line_no").cast("long").alias("line_no")).alias("place"),
+                     F.xxhash64("line").alias("line_id"), "line"))
+    found = line_links(lines.select("line_id", "line"), max_edits).checkpoint(eager=True)
     counts = found.where("a = b").groupBy(F.col("a").alias("line_id")).agg(F.sum("links").alias("n"))
-    groups = linked_groups(found.where("a != b").select("a", "b"))
-    near = (groups.withColumnRenamed("v", "line_id")
-            .join(lines.select("line_id", "first", "digest"), "line_id")
-            .join(counts, "line_id"))
+    groups = linked_groups(found.where("a != b").select("a", "b")).withColumnRenamed("v", "line_id")
+    firsts = lines.groupBy("line_id").agg(F.min("place").alias("first"))
+    near = firsts.join(groups, "line_id").join(counts, "line_id")
     heads = near.groupBy("label").agg(F.min("first").alias("head"))
-    near = near.join(heads, "label").select("digest", "head", "n")
-    settled = (lines.select("digest", "first").join(near, "digest", "left")
-               .select("digest", F.coalesce("head", "first").alias("head"),
+    near = near.join(heads, "label").select("line_id", "head", "n")
+    settled = (firsts.join(near, "line_id", "left")
+               .select("line_id", F.coalesce("head", "first").alias("head"),
                        F.coalesce("n", F.lit(0)).alias("n_links")))
-    return (all_lines.select("place", "digest").join(settled, "digest")
+    return (lines.select("place", "line_id").join(settled, "line_id")
             .select("place.doc_id", "place.line_no", "n_links",
                     F.col("head.doc_id").alias("class_doc_id"),
                     F.col("head.line_no").alias("class_line_no"),
