@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
         for name in sorted(jobs()):
             print(name)
         return
-    spark = build_session(args.master or "local[*]")
+    spark = build_session(args.master)
     if args.command == "build":
         consolidation.build_catalogue(spark, args.data_dir, store_root=args.store)
     elif args.command == "run":

@@ -128,3 +128,48 @@ def check_flag_texts(entries: DataFrame) -> DataFrame:
     return entries.groupBy("to_check").agg(F.count(F.lit(1)).alias("n_lines")).select(
         "to_check", "n_lines",
         F.when(flag.isin(FLAG_FALSE, FLAG_TRUE), flag).alias("counts_as"))
+
+
+def citation_sources(items: DataFrame, citations: DataFrame) -> DataFrame:
+    """Per institution and cited catalogue: citations, cited items and their share of all items.
+
+    ``items`` needs id, repo_id and repository.  Citations of no known item count nowhere.
+    """
+    holdings = items.groupBy("repo_id").agg(F.min("repository").alias("repository"),
+                                            F.count(F.lit(1)).alias("_items"))
+    per_item = (citations.where(F.col("data_id").isNotNull())
+                .groupBy(F.col("data_id").alias("id"), "source").agg(F.count(F.lit(1)).alias("n")))
+    cited = (per_item.join(items.select("id", "repo_id"), "id").groupBy("repo_id", "source")
+             .agg(F.sum("n").cast("long").alias("n_citations"), F.count(F.lit(1)).alias("n_items")))
+    return cited.join(holdings, "repo_id").select(
+        "repo_id", "repository", "source", "n_citations", "n_items",
+        (F.col("n_items") / F.col("_items")).alias("coverage"))
+
+
+def alias_coverage(entries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per typed town: its lines, how many reach an institution, and their share.
+
+    Lines are counted per typed pair first, so only distinct pairs meet the aliases.
+    """
+    pair = ["raw_settlement", "raw_repository"]
+    lines = entries.groupBy(*pair).agg(F.count(F.lit(1)).alias("n"))
+    known = targets.select(*pair).distinct().withColumn("_known", F.lit(True))
+    resolved = F.sum(F.when(F.col("_known"), F.col("n")).otherwise(0))
+    return (lines.join(known, pair, "left").groupBy("raw_settlement")
+            .agg(F.sum("n").cast("long").alias("n_lines"), resolved.cast("long").alias("n_resolved"))
+            .withColumn("share", F.col("n_resolved") / F.col("n_lines")))
+
+
+def work_witnesses(resolved: DataFrame) -> DataFrame:
+    """Per title: the manuscripts, institutions, cities and countries it survives in.
+
+    ``resolved`` needs title, repo_id, raw_repository, idno, city_id and country.
+    """
+    manuscripts = resolved.where(F.col("title").isNotNull()).select(
+        "title", "repo_id", "raw_repository", "idno", "city_id", "country").distinct()
+    manuscript = F.struct("repo_id", "raw_repository", "idno")
+    return manuscripts.groupBy("title").agg(
+        F.count_distinct(manuscript).alias("n_manuscripts"),
+        F.count_distinct("repo_id").alias("n_institutions"),
+        F.count_distinct("city_id").alias("n_cities"),
+        F.count_distinct("country").alias("n_countries"))

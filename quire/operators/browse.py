@@ -16,14 +16,9 @@ from quire import schemas
 from quire.functions.maps import histogram_entries
 from quire.operators.citations import with_citation_counts
 from quire.operators.ranking import dense_rank
-from quire.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
+from quire.operators.sizing import broadcast_if_small
 from quire.session import checkpoint_dir
 
-# Pages ending at or before this rank are read with a bounded top-k; deeper
-# pages rank the whole scope in parallel instead of keeping that many rows per
-# partition.
-TOP_K_PAGE_LIMIT = 100_000
-
 
 def browse_order() -> list[Column]:
     return [F.col("country").asc_nulls_last(), F.col("city").asc_nulls_last(),
@@ -91,20 +86,17 @@ def _check_page(page: int, size: int) -> None:
 
 def page_items(items: DataFrame, id: int = 0, city_id: int = 0, unfinished: int = 0,
                page: int = 1, size: int = 1) -> DataFrame:
-    """One page of a scope in browse order, with each item's rank in the scope."""
+    """One page of a scope in browse order, with each item's rank in the scope.
+
+    Only the columns that decide the order are ranked; the page's items are then
+    fetched by id.
+    """
     _check_page(page, size)
     scoped = scope_items(items, id, city_id, unfinished)
     first = (page - 1) * size + 1
     last = page * size
-    if last <= TOP_K_PAGE_LIMIT:
-        # A bounded top-k: each partition keeps at most ``last`` rows, and the
-        # window numbers those ``last`` rows only (at most TOP_K_PAGE_LIMIT).
-        ordered = scoped.orderBy(*browse_order()).limit(last)
-        ranked = ordered.withColumn(
-            "position", F.row_number().over(Window.orderBy(*browse_order())).cast("long"))
-    else:
-        ranked = dense_rank(scoped, browse_order(), "position")
-    return ranked.where(F.col("position").between(first, last))
+    on_page = browse_positions(scoped).where(F.col("position").between(first, last))
+    return scoped.join(on_page.select("id", "position"), "id").select(*items.columns, "position")
 
 
 def page_bounds(items: DataFrame, id: int = 0, city_id: int = 0, unfinished: int = 0,
@@ -149,12 +141,10 @@ def browse_page(items: DataFrame, citations: DataFrame, id: int = 0, city_id: in
                 unfinished: int = 0, page: int = 1, size: int = 1) -> DataFrame:
     """One review screen: the page's cards with progress, scope size and neighbours."""
     _check_page(page, size)
-    rows = page_items(items, id, city_id, unfinished, page, size)
-    # Count only the citations of the page's items: at most ``size`` ids, a
-    # bound known without counting.
+    checkpoint_dir(items.sparkSession)
+    # The page's rows are used three times below and found once.
+    rows = page_items(items, id, city_id, unfinished, page, size).checkpoint(eager=True)
     on_page = rows.select(F.col("id").alias("_page_id"))
-    if size <= BROADCAST_ROW_LIMIT:
-        on_page = F.broadcast(on_page)
     page_citations = citations.join(on_page, F.col("data_id") == F.col("_page_id"), "left_semi")
     cards = item_cards(rows.drop("position"), page_citations)
     cards = cards.join(rows.select(F.col("id").alias("_pid"), "position"),

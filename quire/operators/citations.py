@@ -78,13 +78,9 @@ def delete_citations(citations: DataFrame, deletes: DataFrame) -> DataFrame:
     return citations.join(ids, "id", "left_anti").select(*CITATION_COLUMNS)
 
 
-# Up to this many of the largest stored ids are taken with a top-k (each
-# partition keeps that many); more are taken from a parallel ranking.
-TOP_STORED_LIMIT = 1_000_000
-
 # Row kinds of the allocation fold: stored ids and delete requests in, and
 # stored ids, runs of adds and holes out.
-_STORED, _DELETE, _RUN, _HOLE = 0, 1, 2, 3
+_STORED, _DELETE, _RUN, _HOLE, _END = 0, 1, 2, 3, 4
 
 _FOLD_OUT = T.StructType([T.StructField("kind", T.IntegerType()),
                           T.StructField("key", T.LongType()),
@@ -98,8 +94,9 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     Input rows, in order: the stored ids taking part (ascending), then one row
     per delete with ``pos``, its position among adds and deletes by seq (so
-    the k-th delete has pos - k adds before it), and a final row whose ``c``
-    is the total number of adds.  The adds between two deletes take
+    the k-th delete has pos - k adds before it), and an end row whose ``pos``
+    is the total number of adds.  No column holds NULL: pandas would turn ids
+    into floats, which round above 2**53.  The adds between two deletes take
     consecutive ids above the largest id present, so each run is one interval.
     Alive ids are kept as ascending intervals (all at or below the largest id)
     plus a set of deleted ids inside them; a delete of the largest id walks
@@ -123,17 +120,16 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return i >= 0 and x <= his[i] and x not in holes
 
     for pdf in batches:
-        for kind, pos, c, target in zip(pdf["kind"].tolist(), pdf["pos"].tolist(),
-                                        pdf["c"].tolist(), pdf["target"].tolist()):
+        for kind, pos, target in zip(pdf["kind"].tolist(), pdf["pos"].tolist(),
+                                     pdf["target"].tolist()):
             if kind == _STORED:
-                t = int(target)
-                los.append(t)
-                his.append(t)
-                src.append((_STORED, t))
-                out[(_STORED, t)] = [t, t, 0]
-                top = t
+                los.append(target)
+                his.append(target)
+                src.append((_STORED, target))
+                out[(_STORED, target)] = [target, target, 0]
+                top = target
                 continue
-            adds_before = int(pos) - (runs + 1) if pd.isna(c) else int(c)
+            adds_before = pos if kind == _END else pos - (runs + 1)
             r = adds_before - allocated
             if r > 0:
                 los.append(top + 1)
@@ -143,9 +139,9 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 top += r
                 allocated += r
             runs += 1
-            if pd.isna(target):
+            if kind == _END:
                 continue
-            x = int(target)
+            x = target
             if x > top or not is_alive(x):
                 continue
             if x < top:
@@ -170,8 +166,6 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _largest_ids(citations: DataFrame, k: int) -> DataFrame:
     """The ``k`` largest stored ids."""
-    if k <= TOP_STORED_LIMIT:
-        return citations.select("id").orderBy(F.col("id").desc()).limit(k)
     ranked = dense_rank(citations.select("id"), [F.col("id").desc()], id_col="_r")
     return ranked.where(F.col("_r") <= k).select("id")
 
@@ -191,6 +185,7 @@ def replay_citation_changes(citations: DataFrame, judged_adds: DataFrame,
     """
     spark = citations.sparkSession
     ok = _normalized(judged_adds.where(F.col("reason").isNull()))
+    deletes = deletes.where(F.col("id").isNotNull())
     n_deletes = deletes.count()
     n_adds = ok.count()
     if citations.count() <= n_deletes + 1:
@@ -204,18 +199,16 @@ def replay_citation_changes(citations: DataFrame, judged_adds: DataFrame,
               .unionByName(relevant.select("seq", F.lit(False).alias("is_add"), "id")))
     overall = dense_rank(marked, [F.col("seq").asc()], id_col="_p")
     add_rank = dense_rank(ok.select("seq"), [F.col("seq").asc()], id_col="_a")
-    no_count = F.lit(None).cast("long")
     fold_in = (top_stored.select(F.lit(_STORED).alias("kind"), F.col("id").alias("pos"),
-                                 no_count.alias("c"), F.col("id").alias("target"))
+                                 F.col("id").alias("target"))
                .unionByName(overall.where(~F.col("is_add")).select(
-                   F.lit(_DELETE).alias("kind"), F.col("_p").alias("pos"), no_count.alias("c"),
+                   F.lit(_DELETE).alias("kind"), F.col("_p").alias("pos"),
                    F.col("id").alias("target")))
-               .unionByName(spark.range(1).select(F.lit(_DELETE).alias("kind"),
-                                                  no_count.alias("pos"),
-                                                  F.lit(n_adds).cast("long").alias("c"),
-                                                  no_count.alias("target"))))
-    ordered = fold_in.repartition(1).sortWithinPartitions(
-        "kind", F.col("pos").asc_nulls_last())
+               .unionByName(spark.range(1).select(F.lit(_END).alias("kind"),
+                                                  F.lit(n_adds).cast("long").alias("pos"),
+                                                  F.lit(0).cast("long").alias("target"))))
+    ordered = (fold_in.where(F.col("target").isNotNull()).repartition(1)
+               .sortWithinPartitions("kind", "pos"))
     state = ordered.mapInPandas(_fold, _FOLD_OUT).checkpoint(eager=True)
 
     holes = state.where(F.col("kind") == _HOLE).select(F.col("key").alias("_hole"))

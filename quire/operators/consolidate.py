@@ -174,9 +174,10 @@ def empty_citations(spark) -> DataFrame:
 
 def singleton_entries(resolved: DataFrame) -> DataFrame:
     """Resolved lines whose group has exactly one line."""
-    keyed = with_key(resolved)
-    sizes = keyed.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 1)
-    return keyed.join(sizes.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi").select(*resolved.columns)
+    line = F.struct(*resolved.columns)
+    groups = with_key(resolved).groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n"),
+                                                          F.min(line).alias("line"))
+    return groups.where(F.col("n") == 1).select("line.*")
 
 
 def entry_to_item(resolved: DataFrame, groups: DataFrame) -> DataFrame:

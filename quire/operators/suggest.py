@@ -4,7 +4,7 @@ and the shelfmark a reviewer would choose for items whose lines disagree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.resolve import ALIAS_KEY
@@ -26,7 +26,7 @@ def town_key(c: Column) -> Column:
     """Comparable form of a typed town: as :func:`name_key`, without an 'old' prefix
     or a bracketed region."""
     k = name_key(F.regexp_replace(c, r"\s*\(.*\)", ""))
-    return F.when(k.startswith(OLD_TOWN_PREFIX), F.substring(k, len(OLD_TOWN_PREFIX) + 1, 10_000)
+    return F.when(k.startswith(OLD_TOWN_PREFIX), F.regexp_replace(k, f"^{OLD_TOWN_PREFIX}", "")
                   ).otherwise(k)
 
 
@@ -123,7 +123,12 @@ def _proposals(items: DataFrame) -> DataFrame:
 
     cleaned = (variants.select("id", clean_shelfmark(F.col("v")).alias("v"), "c")
                .groupBy("id", "v").agg(F.sum("c").alias("c")))
-    capital = variants.where(F.substring("v", 1, 1).rlike("^[A-Z]"))
+    # Items without a capitalised spelling fall back to all of theirs, so that every
+    # strategy proposes for, and is scored on, the same items.
+    is_capital = F.substring("v", 1, 1).rlike("^[A-Z]")
+    any_capital = F.max(is_capital).over(Window.partitionBy("id"))
+    capital = (variants.withColumn("_any", any_capital)
+               .where(is_capital | ~F.coalesce("_any", F.lit(False))).drop("_any"))
     return (top(variants, STRATEGIES[0]).unionByName(top(cleaned, STRATEGIES[1]))
             .unionByName(top(capital, STRATEGIES[2])))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.operators import audit
 from quire.operators import consolidate as con
@@ -79,6 +80,32 @@ SELECT id, count(*) AS n_collections,
 FROM per GROUP BY id HAVING count(*) > 1
 """
 
+CITATION_SOURCES_SQL = f"""
+WITH built AS ({BUILD_CATALOGUE_SQL})
+SELECT b.repo_id, min(b.repository) AS repository, c.source, count(*) AS n_citations,
+       count(DISTINCT b.id) AS n_items,
+       count(DISTINCT b.id) / (SELECT count(*) FROM built o WHERE o.repo_id = b.repo_id) AS coverage
+FROM citations c JOIN built b ON b.id = c.data_id GROUP BY b.repo_id, c.source
+"""
+
+ALIAS_COVERAGE_SQL = """
+SELECT e.raw_settlement, count(*) AS n_lines, count(*) FILTER (WHERE k.found) AS n_resolved,
+       count(*) FILTER (WHERE k.found) / count(*) AS share
+FROM entries e LEFT JOIN (SELECT DISTINCT raw_settlement, raw_repository, true AS found
+                          FROM aliases JOIN institutions USING (repo_id)) k
+  ON e.raw_settlement = k.raw_settlement AND e.raw_repository = k.raw_repository
+GROUP BY e.raw_settlement
+"""
+
+WORK_WITNESSES_SQL = """
+SELECT e.title, count(DISTINCT (i.repo_id, e.raw_repository, e.idno)) AS n_manuscripts,
+       count(DISTINCT i.repo_id) AS n_institutions, count(DISTINCT i.city_id) AS n_cities,
+       count(DISTINCT i.country) AS n_countries
+FROM entries e JOIN aliases a ON e.raw_settlement = a.raw_settlement
+  AND e.raw_repository = a.raw_repository JOIN institutions i ON i.repo_id = a.repo_id
+WHERE e.title IS NOT NULL GROUP BY e.title
+"""
+
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue lines stored more than once, identical in every column."""
@@ -127,3 +154,25 @@ def institution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_flag_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each to-check text with its lines and what it counts as."""
     return audit.check_flag_texts(Catalogue.from_dir(spark, data_dir).entries)
+
+
+def citation_sources_by_institution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source catalogues cover which institution's holdings."""
+    cat = Catalogue.from_dir(spark, data_dir)
+    names = cat.institutions.select(F.col("repo_id").cast("string").alias("repo_id"),
+                                    F.col("institution").alias("repository"))
+    items = cat.groups.select("id", F.col("repo_id").cast("string").alias("repo_id"))
+    return audit.citation_sources(items.join(names, "repo_id"), cat.citations)
+
+
+def alias_coverage_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the catalogue lines of every typed town that reach an institution."""
+    cat = Catalogue.from_dir(spark, data_dir)
+    return audit.alias_coverage(cat.entries, cat.alias_targets)
+
+
+def work_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many manuscripts, institutions, cities and countries each work survives."""
+    cat = Catalogue.from_dir(spark, data_dir)
+    return audit.work_witnesses(cat.resolved(
+        ["title", "repo_id", "raw_repository", "idno", "city_id", "country"]))

@@ -106,6 +106,10 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalogue.from_dir(spark, data_dir).items
 
 
+def _placed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Catalogue.from_dir(spark, data_dir).placed_items
+
+
 def item_by_id(spark: SparkSession, data_dir: str, id: int = DEFAULT_ITEM) -> DataFrame:
     """The item with that id, all columns; no rows if there is none."""
     return br.item_by_id(_items(spark, data_dir), id)
@@ -139,22 +143,22 @@ def scope_items(spark: SparkSession, data_dir: str, id: int = 0, city_id: int =
 def scope_count(spark: SparkSession, data_dir: str, id: int = 0, city_id: int = 0,
                 unfinished: int = 0) -> DataFrame:
     """The size of a browse scope."""
-    return br.scope_count(_items(spark, data_dir), id, city_id, unfinished)
+    return br.scope_count(_placed(spark, data_dir), id, city_id, unfinished)
 
 
 def review_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """All items and approved items, whatever the scope."""
-    return br.review_progress(_items(spark, data_dir))
+    return br.review_progress(_placed(spark, data_dir))
 
 
 def city_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city filter list with item counts, ordered by country."""
-    return br.city_facet(_items(spark, data_dir))
+    return br.city_facet(_placed(spark, data_dir))
 
 
 def browse_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's rank in the browse order."""
-    return br.browse_positions(_items(spark, data_dir))
+    return br.browse_positions(_placed(spark, data_dir))
 
 
 def page_items(spark: SparkSession, data_dir: str, id: int = 0, city_id: int = 0,
@@ -166,20 +170,20 @@ def page_items(spark: SparkSession, data_dir: str, id: int = 0, city_id: int = 0
 def page_bounds(spark: SparkSession, data_dir: str, id: int = 0, city_id: int = 0,
                 unfinished: int = 0, page: int = 1, size: int = 1) -> DataFrame:
     """Previous and next page numbers and the scope size."""
-    return br.page_bounds(_items(spark, data_dir), id, city_id, unfinished, page, size)
+    return br.page_bounds(_placed(spark, data_dir), id, city_id, unfinished, page, size)
 
 
 def queue_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's page number at page size 1 in the standard scopes."""
-    return br.queue_positions(_items(spark, data_dir))
+    return br.queue_positions(_placed(spark, data_dir))
 
 
 def city_queue_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: the first unapproved item in browse order and how many remain."""
-    return br.city_queue_heads(_items(spark, data_dir))
+    return br.city_queue_heads(_placed(spark, data_dir))
 
 
 def progress_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: items, approved items and citations."""
     cat = Catalogue.from_dir(spark, data_dir)
-    return br.progress_by_city(cat.items, cat.citations)
+    return br.progress_by_city(cat.placed_items, cat.citations)

@@ -91,6 +91,22 @@ class Catalogue:
         """The working items: built items after replaying every accepted review."""
         return rev.replay_reviews(self.built_items, self.judged_reviews)
 
+    @cached_property
+    def placed_items(self) -> DataFrame:
+        """id, repo_id, place and approval of every working item.
+
+        Counts, facets and rankings need no more, so they skip the build of the
+        items' lists and maps: the numbered groups give the ids, the authority
+        list the places and the latest accepted reviews the approvals.
+        """
+        places = self.institutions.select("repo_id", "city_id", "city", "country")
+        last = rev.latest_changes(self.judged_reviews).select("id", "last_op")
+        return (self.groups.select("id", "repo_id").join(places, "repo_id", "left")
+                .join(last, "id", "left")
+                .select(F.col("id").cast("long"), F.col("repo_id").cast("string"), "city_id", "city",
+                        "country", F.coalesce(F.col("last_op") == rev.APPROVE, F.lit(False))
+                        .alias("finished")))
+
     # -- citations -------------------------------------------------------------
 
     @cached_property
@@ -103,7 +119,3 @@ class Catalogue:
         """Stored citations after replaying adds and deletes in arrival order."""
         return cit.replay_citation_changes(self.citations, self.judged_adds,
                                            self.citation_deletes)
-
-    def item_count(self) -> DataFrame:
-        """One row: the number of built items."""
-        return self.groups.agg(F.count(F.lit(1)).alias("n"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.operators import reviews as rev
 from quire.plans.catalogue import Catalogue
@@ -141,12 +142,15 @@ def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.validate_reviews(Catalogue.from_dir(spark, data_dir).judged_reviews)
 
 
-def _publish_items(cat: Catalogue, items: DataFrame, label: str,
-                   store_root: str | None) -> DataFrame:
+def _publish_items(cat: Catalogue, items: DataFrame, label: str, store_root: str | None,
+                   op: str | None = None) -> DataFrame:
     """Write new items beside the old ones (a new snapshot) and quarantine rejects."""
     root = store_root or work_path(cat.spark, label)
+    rejected = rev.rejected(cat.judged_reviews)
+    if op:
+        rejected = rejected.where(F.col("op") == op)
     return CatalogueStore(cat.spark, root).publish_table(
-        "items", items, {"rejected_reviews": rev.rejected(cat.judged_reviews)})
+        "items", items, {"rejected_reviews": rejected})
 
 
 def apply_reviews(spark: SparkSession, data_dir: str, store_root: str | None = None
@@ -154,7 +158,7 @@ def apply_reviews(spark: SparkSession, data_dir: str, store_root: str | None = N
     """Items after accepted approvals; the last accepted approval of an item wins."""
     cat = Catalogue.from_dir(spark, data_dir)
     items = rev.apply_reviews(cat.built_items, cat.judged_reviews)
-    return _publish_items(cat, items, "approvals", store_root)
+    return _publish_items(cat, items, "approvals", store_root, op=rev.APPROVE)
 
 
 def undo_approvals(spark: SparkSession, data_dir: str, store_root: str | None = None

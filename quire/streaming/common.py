@@ -18,22 +18,34 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    table_folder = os.path.join(folder, name)
+    table = os.path.join(folder, f"{name}.parquet")
     try:
         # Probing with a batch reader lists the path on any file system Spark reaches.
-        spark.read.schema(schema).parquet(table_folder)
-        return reader.parquet(table_folder)
+        files = spark.read.schema(schema).parquet(table).inputFiles()
     except AnalysisException:
+        # Raises when this folder does not exist either.
+        spark.read.schema(schema).parquet(os.path.join(folder, name))
+        return reader.parquet(os.path.join(folder, name))
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        # A single file is streamed through the folder that holds it.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(table)
 
 
 def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
-    """Write one micro-batch's version of a state table.
+    """Write one micro-batch's version of a state table, then record it as written.
 
     Rerunning the same batch after a failure overwrites its own version only,
-    so a replayed batch never doubles the state.
+    so a replayed batch never doubles the state.  The record lies outside the
+    version, so that an empty version counts like any other.
     """
-    df.write.mode("overwrite").parquet(os.path.join(root, f"epoch={epoch:012d}"))
+    df.write.mode("overwrite").parquet(_version(root, epoch))
+    (df.sparkSession.range(1).select(F.lit(epoch).cast("long").alias("written"))
+     .write.mode("overwrite").parquet(os.path.join(f"{root}-written", f"epoch={epoch:012d}")))
+
+
+def _version(root: str, epoch: int) -> str:
+    return os.path.join(root, f"epoch={epoch:012d}")
 
 
 def latest_epoch(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -44,15 +56,16 @@ def latest_epoch(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 def before_epoch(spark: SparkSession, root: str, schema: T.StructType,
                  epoch: int | None) -> DataFrame:
     """The newest version written before micro-batch ``epoch`` (any, if None)."""
-    with_epoch = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
     try:
-        versions = spark.read.schema(with_epoch).parquet(root)
+        written = spark.read.schema("written long").parquet(f"{root}-written")
     except AnalysisException:
         return spark.createDataFrame([], schema)
     if epoch is not None:
-        versions = versions.where(F.col("epoch") < F.lit(epoch))
-    newest = versions.agg(F.max("epoch")).scalar()
-    return versions.where(F.col("epoch") == newest).drop("epoch")
+        written = written.where(F.col("written") < epoch)
+    newest = written.agg(F.max("written")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_version(root, newest))
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -62,7 +62,7 @@ def run_activity_stream(spark: SparkSession, source: str, item_ids: DataFrame, w
     watermark (its state is one row per day and op).
     """
     judged = judged_review_stream(spark, source, item_ids, files_per_batch)
-    day = F.to_date(F.col("submitted_at"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("submitted_at") / 86_400_000_000).cast("int"))
     rejected = F.col("reason").isNotNull()
     daily = judged.groupBy(day.alias("day"), "op").agg(
         F.count_if(~rejected).cast("long").alias("n_accepted"),

@@ -82,12 +82,10 @@ def test_pages_cover_the_scope_once(spark, items, scope):
     assert len(seen) == len(set(seen)) == total
 
 
-def test_deep_pages_rank_the_whole_scope(spark, items, monkeypatch):
-    monkeypatch.setattr(br, "TOP_K_PAGE_LIMIT", 3)
-    shallow = [r["id"] for r in br.page_items(items, page=40, size=2).orderBy("position").collect()]
-    monkeypatch.setattr(br, "TOP_K_PAGE_LIMIT", 10_000)
-    assert shallow == [r["id"] for r in
-                       br.page_items(items, page=40, size=2).orderBy("position").collect()]
+def test_a_page_is_a_slice_of_the_browse_order(spark, items):
+    order = [r["id"] for r in br.browse_positions(items).orderBy("position").collect()]
+    page = [r["id"] for r in br.page_items(items, page=40, size=2).orderBy("position").collect()]
+    assert page == order[78:80]
 
 
 def test_queue_positions_fetch_the_item(spark, items):

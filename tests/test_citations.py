@@ -123,3 +123,15 @@ def test_key_violations_report_null_and_repeats(spark):
     rows = sorted((tuple(r) for r in cit.citation_key_violations(items, cites).collect()),
                   key=repr)
     assert rows == sorted([("citations", 5, 2), ("items", 2, 2), ("items", None, 1)], key=repr)
+
+
+def test_replay_keeps_ids_that_a_double_cannot_hold(spark):
+    big = 2**53 + 1
+    stored = spark.createDataFrame([(5, 1, "a", None, None), (big, 1, "b", None, None)],
+                                   schemas.CITATIONS)
+    adds = spark.createDataFrame([(1, 1, "c", None, "http://x", None)],
+                                 "seq long, data_id long, source string, identifier string, "
+                                 "permalink string, reason string")
+    deletes = spark.createDataFrame([(2, 5)], "seq long, id long")
+    left = {r["id"] for r in cit.replay_citation_changes(stored, adds, deletes).collect()}
+    assert left == {big, big + 1}

@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import sql_check
 from quire import schemas
 from quire.plans import citing, reviewing, snapshots, streams
 from quire.plans.catalogue import Catalogue
 from quire.sources import snapshot as snap
+from quire.streaming import common
 
 
 def _rows(df):
@@ -144,3 +147,37 @@ def test_registered_streams(spark, small_dir):
                        reviewing.REPLAY_REVIEWS_SQL)
     assert _rows(streams.stream_citation_changes(spark, small_dir)) == \
         _rows(citing.replay_citation_changes(spark, small_dir))
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
+    for name in ("entries", "aliases", "institutions", "reviews", "citation_adds",
+                 "citation_deletes", "citations"):
+        (spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3)
+         .write.parquet(f"{scratch}/{name}.parquet"))
+    streamed = streams.review_activity_by_day(spark, scratch)
+    assert streamed.agg(F.sum(F.col("n_accepted") + F.col("n_rejected"))).first()[0] == \
+        spark.read.parquet(f"{small_dir}/reviews.parquet").count()
+
+
+def test_a_missing_stream_source_raises(spark, scratch):
+    with pytest.raises(AnalysisException):
+        common.table_stream(spark, scratch, "reviews", T.StructType([T.StructField("seq", T.LongType())]))
+
+
+def test_an_emptied_version_is_the_newest(spark, scratch):
+    one = spark.createDataFrame([(1,)], "id long")
+    common.write_epoch(one, f"{scratch}/state", 0)
+    common.write_epoch(one.where("id > 1"), f"{scratch}/state", 1)
+    assert common.latest_epoch(spark, f"{scratch}/state", one.schema).count() == 0
+    assert common.before_epoch(spark, f"{scratch}/state", one.schema, 1).count() == 1
+
+
+def test_the_store_is_current_after_each_kind_of_change(spark, small_dir, scratch):
+    from quire.plans import citing, consolidation, reviewing
+    from quire.plans.store import CatalogueStore
+    items = consolidation.build_catalogue(spark, small_dir, store_root=scratch).count()
+    reviewing.apply_reviews(spark, small_dir, store_root=scratch)
+    citations = citing.replay_citation_changes(spark, small_dir, store_root=scratch).count()
+    current = CatalogueStore(spark, scratch).current()
+    assert current["items"].where("finished").count() > 0
+    assert (current["items"].count(), current["citations"].count()) == (items, citations)
