@@ -130,13 +130,12 @@ def _later_copies(docs: DataFrame, length: int) -> DataFrame:
             .select("doc_id", whole.alias("ranges")).distinct())
 
 
-def repeated_ranges(texts: DataFrame, length: int = 100) -> DataFrame:
+def repeated_ranges(texts: DataFrame, copies: DataFrame, length: int = 100) -> DataFrame:
     """doc_id and ``ranges``: the byte ranges covered by strings that start earlier.
 
     ``texts`` (doc_id, text) is partitioned by doc_id and read several times, so
-    its one shuffle is used again.
+    its one shuffle is used again.  ``copies`` holds the ranges of whole copies.
     """
-    copies = _later_copies(texts, length).checkpoint(eager=True)
     place = "key long, doc_id long, place int, first int, last int"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +238,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                      pa.array(removed, spans), pa.array(kept, pa.binary())],
                     ["doc_id", "n_bytes", "removed", "kept"])
 
+    copies = _later_copies(docs, length).checkpoint(eager=True)
     texts = docs.select("doc_id", "text").repartition("doc_id")
-    return (texts.join(repeated_ranges(texts, length), "doc_id", "left")
+    return (texts.join(repeated_ranges(texts, copies, length), "doc_id", "left")
             .mapInArrow(remove, "doc_id long, n_bytes long, "
                                 "removed array<struct<start:long,end:long>>, kept binary"))
