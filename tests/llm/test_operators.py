@@ -126,6 +126,15 @@ def test_repeated_strings_as_by_brute_force(docs):
     assert {r.doc_id: bytes(r.kept) for r in kept} == want
 
 
+def test_table_counts_follow_the_seating_weights():
+    weight, discount, dishes = 0.5, 0.75, 100_000
+    ways = np.array([weight * (1 - discount) * (2 - discount),
+                     3 * weight**2 * (1 - discount), weight**3])
+    tables = language_model.seat(np.full(dishes, 3), np.full(dishes, weight),
+                                 language_model.log_seatings(discount, 8), np.random.default_rng(1))
+    assert np.allclose(np.bincount(tables, minlength=4)[1:] / dishes, ways / ways.sum(), atol=0.01)
+
+
 def test_language_model_is_a_distribution_over_words(spark):
     """One-word texts of all known words and one unknown: their first steps add up to one."""
     texts = [(i, prose(i, 60), False) for i in range(40)] + [(100 + i, w, True)
