@@ -136,7 +136,7 @@ def repeated_ranges(texts: DataFrame, copies: DataFrame, length: int = 100) -> D
     ``texts`` (doc_id, text) is partitioned by doc_id and read several times, so
     its one shuffle is used again.  ``copies`` holds the ranges of whole copies.
     """
-    place = "key long, doc_id long, place int, first int, last int"
+    place = "key long, doc_id long, place int, before int, after int"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,10 +148,11 @@ def repeated_ranges(texts: DataFrame, copies: DataFrame, length: int = 100) -> D
                 if not found:
                     continue
                 ids = np.repeat(part["doc_id"].to_numpy(), [len(x[0]) for x in found])
-                key, *rest = (np.concatenate(column) for column in zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    list(map(pa.array, (key, ids, *(x.astype(np.int32) for x in rest)))),
-                    ["key", "doc_id", "place", "first", "last"])
+                key, at_byte, first, last = (np.concatenate(column) for column in zip(*found))
+                # Distances are small numbers, which shrink well when shuffled.
+                rest = (x.astype(np.int32) for x in (at_byte, at_byte - first, last - at_byte))
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, (key, ids, *rest))),
+                                                 ["key", "doc_id", "place", "before", "after"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,12 +162,13 @@ def repeated_ranges(texts: DataFrame, copies: DataFrame, length: int = 100) -> D
                 for doc_id, text, places in zip(*(part[name].to_pylist() for name in
                                                   ("doc_id", "text", "places"))):
                     data = text.encode("utf-8", "surrogatepass")
-                    rows += [(p["key"], doc_id, p["place"], p["first"], p["last"],
-                              data[p["first"]:p["last"] + length]) for p in places]
+                    rows += [(*p.values(), doc_id, data[p["place"] - p["before"]:
+                                                        p["place"] + p["after"] + length])
+                             for p in places]
                 columns = list(zip(*rows)) or [()] * 6
                 yield pa.RecordBatch.from_arrays(
-                    list(map(pa.array, columns, [pa.int64()] * 2 + [pa.int32()] * 3 + [pa.binary()])),
-                    ["key", "doc_id", "place", "first", "last", "piece"])
+                    list(map(pa.array, columns, [pa.int64(), *[pa.int32()] * 3, pa.int64(), pa.binary()])),
+                    ["key", "place", "before", "after", "doc_id", "piece"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -174,8 +176,9 @@ def repeated_ranges(texts: DataFrame, copies: DataFrame, length: int = 100) -> D
             return
         table = pa.Table.from_batches(batches).sort_by(
             [("key", "ascending"), ("doc_id", "ascending"), ("place", "ascending")])
-        key, ids, places, first, last = (table[name].to_numpy().astype(np.int64) for name in
-                                         ("key", "doc_id", "place", "first", "last"))
+        key, ids, places, before, after = (table[name].to_numpy().astype(np.int64) for name in
+                                           ("key", "doc_id", "place", "before", "after"))
+        first, last = places - before, places + after
         begins = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         groups = np.cumsum(np.r_[False, key[1:] != key[:-1]])
         # Rows are sorted by document and place within an anchor; equal ones share a rank.
@@ -196,11 +199,15 @@ def repeated_ranges(texts: DataFrame, copies: DataFrame, length: int = 100) -> D
                  pa.array(base + end + length - 1)], ["doc_id", "start", "end"])
             at = stop
 
-    shared = (texts.join(copies, "doc_id", "left_anti").mapInArrow(find, place).repartition("key")
+    # An anti-join would move below the shuffle of the texts and make it write them twice.
+    rest = (texts.join(copies.withColumnRenamed("ranges", "whole"), "doc_id", "left")
+            .where("whole is null").select("doc_id", "text"))
+    shared = (rest.mapInArrow(find, place).repartition("key")
               .mapInArrow(_repeated_anchors, place)
-              .groupBy("doc_id").agg(F.collect_set(F.struct("key", "place", "first", "last"))
+              .groupBy("doc_id").agg(F.collect_set(F.struct("key", "place", "before", "after"))
                                      .alias("places")))
-    pieces = texts.join(shared, "doc_id", "left").mapInArrow(cut, f"{place}, piece binary")
+    pieces = texts.join(shared, "doc_id", "left").mapInArrow(
+        cut, "key long, place int, before int, after int, doc_id long, piece binary")
     partly = (pieces.repartition("key").mapInArrow(compare, "doc_id long, start long, end long")
               .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end")))
                                      .alias("ranges")))
