@@ -1,6 +1,7 @@
 """Command line: run one catalogue job over a data folder.
 
     python -m quire build DATA_DIR --store STORE
+    python -m quire build-csv ENTRIES ALIASES INSTITUTIONS --store STORE
     python -m quire run QUERY DATA_DIR --out OUT [--param name=value ...]
     python -m quire export DATA_DIR --out SNAPSHOT
     python -m quire restore SNAPSHOT --store STORE
@@ -17,7 +18,7 @@ import argparse
 import inspect
 
 from quire.plans import (auditing, browsing, citing, consolidation, insights, reporting,
-                         reviewing, snapshots, streams)
+                         reviewing, snapshots, streams, updating)
 from quire.session import build_session
 
 MODULES = (consolidation, reviewing, citing, browsing, reporting, auditing, snapshots, streams,
@@ -50,11 +51,15 @@ def _params(pairs: list[str]) -> dict:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quire", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("--master", default=None, help="Spark master (default: local[*])")
+    parser.add_argument("--master", default=None, help="Spark master (default: the cluster's own)")
     sub = parser.add_subparsers(dest="command", required=True)
     build = sub.add_parser("build", help="consolidate lines into stored items")
     build.add_argument("data_dir")
     build.add_argument("--store", required=True)
+    exports = sub.add_parser("build-csv", help="as build, from the three CSV exports")
+    for name in ("entries", "aliases", "institutions"):
+        exports.add_argument(name)
+    exports.add_argument("--store", required=True)
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("query")
     run.add_argument("data_dir")
@@ -76,6 +81,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     if args.command == "build":
         consolidation.build_catalogue(spark, args.data_dir, store_root=args.store)
+    elif args.command == "build-csv":
+        updating.build_from_csv(spark, args.entries, args.aliases, args.institutions, args.store)
     elif args.command == "run":
         result = jobs()[args.query](spark, args.data_dir, **_params(args.param))
         result.write.mode("errorifexists").parquet(args.out)
