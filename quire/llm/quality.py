@@ -21,9 +21,10 @@ import zstandard
 from pyspark.sql import DataFrame
 
 #: (texts of at least this many bytes, lowest ratio, highest ratio) of compressed to plain bytes.
-#: Short texts carry the dictionary they build, so both ends of their band lie higher.
-BANDS = ((0, 0.20, 1.20), (256, 0.14, 1.00), (1024, 0.10, 0.90), (4096, 0.07, 0.85),
-         (16384, 0.05, 0.80))
+#: Short texts carry the dictionary they build, so both ends of their band lie higher.  Base64
+#: never falls below 0.73 and random characters not below 0.80; prose stays under 0.60 from 1 KB on.
+BANDS = ((0, 0.20, 1.00), (128, 0.20, 0.90), (256, 0.14, 0.80), (512, 0.14, 0.75),
+         (1024, 0.10, 0.70), (4096, 0.07, 0.65), (16384, 0.05, 0.65))
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
             "n_repeat_words long, base_failed boolean, whole_ratio double, "

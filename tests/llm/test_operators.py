@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 
@@ -41,6 +42,20 @@ def test_quality_keeps_prose_and_all_columns(docs):
     assert (row.n_words, row.n_repeat_words, row.base_failed) == (300, 300, True)
 
 
+@pytest.mark.parametrize("size", [600, 1500, 5000, 20_000, 100_000])
+def test_quality_rejects_encoded_and_random_texts(spark, size):
+    # Made up for the test: random bytes in base64 and random printable characters, cut into words.
+    draw = np.random.default_rng(size)
+    encoded = base64.b64encode(draw.bytes(size)).decode()[:size]
+    printable = "".join(map(chr, draw.integers(33, 127, size)))
+    width = min(size // 60, 76)
+    noise = [" ".join(text[i:i + width] for i in range(0, size, width)) for text in (encoded, printable)]
+    texts = spark.createDataFrame([*enumerate([*noise, prose(5, size // 5)])], "doc_id long, text string")
+    rows = {r.doc_id: r for r in quality.measure_quality(texts).collect()}
+    assert not any(r.base_failed for r in rows.values())
+    assert [rows[i].kept for i in range(3)] == [False, False, True]
+
+
 def test_simhash_groups_copies_and_blank_texts(docs):
     groups = {r.doc_id: r for r in simhash.near_duplicate_groups(docs).collect()}
     assert groups[2].component_id == 1 and groups[4].component_id == 4
