@@ -1,23 +1,26 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 A merge-type model joins neighbouring pieces in the order of their scores.  Here
-every merge that comes up is skipped when a hash of the seed, the word and the
-merge falls below the dropout rate.  The same seed always gives the same pieces;
-another seed gives others, and all of them decode to the same text.
-
-No piece continues across a space, so words are encoded by themselves and
-remembered.  A document uses one of ``variants`` keys, which keeps that memory
-useful while the same word is cut differently from document to document.
+every merge that comes up is skipped with the dropout rate, as a hash of the seed,
+the document and the merge's place in it decides.  The same seed
+always gives the same pieces; another seed gives others, and all of them decode to
+the same text.
+
+No piece continues across a space, so words are encoded by themselves.  What a
+word becomes depends only on which turns are skipped, so that is remembered for
+all documents, while every occurrence of a word has turns of its own.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate, chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,22 +31,41 @@ from pyspark.sql import DataFrame
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: More merges than any word has.
+NEVER = 1 << 40
 
 
 @dataclass(frozen=True)
 class Dropout:
-    """Share of merges skipped, the seed, and how many ways a seed cuts a word."""
+    """Share of merges skipped, and the seed."""
 
     rate: float = 0.1
     seed: int = 0
-    variants: int = 2
+
+
+def skip_gaps(key: int, rate: float) -> Iterator[int]:
+    """How many merges go through before each skipped one; endless, and always the same for a key.
+
+    Skipping every merge with the same rate makes these numbers independent and geometric.
+    """
+    if rate <= 0:
+        yield from repeat(NEVER)
+    through = math.log1p(-rate) if rate < 1 else -math.inf
+    for start in count(0, 256):
+        mixed = np.uint64(key) + np.arange(start, start + 256, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        chance = ((mixed ^ mixed >> np.uint64(31)) >> np.uint64(11)).astype(np.float64) + 0.5
+        yield from np.minimum(np.log(chance / 2 ** 53) / through, NEVER).astype(np.int64).tolist()
 
 
 class Pieces:
     """The pieces of a model file, with the words encoded so far."""
 
-    #: Words remembered per worker; the memory is emptied beyond it.
+    #: Words with their skipped turns remembered per worker; the memory is emptied beyond it.
     MOST = 1_000_000
+    #: Characters of a word up to which all neighbours are looked through for the next merge.
+    SHORT = 40
 
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -55,7 +77,7 @@ class Pieces:
         self.bytes = [self.model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces of this model continue across spaces")
-        self.known: dict[tuple, tuple[int, ...]] = {}
+        self.known: dict[tuple, tuple[int, tuple[int, ...]]] = {}
 
     def _single(self, symbol: str) -> list[int]:
         """Ids of one symbol: its piece, or its bytes where it has none."""
@@ -63,13 +85,18 @@ class Pieces:
             return [self.ids[symbol]]
         return [self.bytes[byte] for byte in symbol.encode("utf-8", "surrogatepass")]
 
-    def encode_word(self, word: str, variant: int, rules: Dropout) -> tuple[int, ...]:
-        """Ids of a word whose spaces are already marked."""
+    def encode_word(self, word: str, skipped: Iterable[int]) -> tuple[int, tuple[int, ...]]:
+        """How many merges come up, and the ids, of a word whose spaces are already marked.
+
+        ``skipped`` has the turns, counted from 0 and rising, whose merge is left out.
+        """
+        if len(word) <= self.SHORT:
+            return self._encode_short(word, skipped)
         symbols: list[str | None] = list(word)
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         agenda: list[tuple] = []
-        limit = int(rules.rate * 2 ** 64)
-        key = xxhash.xxh64_intdigest(word, rules.seed * rules.variants + variant) if limit else 0
+        turn, skips = -1, iter(skipped)
+        skip = next(skips, NEVER)
 
         def offer(left: int, right: int) -> None:
             if left >= 0 and right < len(symbols):
@@ -87,9 +114,9 @@ class Pieces:
             if symbols[left] is None or symbols[right] is None or after[left] != right \
                     or symbols[left] + symbols[right] != merged:
                 continue
-            # A multiplicative mix of the word's key with the merge's place and length.
-            mixed = (key ^ (left << 20 | len(merged))) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
-            if (mixed ^ mixed >> 31) * 0xD6E8FEB86659FD93 & 0xFFFFFFFFFFFFFFFF < limit:
+            turn += 1
+            if turn == skip:
+                skip = next(skips, NEVER)
                 continue
             symbols[left], symbols[right] = merged, None
             after[left] = after[right]
@@ -97,22 +124,70 @@ class Pieces:
                 before[after[right]] = left
             offer(before[left], left)
             offer(left, after[left])
-        return tuple(i for symbol in symbols if symbol is not None for i in self._single(symbol))
-
-    def encode(self, text: str | None, variant: int, rules: Dropout) -> list[int]:
+        return turn + 1, tuple(i for symbol in symbols if symbol is not None
+                               for i in self._single(symbol))
+
+    def _encode_short(self, word: str, skipped: Iterable[int]) -> tuple[int, tuple[int, ...]]:
+        """As ``encode_word``; looking through all neighbours is faster than a heap while they are few."""
+        symbols, score_of, none = list(word), self.scores.get, -math.inf
+        scores = [score_of(a + b, none) for a, b in zip(word, word[1:])]
+        turn, skips = 0, iter(skipped)
+        skip = next(skips, NEVER)
+        while scores and (best := max(scores)) > none:
+            at = scores.index(best)
+            if turn == skip:
+                skip = next(skips, NEVER)
+                scores[at] = none
+            else:
+                merged = symbols[at] = symbols[at] + symbols.pop(at + 1)
+                del scores[at]
+                if at:
+                    scores[at - 1] = score_of(symbols[at - 1] + merged, none)
+                if at < len(scores):
+                    scores[at] = score_of(merged + symbols[at + 1], none)
+            turn += 1
+        try:
+            return turn, tuple([self.ids[symbol] for symbol in symbols])
+        except KeyError:
+            return turn, tuple(i for symbol in symbols for i in self._single(symbol))
+
+    def _remembered(self, word: str, skipped: tuple[int, ...]) -> tuple[int, tuple[int, ...]]:
+        found = self.known.get((word, skipped))
+        if found is None:
+            if len(self.known) > self.MOST:
+                self.known.clear()
+            found = self.known[word, skipped] = self.encode_word(word, skipped)
+        return found
+
+    def _varied(self, word: str, first: int, gaps: Iterator[int]) -> tuple[int, ...]:
+        """Ids of a word whose first skipped turn is ``first``; ``gaps`` lead to the later ones."""
+        skipped = (first,)
+        while len(skipped) < 3:
+            turns, ids = self._remembered(word, skipped)
+            following = skipped[-1] + 1 + next(gaps)
+            if following >= turns:
+                return ids
+            skipped += (following,)
+        # The same three skips of a word seldom come again.
+        later = accumulate(gaps, lambda turn, gap: turn + 1 + gap, initial=skipped[-1])
+        return self.encode_word(word, chain(skipped[:-1], later))[1]
+
+    def encode(self, text: str | None, document: str, rules: Dropout) -> list[int]:
         """Ids of a text; the model puts a space before its first word."""
         if not text:
             return []
         ids: list[int] = []
+        gaps = skip_gaps(xxhash.xxh64_intdigest(document, rules.seed), rules.rate)
+        through = next(gaps)
         for number, part in enumerate((" " + text).split(SPACE)):
             if number:  # a space mark that is part of the text itself is spelled in bytes
                 ids += [self.bytes[byte] for byte in SPACE.encode()]
             for word in UNITS.findall(part.replace(" ", SPACE)):
-                found = self.known.get((word, variant, rules))
-                if found is None:
-                    if len(self.known) > self.MOST:
-                        self.known.clear()
-                    found = self.known[word, variant, rules] = self.encode_word(word, variant, rules)
+                turns, found = self._remembered(word, ())
+                if through < turns:
+                    found, through = self._varied(word, through, gaps), next(gaps)
+                else:
+                    through -= turns
                 ids += found
         return ids
 
@@ -141,8 +216,7 @@ def encode_texts(docs: DataFrame, rules: Dropout = Dropout(),
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                rows = [np.array(model.encode(text, xxhash.xxh64_intdigest(str(doc_id)) % rules.variants,
-                                              rules), np.int32)
+                rows = [np.array(model.encode(text, str(doc_id), rules), np.int32)
                         for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist())]
                 offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(

@@ -128,6 +128,39 @@ def test_dropped_merges_decode_to_the_same_text(docs):
         assert decoded.exceptAll(want).count() == 0
 
 
+def test_dropped_merges_vary_within_and_between_documents(spark):
+    word, times = "consolidation", 400
+    table = spark.createDataFrame([(i, " ".join([word] * times)) for i in range(3)], "doc_id long, text string")
+    model = merge_dropout.pieces(merge_dropout._path(None)).model
+
+    def cuts(seed: int) -> list[list[str]]:
+        encoded = merge_dropout.encode_texts(table, merge_dropout.Dropout(0.3, seed)).orderBy("doc_id")
+        return [" ".join(map(model.id_to_piece, r.ids)).split(merge_dropout.SPACE)[1:]
+                for r in encoded.collect()]
+
+    first = cuts(1)
+    assert all(len(doc) == times and len(set(doc)) > 20 for doc in first)
+    assert first[0] != first[1] != first[2] and first == cuts(1) != cuts(2)
+
+
+def test_short_and_long_words_merge_alike():
+    model = merge_dropout.pieces(merge_dropout._path(None))
+    for word in ("▁consolidation", "▁aaaaaaaaaaaa", "▁manuscripts'", "▁żółć", "▁▁▁"):
+        for skipped in ((), (0,), (1, 4), (0, 1, 2, 7)):
+            short = model._encode_short(word, skipped)
+            model.SHORT = 0
+            assert short == model.encode_word(word, skipped)
+            del model.SHORT
+
+
+def test_merges_are_skipped_at_the_given_rate():
+    gaps = merge_dropout.skip_gaps(7, 0.1)
+    drawn = np.array([next(gaps) for _ in range(100_000)])
+    assert abs(drawn.mean() - 9) < 0.15 and abs((drawn == 0).mean() - 0.1) < 0.005
+    every = merge_dropout.skip_gaps(7, 1.0)
+    assert [next(every) for _ in range(3)] == [0, 0, 0]
+
+
 def test_repeated_strings_as_by_brute_force(docs):
     seen, want = set(), {}
     for r in docs.where("doc_id != 9").orderBy("doc_id").collect():
