@@ -183,6 +183,26 @@ def test_table_counts_follow_the_seating_weights():
     assert np.allclose(np.bincount(tables, minlength=4)[1:] / dishes, ways / ways.sum(), atol=0.01)
 
 
+@pytest.mark.parametrize("weight", [0.01, 1.0, 30.0, 1000.0, 50_000.0])
+def test_table_counts_of_frequent_words_follow_the_same_distribution(weight):
+    customers, discount, taken = 2000, 0.75, np.arange(1, 2001)
+    chance = np.log(weight) * taken + language_model.log_seatings(discount, customers)[customers, 1:]
+    chance = np.exp(chance - chance.max())
+    chance /= chance.sum()
+    mean = chance @ taken
+    spread = np.sqrt(chance @ (taken - mean) ** 2)
+    tables = language_model.seat(np.full(50_000, customers), np.full(50_000, weight),
+                                 language_model.log_seatings(discount, 512), np.random.default_rng(1))
+    assert abs(tables.mean() - mean) < 0.002 * mean + 0.03 * spread
+    assert abs(tables.std() - spread) < 0.05 * spread + 0.01
+
+
+def test_a_million_customers_share_their_tables():
+    tables = language_model.seat(np.full(100, 1_000_000), np.full(100, 5000.0),
+                                 language_model.log_seatings(0.75, 512), np.random.default_rng(1))
+    assert 6500 < tables.mean() < 6900
+
+
 def test_language_model_is_a_distribution_over_words(spark):
     """One-word texts of all known words and one unknown: their first steps add up to one."""
     texts = [(i, prose(i, 60), False) for i in range(40)] + [(100 + i, w, True)
