@@ -208,22 +208,24 @@ def line_links(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def line_groups(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """One row per line of ``docs`` that has at least ``min_chars`` characters.
+    """One row per line of ``docs`` that is not blank.
 
     Columns: doc_id, line_no (from 0), n_links (different lines within
     ``max_edits`` edits), class_doc_id and class_line_no (where the first line
     of its group stands) and kept (it is that line).  Equal and close lines
-    group together, also within a document.  NULL texts have no lines; rows
+    group together, also within a document; lines of fewer than ``min_chars``
+    characters, where a few edits make another word, only if they are equal.  NULL texts have no lines; rows
     without a doc_id are not read; rows that repeat a doc_id repeat its lines,
     of which none then counts as later than the other.
     """
     lines = (docs.where(F.col("doc_id").isNotNull())
              .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .where(F.char_length("line") >= min_chars)
+             .where(F.col("line").rlike(r"\S"))
              .select(F.struct(F.col("doc_id").cast("long").alias("doc_id"),
                               F.col("line_no").cast("long").alias("line_no")).alias("place"),
                      F.xxhash64("line").alias("line_id"), "line"))
-    found = line_links(lines.select("line_id", "line"), max_edits).checkpoint(eager=True)
+    long_lines = lines.where(F.char_length("line") >= min_chars).select("line_id", "line")
+    found = line_links(long_lines, max_edits).checkpoint(eager=True)
     counts = found.where("a = b").groupBy(F.col("a").alias("line_id")).agg(F.sum("links").alias("n"))
     groups = linked_groups(found.where("a != b").select("a", "b")).withColumnRenamed("v", "line_id")
     firsts = lines.groupBy("line_id").agg(F.min("place").alias("first"))
@@ -243,7 +245,7 @@ def line_groups(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Dat
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
     """``docs`` without the lines that equal or nearly equal an earlier one.
 
-    Every row and every other column stay.  A text that loses all its lines is
+    Blank lines, every row and every other column stay.  A text that loses all its lines is
     empty; NULL texts and rows without a doc_id stay as they are.
     """
     later = (line_groups(docs, max_edits, min_chars).where("not kept").groupBy("doc_id")

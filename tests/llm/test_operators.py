@@ -82,7 +82,18 @@ def test_near_equal_lines_go_and_the_first_stays(spark):
         [(1, f"{first}\nshort"), (2, first.replace("quick", "quack") + "\nshort\nanother line that is new"),
          (3, None), (4, "")], "doc_id long, text string")
     texts = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
-    assert texts == {1: f"{first}\nshort", 2: "short\nanother line that is new", 3: None, 4: ""}
+    assert texts == {1: f"{first}\nshort", 2: "another line that is new", 3: None, 4: ""}
+
+
+def test_short_lines_group_by_equality_and_blank_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "menu\n\nhome"), (2, "menu\n \t\nmend\n\nmenu")],
+                                 "doc_id long, text string")
+    found = {(r.doc_id, r.line_no): (r.n_links, r.class_doc_id, r.class_line_no, r.kept)
+             for r in lines.line_groups(docs).collect()}
+    assert found == {(1, 0): (0, 1, 0, True), (1, 2): (0, 1, 2, True), (2, 0): (0, 1, 0, False),
+                     (2, 2): (0, 2, 2, True), (2, 4): (0, 1, 0, False)}
+    texts = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert texts == {1: "menu\n\nhome", 2: " \t\nmend\n"}
 
 
 def test_personal_data_spans_and_masks(docs):
