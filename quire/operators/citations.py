@@ -5,15 +5,17 @@ highest citation frees its id for the next add while lower gaps are never
 filled.  Adds alone are numbered in parallel (a global ranking by seq above the
 current largest id).  A log mixing adds and deletes needs the sequence of
 largest ids, which depends on every earlier delete; replaying the deletes is
-the one sequential step (see :func:`replay_citation_changes`).  It sees one
-row per delete that can reach the largest ids, while the adds, their texts and
-the stored table stay distributed.
+the one sequential step (see :func:`replay_changes`).  The log is applied in
+ranges of seq with a bounded number of deletes, and one task sees one row per
+delete of its range that can reach the largest ids, while the adds, their texts
+and the stored table stay distributed.
 """
 
 from __future__ import annotations
 
 import bisect
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,7 @@ from quire import schemas
 from quire.functions.text import blank_to_null, is_missing
 from quire.operators.ranking import dense_rank
 from quire.operators.sizing import broadcast_if_small
+from quire.session import checkpoint_dir
 
 UNKNOWN_ITEM = "unknown item"
 MISSING_SOURCE = "missing source"
@@ -78,9 +81,12 @@ def delete_citations(citations: DataFrame, deletes: DataFrame) -> DataFrame:
     return citations.join(ids, "id", "left_anti").select(*CITATION_COLUMNS)
 
 
+# Most deletes that are replayed together, in one task.
+DELETES_TOGETHER = 500_000
+
 # Row kinds of the allocation fold: stored ids and delete requests in, and
-# stored ids, runs of adds and holes out.
-_STORED, _DELETE, _RUN, _HOLE, _END = 0, 1, 2, 3, 4
+# stored ids, runs of adds, holes and removals out.
+_STORED, _DELETE, _RUN, _HOLE, _END, _REMOVED = 0, 1, 2, 3, 4, 5
 
 _FOLD_OUT = T.StructType([T.StructField("kind", T.IntegerType()),
                           T.StructField("key", T.LongType()),
@@ -100,13 +106,16 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     consecutive ids above the largest id present, so each run is one interval.
     Alive ids are kept as ascending intervals (all at or below the largest id)
     plus a set of deleted ids inside them; a delete of the largest id walks
-    down past such holes, each of which is passed at most once.
+    down past such holes, each of which is passed at most once.  Every delete
+    that removes a citation is told with the id and, for an added one, the
+    number of the add.
     """
     los: list[int] = []
     his: list[int] = []
     src: list[tuple[int, int]] = []
     out: dict[tuple[int, int], list[int]] = {}
     holes: set[int] = set()
+    removed: list[tuple[int, ...]] = []
     top = 0
     allocated = 0
     runs = 0
@@ -115,9 +124,10 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         his[-1] = value
         out[src[-1]][1] = value
 
-    def is_alive(x: int) -> bool:
+    def interval_of(x: int) -> int:
+        """The interval holding ``x``, or -1 if no citation has that id."""
         i = bisect.bisect_right(los, x) - 1
-        return i >= 0 and x <= his[i] and x not in holes
+        return i if i >= 0 and x <= his[i] and x not in holes else -1
 
     for pdf in batches:
         for kind, pos, target in zip(pdf["kind"].tolist(), pdf["pos"].tolist(),
@@ -142,8 +152,11 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if kind == _END:
                 continue
             x = target
-            if x > top or not is_alive(x):
+            found = interval_of(x)
+            if found < 0:
                 continue
+            added = out[src[found]][2] + x - los[found] + 1 if src[found][0] == _RUN else 0
+            removed.append((_REMOVED, pos, x, x, added))
             if x < top:
                 holes.add(x)
                 continue
@@ -161,6 +174,7 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             top = his[-1] if los else 0
     rows = [(kind, key, lo, hi, c) for (kind, key), (lo, hi, c) in out.items()]
     rows += [(_HOLE, h, h, h, 0) for h in holes]
+    rows += removed
     yield pd.DataFrame(rows, columns=_FOLD_OUT.fieldNames(), dtype="int64")
 
 
@@ -172,7 +186,48 @@ def _largest_ids(citations: DataFrame, k: int) -> DataFrame:
 
 def replay_citation_changes(citations: DataFrame, judged_adds: DataFrame,
                             deletes: DataFrame) -> DataFrame:
-    """Citations after adds and deletes interleaved by seq.
+    """Citations after adds and deletes interleaved by seq."""
+    return replay_changes(citations, judged_adds, deletes)[0]
+
+
+def replay_changes(citations: DataFrame, judged_adds: DataFrame, deletes: DataFrame,
+                   deletes_together: int = DELETES_TOGETHER) -> tuple[DataFrame, DataFrame]:
+    """Citations after the change log, and which citation each delete removed.
+
+    The log is cut into ranges of seq that hold at most ``deletes_together``
+    deletes; each range is applied to the checkpointed result of the one before.
+    The second result has, for every delete that removed a citation, its seq
+    and that citation's id and data_id.
+    """
+    checkpoint_dir(citations.sparkSession)
+    deletes = deletes.where(F.col("id").isNotNull())
+    removals, after = None, None
+    for last in _range_ends(deletes, deletes_together):
+        def in_range(log: DataFrame) -> DataFrame:
+            log = log if after is None else log.where(F.col("seq") > after)
+            return log if last is None else log.where(F.col("seq") <= last)
+
+        if after is not None:
+            citations = citations.checkpoint(eager=True)
+        citations, removed = _replay_range(citations, in_range(judged_adds), in_range(deletes))
+        removals = removed if removals is None else removals.unionByName(removed)
+        after = last
+    return citations, removals
+
+
+def _range_ends(deletes: DataFrame, together: int) -> list[int | None]:
+    """The last seq of each range of the log; None stands for its end."""
+    if deletes.count() <= together:
+        return [None]
+    ranked = dense_rank(deletes.select("seq"), [F.col("seq").asc()], id_col="_r")
+    ends = (ranked.groupBy(F.floor((F.col("_r") - 1) / together).alias("_range"))
+            .agg(F.max("seq").alias("last")).orderBy("_range").collect())
+    return [row["last"] for row in ends[:-1]] + [None]
+
+
+def _replay_range(citations: DataFrame, judged_adds: DataFrame,
+                  deletes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Citations after one range of the log, and the citations its deletes removed.
 
     Each delete removes at most one id, so with d deletes the largest id never
     falls below the (d+1)-th largest stored id (the boundary): stored ids
@@ -185,7 +240,6 @@ def replay_citation_changes(citations: DataFrame, judged_adds: DataFrame,
     """
     spark = citations.sparkSession
     ok = _normalized(judged_adds.where(F.col("reason").isNull()))
-    deletes = deletes.where(F.col("id").isNotNull())
     n_deletes = deletes.count()
     n_adds = ok.count()
     if citations.count() <= n_deletes + 1:
@@ -229,16 +283,24 @@ def replay_citation_changes(citations: DataFrame, judged_adds: DataFrame,
                               .select(F.col("key").alias("_sid")))
     high = (citations.join(kept, F.col("id") == F.col("_sid"), "left_semi")
             .join(holes, F.col("id") == F.col("_hole"), "left_anti"))
-    parts = [high, added]
+    removed = (state.where(F.col("kind") == _REMOVED)
+               .select(F.col("key").alias("_p"), F.col("lo").alias("id"), F.col("c").alias("_a"))
+               .join(overall.where(~F.col("is_add")).select("seq", "_p"), "_p"))
+    removed_adds = (removed.where(F.col("_a") > 0).select("seq", "id", "_a")
+                    .join(add_rank.select(F.col("seq").alias("_added"), "_a"), "_a")
+                    .join(ok.select(F.col("seq").alias("_added"), "data_id"), "_added"))
+    removed_stored = (removed.where(F.col("_a") == 0).select("seq", "id")
+                      .join(citations.select("id", "data_id"), "id"))
+    parts, removals = [high, added], [removed_adds, removed_stored]
     if boundary is not None:
-        named = broadcast_if_small(deletes.select(F.col("id").alias("_del")).distinct())
-        low = (citations.where(F.col("id") < boundary)
-               .join(named, F.col("id") == F.col("_del"), "left_anti"))
-        parts.append(low)
-    result = parts[0].select(*CITATION_COLUMNS)
-    for part in parts[1:]:
-        result = result.unionByName(part.select(*CITATION_COLUMNS))
-    return result
+        low = citations.where(F.col("id") < boundary)
+        first = (deletes.where(F.col("id") < boundary).groupBy("id")
+                 .agg(F.min("seq").alias("seq")))
+        named = broadcast_if_small(first.select(F.col("id").alias("_del")))
+        parts.append(low.join(named, F.col("id") == F.col("_del"), "left_anti"))
+        removals.append(first.join(low.select("id", "data_id"), "id"))
+    return (reduce(DataFrame.unionByName, [p.select(*CITATION_COLUMNS) for p in parts]),
+            reduce(DataFrame.unionByName, [r.select("seq", "id", "data_id") for r in removals]))
 
 
 def citation_key_violations(items: DataFrame, citations: DataFrame) -> DataFrame:
@@ -287,3 +349,15 @@ def with_citation_counts(items: DataFrame, citations: DataFrame) -> DataFrame:
     counts = citation_counts(citations)
     joined = items.join(counts, F.col("id") == F.col("data_id"), "left")
     return joined.drop("data_id").withColumn("n_refs", F.coalesce(F.col("n_refs"), F.lit(0)))
+
+
+REFERENCES = "array<struct<id:bigint,source:string,identifier:string,permalink:string>>"
+
+
+def with_references(items: DataFrame, citations: DataFrame) -> DataFrame:
+    """Items with ``refs``, their citations in order of id; an empty list without any."""
+    refs = (citations.where(F.col("data_id").isNotNull()).groupBy("data_id")
+            .agg(F.sort_array(F.collect_list(F.struct("id", "source", "identifier", "permalink")))
+                 .alias("refs")))
+    return (items.join(refs, F.col("id") == F.col("data_id"), "left")
+            .select(*items.columns, F.coalesce("refs", F.array().cast(REFERENCES)).alias("refs")))

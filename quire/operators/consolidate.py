@@ -91,13 +91,30 @@ def _variant_counts(lines: DataFrame) -> DataFrame:
     variants = F.explode(F.array(tag(SHELFMARK, "shelfmark"), tag(URL, "digitisation")))
     tagged = (lines.select(*KEY_COLUMNS, variants.alias("t"))
               .select(*KEY_COLUMNS, "t.k", "t.v").where(F.col("v").isNotNull()))
-    counted = tagged.groupBy(*KEY_COLUMNS, "k", "v").agg(F.count(F.lit(1)).alias("c"))
+    return variant_lists(tagged.groupBy(*KEY_COLUMNS, "k", "v").agg(F.count(F.lit(1)).alias("c")),
+                         KEY_COLUMNS)
 
+
+def variant_lists(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, its (variant, count) pairs by kind, from one row (k, v, c) per variant."""
     def pairs(kind: int) -> Column:
         return F.collect_list(F.when(F.col("k") == kind, F.struct("v", "c")))
 
-    return counted.groupBy(*KEY_COLUMNS).agg(pairs(SHELFMARK).alias("_shelf"),
-                                             pairs(URL).alias("_urls"))
+    return counted.groupBy(*keys).agg(pairs(SHELFMARK).alias("_shelf"), pairs(URL).alias("_urls"))
+
+
+def variant_values() -> list[Column]:
+    """The item columns that follow from a row of :func:`variant_lists` (NULL without variants)."""
+    empty = F.array().cast(T.ArrayType(T.StructType([
+        T.StructField("v", T.StringType()), T.StructField("c", T.LongType())])))
+    shelf = F.coalesce(F.col("_shelf"), empty)
+    urls = F.coalesce(F.col("_urls"), empty)
+    sole_url = _sole(urls)
+    return [F.size(shelf).cast("long").alias("associated_shelfmarks"),
+            _histogram(shelf).alias("shelfmark_hist"),
+            _sole(shelf).alias("best_shelfmark"),
+            F.when(sole_url.startswith("http"), sole_url).alias("best_url"),
+            _histogram(urls).alias("urls")]
 
 
 def _histogram(pairs: Column) -> Column:
@@ -114,22 +131,12 @@ def consolidate_groups(lines: DataFrame) -> DataFrame:
     values = _line_values(keyed)
     variants = _variant_counts(keyed)
     joined = values.join(variants, KEY_COLUMNS, "left")
-    empty = F.array().cast(T.ArrayType(T.StructType([
-        T.StructField("v", T.StringType()), T.StructField("c", T.LongType())])))
-    shelf = F.coalesce(F.col("_shelf"), empty)
-    urls = F.coalesce(F.col("_urls"), empty)
-    sole_url = _sole(urls)
     return _key_to_idno(joined).select(
         *KEY_COLUMNS, "idno", "n", "entries",
-        F.size(shelf).cast("long").alias("associated_shelfmarks"),
         F.transform(F.sort_array("_titles"), lambda s: s["title"]).alias("titles"),
-        _histogram(shelf).alias("shelfmark_hist"),
-        _sole(shelf).alias("best_shelfmark"),
-        F.when(sole_url.startswith("http"), sole_url).alias("best_url"),
         "collection",
         F.transform(F.sort_array("_rows"), lambda s: s["row_id"]).alias("row_ids"),
-        _histogram(urls).alias("urls"),
-        "n_false", "n_true")
+        "n_false", "n_true", *variant_values())
 
 
 def build_items(lines: DataFrame, institutions: DataFrame,

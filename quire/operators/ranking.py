@@ -10,6 +10,8 @@ count) then give each slice its offset.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,3 +41,19 @@ def dense_rank(df: DataFrame, order: list[Column], id_col: str = "id",
     return (frozen.join(F.broadcast(offsets), "_slice")
             .withColumn(id_col, F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1))
             .drop("_slice", "_pos", "_first", "_offset"))
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], rank_col: str) -> DataFrame:
+    """Add ``rank_col`` numbering the rows 1..N inside every group of equal ``keys``.
+
+    NULL keys are equal to each other.  The rows are ranked once over all groups
+    and each group's first rank is subtracted, so a group with most of the rows
+    is not one task's work.  ``order`` must be total within a group.
+    """
+    ranked = dense_rank(df, [F.col(k).asc_nulls_first() for k in keys] + order, "_overall")
+    starts = ranked.groupBy(*[F.col(k).alias(f"_start_{k}") for k in keys]).agg(
+        F.min("_overall").alias("_start"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_start_{k}")) for k in keys])
+    return (ranked.join(starts, same)
+            .withColumn(rank_col, F.col("_overall") - F.col("_start") + F.lit(1))
+            .select(*df.columns, rank_col))

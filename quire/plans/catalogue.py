@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire import schemas
 from quire.operators import citations as cit
 from quire.operators import consolidate as con
 from quire.operators import resolve as res
@@ -26,21 +27,27 @@ from quire.sources.tables import read_table
 class Catalogue:
     """Input tables and the tables derived from them."""
 
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame],
+                 data_dir: str | None = None):
         self.spark = spark
         self.tables = tables
+        self.data_dir = data_dir
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, data_dir: str) -> "Catalogue":
-        names = ["entries", "aliases", "institutions", "reviews", "citation_adds",
-                 "citation_deletes", "citations"]
-        return cls(spark, {n: read_table(spark, data_dir, n) for n in names})
+    def from_dir(cls, spark: SparkSession, data_dir: str,
+                 replaced: dict[str, DataFrame] | None = None) -> "Catalogue":
+        """The catalogue of a data folder, with ``replaced`` tables in place of its own."""
+        return cls(spark, dict(replaced or {}), data_dir)
 
     def __getattr__(self, name: str) -> DataFrame:
-        tables = self.__dict__.get("tables", {})
-        if name in tables:
-            return tables[name]
-        raise AttributeError(name)
+        """An input table by its name; a folder's tables are read when first used."""
+        if name not in schemas.TABLES:
+            raise AttributeError(name)
+        if name not in self.tables:
+            if self.data_dir is None:
+                raise AttributeError(name)
+            self.tables[name] = read_table(self.spark, self.data_dir, name)
+        return self.tables[name]
 
     # -- consolidation -------------------------------------------------------
 

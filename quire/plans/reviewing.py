@@ -29,11 +29,11 @@ def _valid_sql(c: str) -> str:
     return f"({blank} IS NULL OR {_FOLDED.format(c=blank)} IN {_TRUE[:-1]}, {_FALSE[1:]})"
 
 
-_NORMALIZED = ", ".join([f"{_BLANK.format(c=c)} AS {c}" for c in _TEXT_FIELDS]
+NORMALIZED_FIELDS_SQL = ", ".join([f"{_BLANK.format(c=c)} AS {c}" for c in _TEXT_FIELDS]
                         + [f"{_bool_sql('belatedly_compiled')} AS belatedly_compiled"])
 
 NORMALIZE_REVIEW_FIELDS_SQL = f"""
-SELECT seq, id, {_NORMALIZED}, {_valid_sql('belatedly_compiled')} AS bool_valid
+SELECT seq, id, {NORMALIZED_FIELDS_SQL}, {_valid_sql('belatedly_compiled')} AS bool_valid
 FROM reviews WHERE op = 'approve'
 """
 
@@ -78,7 +78,7 @@ def _replay_ctes(ops: str) -> str:
 built AS ({BUILD_CATALOGUE_SQL}),
 ok AS (SELECT * FROM judged WHERE reason IS NULL AND op IN {ops}),
 last_op AS (SELECT id, arg_max(op, seq) AS op FROM ok GROUP BY id),
-appr AS (SELECT id, {_NORMALIZED} FROM (
+appr AS (SELECT id, {NORMALIZED_FIELDS_SQL} FROM (
            SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn
            FROM ok WHERE op = 'approve') WHERE rn = 1)
 """

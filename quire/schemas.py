@@ -41,6 +41,11 @@ CITATION_DELETES = _struct(("seq", L), ("submitted_at", T.TimestampType()), ("id
 CITATIONS = _struct(("id", L), ("data_id", L), ("source", S), ("identifier", S),
                     ("permalink", S))
 
+LINE_LOG = _struct(("line_key", L), ("entered_at", T.TimestampType()), ("row_id", S),
+                   ("raw_repository", S), ("raw_settlement", S), ("idno", S))
+
+REVIEW_AUTHORS = _struct(("seq", L), ("reviewer_id", L))
+
 HIST = T.MapType(S, L, True)
 
 ITEMS = _struct(
@@ -73,4 +78,6 @@ TABLES = {
     "citation_adds": CITATION_ADDS,
     "citation_deletes": CITATION_DELETES,
     "citations": CITATIONS,
+    "line_log": LINE_LOG,
+    "review_authors": REVIEW_AUTHORS,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,42 +44,80 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    # Every column is read as text: inference would turn '007' into 7 and the
-    # to-check flag into a boolean.  Doubled quotes escape a quote.
-    return (spark.read.option("header", True).option("escape", '"')
-            .option("mode", "FAILFAST").option("multiLine", multi_line)
-            .option("inferSchema", False).option("encoding", "UTF-8").csv(path))
+def _read_csv(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header names of a CSV export and its rows, every column as text.
+
+    A row with more or fewer fields than the header stops the job that reads it.
+    Fields may hold line breaks, so every file is read by one task, as a stream.
+    """
+    first = spark.read.option("lineSep", "\n").text(path).first()
+    if first is None:
+        raise ValueError(f"CSV file {path} is empty")
+    reader = (spark.read.option("escape", '"').option("mode", "FAILFAST").option("multiLine", True)
+              # A guessed line end would be put in place of the line breaks inside fields.
+              .option("lineSep", "\r\n" if first[0].endswith("\r") else "\n")
+              # A reader that skips unused columns does not see how many fields a row has.
+              .option("columnPruning", False))
+    header = [(name or "").lstrip("\ufeff") for name in reader.csv(path).first()]
+    # Files that name their columns in another order than the first one are refused.  Names
+    # that differ only in case are told apart by place, which this check cannot do.
+    distinct = len({name.lower() for name in header}) == len(header)
+    return header, reader.option("header", True).option("enforceSchema", not distinct).csv(path)
+
+
+def _typed(text: Column, header: str, dtype: T.DataType) -> Column:
+    """Text as ``dtype``; text that is not such a value stops the job that reads it."""
+    if dtype == T.StringType():
+        return F.nullif(text, F.lit(""))
+    value = text.try_cast(dtype)
+    problem = F.concat(F.lit(f"column {header} holds "), text)
+    return F.when(F.trim(text) == "", None).when(text.isNull() | value.isNotNull(), value).otherwise(
+        F.raise_error(problem).cast(dtype))
+
+
+def _read_export(spark: SparkSession, path: str, headers: dict[str, str],
+                 target: T.StructType) -> DataFrame:
+    """A CSV export with its columns found by header name; '' and NULL are both NULL."""
+    found, rows = _read_csv(spark, path)
+    missing = [header for header in headers if header not in found]
+    if missing:
+        raise ValueError(f"CSV file {path} lacks columns {missing}")
+    rows = rows.toDF(*[f"_{i}" for i in range(len(found))])
+    source = {name: header for header, name in headers.items()}
+    return rows.select(*[
+        (_typed(F.col(f"_{found.index(source[f.name])}"), source[f.name], f.dataType)
+         if f.name in source else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in target.fields])
 
 
-def _select_renamed(df: DataFrame, headers: dict[str, str], target: T.StructType) -> DataFrame:
-    # Strip a byte-order mark from the first header, then pick columns by name.
-    cleaned = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
-    missing = [h for h in headers if h not in cleaned.columns]
-    if missing:
-        raise ValueError(f"CSV file lacks columns {missing}")
-    cols = []
-    for header, name in headers.items():
-        dtype = target[name].dataType
-        c = F.col(f"`{header}`")
-        cols.append((c.try_cast(dtype) if dtype != T.StringType() else c).alias(name))
-    for field in target.fields:
-        if field.name not in headers.values():
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return cleaned.select(*cols).select(*target.fieldNames())
-
-
-def read_entries_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_entries_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the raw corpus CSV; the nine columns used are kept as text."""
-    return _select_renamed(_read_csv(spark, path, multi_line), CORPUS_HEADERS, schemas.ENTRIES)
+    return _read_export(spark, path, CORPUS_HEADERS, schemas.ENTRIES)
 
 
 def read_aliases_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the alias CSV (typed institution and town to authority id)."""
-    return _select_renamed(_read_csv(spark, path, False), ALIAS_HEADERS, schemas.ALIASES)
+    return _read_export(spark, path, ALIAS_HEADERS, schemas.ALIASES)
 
 
 def read_institutions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the authority list CSV; the VIAF id stays text (it exceeds a long)."""
-    return _select_renamed(_read_csv(spark, path, False), INSTITUTION_HEADERS,
-                           schemas.INSTITUTIONS)
+    return _read_export(spark, path, INSTITUTION_HEADERS, schemas.INSTITUTIONS)
+
+
+def write_csv_export(table: DataFrame, path: str, headers: dict[str, str],
+                     byte_order_mark: bool = False) -> None:
+    """Write a table as CSV files under the header names of the original exports.
+
+    Columns without such a name keep their own.  NULL becomes an empty field,
+    all other text is kept as it is.  Spreadsheet programs read UTF-8 for
+    certain only after a byte-order mark.
+    """
+    of = {name: header for header, name in headers.items()}
+    names = [of.get(name, name) for name in table.columns]
+    if byte_order_mark:
+        names[0] = "\ufeff" + names[0]
+    (table.select(*[F.col(name).cast("string") for name in table.columns]).toDF(*names).write
+     .option("header", True).option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .mode("errorifexists").csv(path))

@@ -14,15 +14,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire import schemas
 from quire.operators import citations as cit
-from quire.streaming.common import (before_epoch, latest_epoch, run_until_caught_up,
-                                    table_stream, write_epoch)
+from quire.streaming.common import (before_epoch, latest_epoch, newest_epoch,
+                                    run_until_caught_up, table_stream, write_epoch)
 
 ADD, DELETE = "add", "delete"
 
@@ -100,9 +99,7 @@ def run_citation_stream(spark: SparkSession, source: str, citations: DataFrame,
              .option("checkpointLocation", os.path.join(work, "checkpoints", "log"))
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
-    try:
-        spark.read.schema(LOG).parquet(log_root)
-    except AnalysisException:
-        # Nothing has arrived yet: the stored citations are current.
+    if newest_epoch(spark, state_root) is None:
+        # No change has arrived yet: the stored citations are current.
         return citations.select(*schemas.CITATIONS.fieldNames())
     return latest_epoch(spark, state_root, schemas.CITATIONS)

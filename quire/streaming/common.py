@@ -56,18 +56,23 @@ def latest_epoch(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 def before_epoch(spark: SparkSession, root: str, schema: T.StructType,
                  epoch: int | None) -> DataFrame:
     """The newest version written before micro-batch ``epoch`` (any, if None)."""
-    try:
-        written = spark.read.schema("written long").parquet(f"{root}-written")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    if epoch is not None:
-        written = written.where(F.col("written") < epoch)
-    newest = written.agg(F.max("written")).first()[0]
+    newest = newest_epoch(spark, root, epoch)
     if newest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(_version(root, newest))
 
 
+def newest_epoch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The micro-batch that wrote the newest version, or None if there is no version."""
+    try:
+        written = spark.read.schema("written long").parquet(f"{root}-written")
+    except AnalysisException:
+        return None
+    if before is not None:
+        written = written.where(F.col("written") < before)
+    return written.agg(F.max("written")).first()[0]
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for a query started with an available-now trigger and raise its error."""
     query.awaitTermination()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire import schemas
+from quire.functions.dates import utc_day
 from quire.operators import reviews as rev
 from quire.streaming.common import latest_epoch, run_until_caught_up, table_stream, write_epoch
 
@@ -62,9 +63,8 @@ def run_activity_stream(spark: SparkSession, source: str, item_ids: DataFrame, w
     watermark (its state is one row per day and op).
     """
     judged = judged_review_stream(spark, source, item_ids, files_per_batch)
-    day = F.date_from_unix_date(F.floor(F.unix_micros("submitted_at") / 86_400_000_000).cast("int"))
     rejected = F.col("reason").isNotNull()
-    daily = judged.groupBy(day.alias("day"), "op").agg(
+    daily = judged.groupBy(utc_day("submitted_at").alias("day"), "op").agg(
         F.count_if(~rejected).cast("long").alias("n_accepted"),
         F.count_if(rejected).cast("long").alias("n_rejected"))
     state_root = os.path.join(work, "daily")

@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame, Row
 
 TABLES = ["entries", "aliases", "institutions", "reviews", "citation_adds",
-          "citation_deletes", "citations"]
+          "citation_deletes", "citations", "line_log", "review_authors"]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -141,6 +141,20 @@ def test_citation_stream_in_seq_order_continues_from_state(spark, small_dir, scr
     assert spark.read.parquet(os.path.join(work, "progress")).count() >= 3
 
 
+@pytest.mark.parametrize("arrived", [[], ["citation_adds"], ["citation_deletes"]])
+def test_citation_stream_with_empty_logs_equals_replay(spark, small_dir, scratch, arrived):
+    cat = Catalogue.from_dir(spark, small_dir)
+    logs = {}
+    for name in ("citation_adds", "citation_deletes"):
+        logs[name] = getattr(cat, name).where(F.lit(name in arrived))
+        logs[name].coalesce(1).write.parquet(os.path.join(scratch, "arriving", name))
+    from quire.streaming.citations import run_citation_stream
+    got = run_citation_stream(spark, os.path.join(scratch, "arriving"), cat.citations, cat.item_ids,
+                              os.path.join(scratch, "work"))
+    expected = Catalogue.from_dir(spark, small_dir, logs).current_citations
+    assert expected.count() > 0 and _rows(got) == _rows(expected)
+
+
 def test_registered_streams(spark, small_dir):
     con = sql_check.connect(small_dir)
     sql_check.assert_same(streams.stream_reviews(spark, small_dir), con,

@@ -1,9 +1,10 @@
-"""A store built from CSV exports and changed batch by batch."""
+"""A store built from CSV exports, changed batch by batch, and moved to a newer build."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import sql_check
@@ -12,52 +13,150 @@ from quire.plans import citing, consolidation, reviewing, updating
 from quire.plans.catalogue import Catalogue
 from quire.plans.store import CatalogueStore
 from quire.sources import tables
+from quire.sources.snapshot import SnapshotError
+
+EXPORTS = {"entries": tables.CORPUS_HEADERS, "aliases": tables.ALIAS_HEADERS,
+           "institutions": tables.INSTITUTION_HEADERS}
 
 
 def _rows(df):
     return sorted(sql_check.spark_rows(df), key=repr)
 
 
-def _texts(spark, data_dir, name):
-    """A table as text, without empty texts, which CSV cannot tell from missing ones."""
-    frame = tables.read_table(spark, data_dir, name)
-    return frame.select(*[F.nullif(F.col(c).cast("string"), F.lit("")).alias(c)
-                          for c in frame.columns])
-
-
-def test_csv_exports_give_the_same_items_as_parquet(spark, small_dir, scratch):
-    paths, same = [], {}
-    for name, headers in (("entries", tables.CORPUS_HEADERS), ("aliases", tables.ALIAS_HEADERS),
-                          ("institutions", tables.INSTITUTION_HEADERS)):
-        texts = _texts(spark, small_dir, name)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_csv_exports_give_the_same_items_as_parquet(spark, request, folder, scratch):
+    data_dir, paths, same = request.getfixturevalue(folder), [], {}
+    for name, headers in EXPORTS.items():
+        table = tables.read_table(spark, data_dir, name)
         paths.append(os.path.join(scratch, f"{name}.csv"))
-        texts.toPandas()[list(headers.values())].to_csv(paths[-1], index=False, header=list(headers))
-        same[name] = texts.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLES[name]])
+        tables.write_csv_export(table.select(*reversed(table.columns)), paths[-1], headers,
+                                byte_order_mark=name == "institutions")
+        # Empty texts, which CSV cannot tell from missing ones, count as NULL.
+        same[name] = table.select(*[
+            F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType == schemas.S
+            else F.col(f.name) for f in schemas.TABLES[name]])
     built = updating.build_from_csv(spark, *paths, os.path.join(scratch, "store"))
     expected = _rows(Catalogue(spark, same).items_plan())
     assert expected and _rows(built) == expected
 
 
-def test_batches_of_reviews_add_up_to_the_whole_log(spark, small_dir, scratch):
-    root = os.path.join(scratch, "store")
-    consolidation.build_catalogue(spark, small_dir, store_root=root)
-    reviews = tables.read_table(spark, small_dir, "reviews")
-    middle = reviews.approxQuantile("seq", [0.5], 0.0)[0]
-    updating.review_stored_items(spark, root, reviews.where(f"seq <= {middle}"))
-    updating.review_stored_items(spark, root, reviews.where(f"seq > {middle}"))
-    assert _rows(CatalogueStore(spark, root).current()["items"]) == _rows(
-        reviewing.replay_reviews(spark, small_dir))
+def _export(scratch: str, rows: str, line_end: str = "\n") -> str:
+    path = os.path.join(scratch, "aliases.csv")
+    header = "extra,orig_Settlement,repository H-ID,orig_repository"
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write("﻿" + header + line_end + rows)
+    return path
+
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_text_survives_as_it_is(spark, scratch, line_end):
+    # Texts made up for the test: whatever a field of an export may hold.
+    texts = ["a\nb", "a\r\nb", "a\rb", ' "q", \\ ', "\\", "007", "None", "True", "\t", "é "]
+    quoted = "".join(f'"","x",1,"{text.replace(chr(34), 2 * chr(34))}"{line_end}' for text in texts)
+    path = _export(scratch, quoted + f"z,,2,{line_end}", line_end)
+    rows = tables.read_aliases_csv(spark, path).collect()
+    assert [r.raw_repository for r in rows] == [*texts, None]
+    assert [(r.repo_id, r.raw_settlement) for r in rows[-2:]] == [(1, "x"), (2, None)]
 
-def test_batches_of_citations_add_up_to_the_whole_log(spark, small_dir, scratch):
-    root = os.path.join(scratch, "store")
-    consolidation.build_catalogue(spark, small_dir, store_root=root)
+
+@pytest.mark.parametrize("rows", ["x,Town,1\n", "x,Town,1,Library,more\n", "x,Town,one,Library\n"])
+def test_a_damaged_export_stops_the_build(spark, small_dir, scratch, rows):
+    store = os.path.join(scratch, "store")
+    paths = {}
+    for name in ("entries", "institutions"):
+        paths[name] = os.path.join(scratch, name)
+        tables.write_csv_export(tables.read_table(spark, small_dir, name), paths[name],
+                                EXPORTS[name])
+    with pytest.raises(Exception, match="FAILFAST|column repository H-ID holds one"):
+        updating.build_from_csv(spark, paths["entries"], _export(scratch, "x,Town,1,Hall\n" + rows),
+                                paths["institutions"], store)
+    with pytest.raises(SnapshotError):
+        CatalogueStore(spark, store).current()
+    with pytest.raises(ValueError, match="lacks columns"):
+        tables.read_entries_csv(spark, _export(scratch, ""))
+
+
+def _stored(spark, data_dir, root):
+    consolidation.build_catalogue(spark, data_dir, store_root=root)
     store = CatalogueStore(spark, root)
-    store.publish_table("citations", tables.read_table(spark, small_dir, "citations"))
-    adds = tables.read_table(spark, small_dir, "citation_adds")
-    deletes = tables.read_table(spark, small_dir, "citation_deletes")
-    middle = adds.approxQuantile("seq", [0.5], 0.0)[0]
-    for part in (f"seq <= {middle}", f"seq > {middle}"):
-        updating.change_stored_citations(spark, root, adds.where(part), deletes.where(part))
-    assert _rows(store.current()["citations"]) == _rows(
-        citing.replay_citation_changes(spark, small_dir))
+    store.publish_table("citations", tables.read_table(spark, data_dir, "citations"))
+    return store, [tables.read_table(spark, data_dir, name)
+                   for name in ("reviews", "citation_adds", "citation_deletes")]
+
+
+def test_batches_add_up_to_the_whole_log(spark, small_dir, scratch):
+    """However the logs are cut, and although every batch sends all earlier submissions again."""
+    store, logs = _stored(spark, small_dir, os.path.join(scratch, "store"))
+    cuts = logs[1].approxQuantile("seq", [0.1, 0.6], 0.0)
+    for upto in (*cuts, cuts[-1], float("inf")):
+        state = updating.update_store(spark, store.root, *[
+            log.where(F.col("seq") <= upto) for log in logs])
+    assert _rows(state["items"]) == _rows(reviewing.replay_reviews(spark, small_dir))
+    assert _rows(state["citations"]) == _rows(citing.replay_citation_changes(spark, small_dir))
+    assert store.through()["items"] == logs[0].agg(F.max("seq")).first()[0]
+    rejected = spark.read.parquet(os.path.join(store.root, "*update*", "rejected_reviews"))
+    everything = Catalogue.from_dir(spark, small_dir).judged_reviews
+    assert rejected.count() == everything.where("reason is not null").count() > 0
+
+
+def test_each_table_can_be_changed_alone(spark, small_dir, scratch):
+    store, (reviews, adds, deletes) = _stored(spark, small_dir, os.path.join(scratch, "store"))
+    middle = reviews.approxQuantile("seq", [0.5], 0.0)[0]
+    for part in (f"seq <= {middle}", "true"):
+        updating.review_stored_items(spark, store.root, reviews.where(part))
+        updating.change_stored_citations(spark, store.root, adds.where(part), deletes.where(part))
+    current = store.current()
+    assert _rows(current["items"]) == _rows(reviewing.replay_reviews(spark, small_dir))
+    assert _rows(current["citations"]) == _rows(citing.replay_citation_changes(spark, small_dir))
+
+
+def test_an_emptied_citation_table_starts_again(spark, small_dir, scratch):
+    store, (reviews, adds, deletes) = _stored(spark, small_dir, os.path.join(scratch, "store"))
+    none, now = reviews.where("false"), F.current_timestamp()
+    every = store.current()["citations"].select("id").withColumn("seq", F.col("id"))
+    state = updating.update_store(spark, store.root, none, adds.where("false"),
+                                  every.select("seq", now.alias("submitted_at"), "id"))
+    assert state["citations"].count() == 0
+    one = spark.range(1).select(F.lit(10**15).alias("seq"), now.alias("submitted_at"),
+                                F.lit(1).cast("long").alias("data_id"), F.lit("S").alias("source"),
+                                F.lit(None).cast("string").alias("identifier"),
+                                F.lit("http://s.test").alias("permalink"))
+    state = updating.update_store(spark, store.root, none, one, deletes.where("false"))
+    assert [r.id for r in state["citations"].collect()] == [1]
+
+
+def test_an_equal_export_carries_everything_over(spark, small_dir, scratch):
+    old, new = (Catalogue.from_dir(spark, small_dir) for _ in range(2))
+    carried = updating.carry_over_reviews(old, new, scratch).collect()
+    assert carried and all(r.id == r.old_id for r in carried)
+    state = CatalogueStore(spark, scratch).current()
+    assert _rows(state["items"]) == _rows(old.items)
+    assert _rows(state["citations"]) == _rows(old.citations.select(*schemas.CITATIONS.names))
+
+
+def test_edits_and_citations_follow_their_manuscripts(spark, medium_dir, scratch):
+    old = Catalogue.from_dir(spark, medium_dir)
+    lines = old.entries.where(~F.col("to_check").eqNullSafe("True"))
+    new = Catalogue.from_dir(spark, medium_dir, {"entries": lines})
+    key = lambda r: (r.repo_id, r.raw_repository, r.idno)
+    old_ids = {key(r): r.id for r in old.groups.collect()}
+    keys = {r.id: key(r) for r in new.groups.collect()}
+    before = {r.id: r for r in old.items.collect()}
+    built = {r.id: r for r in new.items_plan().collect()}
+    edited = {r.id for r in old.judged_reviews.where("reason is null and op = 'approve'").collect()}
+    cited = {r.data_id: r["count"] for r in old.citations.groupBy("data_id").count().collect()}
+    result = {r.id: r for r in updating.carry_over_reviews(old, new, scratch).collect()}
+    assert set(result) == set(built)
+    for row in result.values():
+        old_id = old_ids.get(keys[row.id])
+        source = before[old_id] if old_id in edited else built[row.id]
+        assert row.old_id == old_id and row.n_refs == cited.get(old_id, 0)
+        assert row.finished == (old_id is not None and before[old_id].finished)
+        assert [row[c] for c in schemas.EDITABLE_FIELDS] == [
+            source[c] for c in schemas.EDITABLE_FIELDS]
+    aside = {name: spark.read.parquet(os.path.join(scratch, "*", name))
+             for name in ("lost_approvals", "lost_citations")}
+    gone = set(before) - {r.old_id for r in result.values()}
+    assert gone and {r.id for r in aside["lost_approvals"].collect()} == gone & edited
+    kept = CatalogueStore(spark, scratch).current()["citations"]
+    assert kept.count() + aside["lost_citations"].count() == old.citations.count()
