@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import (language_model, lines, merge_dropout, packing, personal_data, quality,
-                       repeats, simhash, vectors)
+from quire.llm import (divergence, language_model, licenses, lines, merge_dropout, packing, periodic,
+                       personal_data, quality, repeats, simhash, vectors)
 from quire.session import checkpoint_dir
 
 
@@ -78,3 +78,38 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def varied_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, with a tenth of all merges dropped."""
     return merge_dropout.encode_texts(read_table(spark, data_dir, "documents"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every text, with digests of all runs and of what collapsing leaves."""
+    found = periodic.collapse_runs(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(r.start.cast("string"), F.lit(","),
+                                                   r.length.cast("string"), F.lit(","),
+                                                   r.period.cast("string"), F.lit("\n")))
+    return (found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"),
+        "best.length", (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every source of a language differs from the others, and the terms it over-uses."""
+    return divergence.compare_sources(read_table(spark, data_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of licenses in every document, and the labels of all names and notices found."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents"))
+    starts = F.transform(F.filter("found", lambda f: f.is_name), lambda f: f.start)
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(
+        F.transform(spans, lambda f: f.label))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(F.filter("found", lambda f: f.is_name)).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda f: f.share)), F.lit(0.0)).alias("score"))
