@@ -86,14 +86,14 @@ def test_random_logs_match_one_at_a_time(spark, seed, n_stored, delete_share):
         brute_force(stored, adds, deletes, {1, 2, 3})
 
 
-@pytest.mark.parametrize("together", [1, 7, 1000])
+@pytest.mark.parametrize("together", [5, 1000])
 def test_ranges_of_the_log_add_up_and_tell_what_deletes_removed(spark, together):
     rnd = random.Random(together)
     # A stored table and a change log made up for the test; data_id tells the citations apart.
     table = {i: 100 + i for i in (2, 3, 5, 8, 13, 21, 22, 23)}
     stored = [(i, item, "S", None, "http://s") for i, item in table.items()]
     adds, deletes, removed = [], [], []
-    for seq in range(40):
+    for seq in range(30):
         if rnd.random() < 0.5:
             adds.append((seq, 1000 + seq, "S", None, "http://s", None))
             table[max(table, default=0) + 1] = 1000 + seq

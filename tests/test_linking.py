@@ -54,9 +54,9 @@ def test_united_items_are_built_as_from_their_lines(spark, request, folder):
         sorted(sql_check.spark_rows(expected.select(values)), key=repr)
 
 
-def test_united_items_take_all_reviews_and_citations(spark, medium_dir):
-    cat = Catalogue.from_dir(spark, medium_dir)
-    merged = {r.id: r for r in linking.merge_split_items(spark, medium_dir).collect()}
+def test_united_items_take_all_reviews_and_citations(spark, odd_dir):
+    cat = Catalogue.from_dir(spark, odd_dir)
+    merged = {r.id: r for r in linking.merge_split_items(spark, odd_dir).collect()}
     items = {r.id: r for r in cat.items.collect()}
     assert sum(r.entries for r in merged.values()) == sum(r.entries for r in items.values())
     named = cat.citations.join(cat.item_ids.select(F.col("id").alias("data_id")), "data_id")
