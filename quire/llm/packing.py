@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections import deque
 from collections.abc import Iterator
@@ -61,17 +62,26 @@ class WordIds:
     text's ids are its words' ids in order.  Most distinct words are letters
     alone or with punctuation behind; those are encoded in bulk from the same
     vocabulary, all others by the tokenizer itself.  The memory is emptied when
-    it holds ``most`` words, which changes speed and not results.
+    it holds ``most`` words (about 80 MB), which changes speed and not results.
+
+    Special tokens of the vocabulary have their own ids wherever a text holds them.
     """
 
     WORD_END = "</w>"
     #: Punctuation that the tokenizer always separates from letters before it.
     TRAILING = ".,;:!?|*#$%&()[]"
 
-    def __init__(self, path: str, most: int = 1_500_000):
+    def __init__(self, path: str, most: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        # Words are lower-cased before they are encoded, which could make special tokens of them.
         self.tokenizer.encode_special_tokens = True
+        special = {token.content: number for number, token
+                   in self.tokenizer.get_added_tokens_decoder().items()}
+        # A word has no space, so these stand for nothing else.
+        self.special = {token: f"{number} ".encode() for token, number in special.items()}
+        self.special_ids = {self.special[token]: [number] for token, number in special.items()}
+        self.at_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.most = most
         of, ranks = _byte_characters(), {}
         with open(path, encoding="utf-8") as file:
@@ -83,15 +93,17 @@ class WordIds:
                                          special_tokens={})
         self.closes = np.zeros(max(ranks.values()) + 1, bool)
         self.closes[[number for token, number in ranks.items() if token[-1:] == b"\0"]] = True
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all words."""
         self.known: dict[bytes, int] = {}
         self.flat = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
         self.counts = np.zeros(1 << 16, np.int64)
         self.stops = np.zeros(1 << 16, bool)
         self.used = 0
+        self._remember(list(self.special_ids), list(self.special_ids.values()))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -120,8 +132,7 @@ class WordIds:
             ids[i] = own
         return ids
 
-    def _add(self, words: list[bytes]) -> None:
-        ids = self._encode_words(words)
+    def _remember(self, words: list[bytes], ids: list[list[int]]) -> None:
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         first, total = len(self.known), int(counts.sum())
         while self.used + total > len(self.flat):
@@ -137,16 +148,24 @@ class WordIds:
         self.used += total
         self.known.update(zip(words, range(first, first + len(words))))
 
+    def _words(self, text: str | None) -> list[bytes]:
+        if not text:
+            return []
+        if not any(token in text for token in self.special):
+            return text.encode("utf-8", "surrogatepass").lower().split()
+        return [word for part in self.at_special.split(text) for word in (
+            [self.special[part]] if part in self.special
+            else part.encode("utf-8", "surrogatepass").lower().split())]
+
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, places after a sentence) of each text; NULL is an empty text."""
         for at in range(0, len(texts), 256):
-            split = [(text or "").encode("utf-8", "surrogatepass").lower().split()
-                     for text in texts[at:at + 256]]
+            split = list(map(self._words, texts[at:at + 256]))
             if len(self.known) > self.most:
-                self._clear()
-            new = set().union(*split).difference(self.known)
+                self.clear()
+            new = list(set().union(*split).difference(self.known))
             if new:
-                self._add(list(new))
+                self._remember(new, self._encode_words(new))
             for words in split:
                 which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
                 ends, counts = self.ends[which], self.counts[which]
@@ -157,7 +176,7 @@ class WordIds:
 
 @lru_cache(maxsize=1)
 def word_ids(path: str) -> WordIds:
-    """The encoder of a worker process, which keeps its words from task to task."""
+    """The encoder of a worker process; its words are forgotten after every task."""
     return WordIds(path)
 
 
@@ -288,6 +307,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None,
                     packer.add(doc_id, ids, sentences)
                     if packer.held >= 256 * rules.window:
                         yield rows_of(list(packer.flush(last=False)))
+        words.clear()
         yield rows_of(list(packer.flush(last=True)))
 
     return docs.select("doc_id", "text").mapInArrow(

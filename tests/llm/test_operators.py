@@ -117,10 +117,13 @@ def test_vectors_link_as_by_brute_force(spark):
     assert all(result[i].n_links == 0 and result[i].kept for i in range(200, 204))
 
 
-def test_packed_pieces_hold_every_id_once(docs):
+def test_packed_pieces_hold_every_id_once(docs, spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     tokenizer = packing.Tokenizer.from_file(path)
-    unique = docs.where("doc_id != 9")
+    # Texts with special tokens, made up for the test; one only looks like them.
+    special = ["an<|endoftext|>END. <|endoftext|><|startoftext|> x", "<|ENDOFTEXT|> 1 <|endoftext |>"]
+    unique = docs.where("doc_id != 9").select("doc_id", "text").unionByName(
+        spark.createDataFrame([*enumerate(special, 50)], "doc_id long, text string"))
     pieces, filled = {}, {}
     for r in packing.pack_documents(unique).orderBy("sequence_id", "offset").collect():
         assert r.offset == filled.get(r.sequence_id, 0)
