@@ -26,6 +26,8 @@ from quire.session import checkpoint_dir
 SCALE, SMOOTHING = 1_000_000_000, 2
 #: Distinct terms that a worker holds before it passes its counts on.
 TERMS_HELD = 300_000
+#: Most sources of all languages that are sent to every executor.
+SOURCES_SENT = 100_000
 #: Shares compared at once.
 CELLS = 1 << 18
 
@@ -133,6 +135,9 @@ def compare_sources(docs: DataFrame, min_documents: int = 10, top_terms: int = 1
     langs = (terms.groupBy("lang").agg(F.sum("n").alias("total"),
                                        F.count_if(F.col("term") != "").alias("terms"))
              .join(sources, "lang").checkpoint(eager=True))
+    # A language may hold most terms; while all sources fit in memory, no task gets it whole.
+    if (langs.agg(F.sum(F.size("sources"))).first()[0] or 0) <= SOURCES_SENT:
+        langs = F.broadcast(langs)
     shares = F.transform("sources", lambda s: _share(
         F.coalesce(F.try_element_at("by_source", s.source), F.lit(0)), s.total, F.col("terms")))
     kept = terms.where(F.col("term") != "").join(langs.withColumnRenamed("total", "all"), "lang")
