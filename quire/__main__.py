@@ -2,11 +2,13 @@
 
     python -m quire build DATA_DIR --store STORE
     python -m quire build-csv ENTRIES ALIASES INSTITUTIONS --store STORE
+    python -m quire update DATA_DIR --store STORE
     python -m quire run QUERY DATA_DIR --out OUT [--param name=value ...]
     python -m quire export DATA_DIR --out SNAPSHOT
     python -m quire restore SNAPSHOT --store STORE
     python -m quire list
 
+``update`` applies the submissions in DATA_DIR that the store does not hold yet.
 ``run`` writes the job's result as Parquet to a new folder ``OUT``.  Integer
 parameters (``id``, ``city_id``, ``unfinished``, ``page``, ``size``) are passed
 with ``--param``.
@@ -17,12 +19,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from quire.plans import (auditing, browsing, citing, consolidation, insights, reporting,
-                         reviewing, snapshots, streams, updating)
+from quire.plans import (auditing, browsing, citing, consolidation, histories, insights, linking,
+                         reporting, reviewing, snapshots, streams, updating)
 from quire.session import build_session
+from quire.sources.tables import read_table
 
 MODULES = (consolidation, reviewing, citing, browsing, reporting, auditing, snapshots, streams,
-           insights)
+           insights, linking, histories)
 
 
 def jobs() -> dict:
@@ -60,6 +63,9 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("entries", "aliases", "institutions"):
         exports.add_argument(name)
     exports.add_argument("--store", required=True)
+    update = sub.add_parser("update", help="apply new reviews and citation changes to the store")
+    update.add_argument("data_dir")
+    update.add_argument("--store", required=True)
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("query")
     run.add_argument("data_dir")
@@ -83,6 +89,10 @@ def main(argv: list[str] | None = None) -> None:
         consolidation.build_catalogue(spark, args.data_dir, store_root=args.store)
     elif args.command == "build-csv":
         updating.build_from_csv(spark, args.entries, args.aliases, args.institutions, args.store)
+    elif args.command == "update":
+        logs = [read_table(spark, args.data_dir, name)
+                for name in ("reviews", "citation_adds", "citation_deletes")]
+        updating.update_store(spark, args.store, *logs)
     elif args.command == "run":
         result = jobs()[args.query](spark, args.data_dir, **_params(args.param))
         result.write.mode("errorifexists").parquet(args.out)

@@ -58,12 +58,14 @@ def spelling_split_items(items: DataFrame) -> DataFrame:
 
 
 def institution_summary(built: DataFrame, current: DataFrame) -> DataFrame:
-    """Per institution: items, lines, built agreement and approvals."""
-    agreed = built.select(F.col("id").alias("_bid"),
+    """Per institution: items, lines, built agreement and approvals.
+
+    Of ``current`` only the approval is read.
+    """
+    joined = built.select("id", "repo_id", "repository", "entries",
                           F.col("best_shelfmark").isNotNull().alias("_shelf_ok"),
-                          F.col("best_url").isNotNull().alias("_url_ok"))
-    joined = current.select("id", "repo_id", "repository", "entries", "finished").join(
-        agreed, F.col("id") == F.col("_bid"), "inner")
+                          F.col("best_url").isNotNull().alias("_url_ok")).join(
+        current.select("id", "finished"), "id", "inner")
     return joined.groupBy("repo_id").agg(
         F.min("repository").alias("repository"),
         F.count(F.lit(1)).alias("n_items"),

@@ -84,19 +84,23 @@ def _check_page(page: int, size: int) -> None:
         raise ValueError(f"page size must be at least 1, not {size}")
 
 
-def page_items(items: DataFrame, id: int = 0, city_id: int = 0, unfinished: int = 0,
-               page: int = 1, size: int = 1) -> DataFrame:
-    """One page of a scope in browse order, with each item's rank in the scope.
+def page_positions(items: DataFrame, id: int = 0, city_id: int = 0, unfinished: int = 0,
+                   page: int = 1, size: int = 1) -> DataFrame:
+    """id and rank in the scope of the items on one page, in browse order.
 
-    Only the columns that decide the order are ranked; the page's items are then
-    fetched by id.
+    Only the place and approval of the items are read.
     """
     _check_page(page, size)
     scoped = scope_items(items, id, city_id, unfinished)
-    first = (page - 1) * size + 1
-    last = page * size
-    on_page = browse_positions(scoped).where(F.col("position").between(first, last))
-    return scoped.join(on_page.select("id", "position"), "id").select(*items.columns, "position")
+    return (browse_positions(scoped).select("id", "position")
+            .where(F.col("position").between((page - 1) * size + 1, page * size)))
+
+
+def page_items(items: DataFrame, id: int = 0, city_id: int = 0, unfinished: int = 0,
+               page: int = 1, size: int = 1) -> DataFrame:
+    """One page of a scope in browse order, with each item's rank in the scope."""
+    on_page = page_positions(items, id, city_id, unfinished, page, size)
+    return items.join(on_page, "id").select(*items.columns, "position")
 
 
 def page_bounds(items: DataFrame, id: int = 0, city_id: int = 0, unfinished: int = 0,
@@ -137,13 +141,17 @@ def item_cards(items: DataFrame, citations: DataFrame) -> DataFrame:
                         histogram_entries("urls").alias("url_list"), "n_refs")
 
 
-def browse_page(items: DataFrame, citations: DataFrame, id: int = 0, city_id: int = 0,
-                unfinished: int = 0, page: int = 1, size: int = 1) -> DataFrame:
-    """One review screen: the page's cards with progress, scope size and neighbours."""
+def browse_page(rows: DataFrame, items: DataFrame, citations: DataFrame, id: int = 0,
+                city_id: int = 0, unfinished: int = 0, page: int = 1, size: int = 1) -> DataFrame:
+    """One review screen: the page's cards with progress, scope size and neighbours.
+
+    ``rows`` are the whole items of the page with their position; of ``items``,
+    all items, only place and approval are read.
+    """
     _check_page(page, size)
     checkpoint_dir(items.sparkSession)
-    # The page's rows are used three times below and found once.
-    rows = page_items(items, id, city_id, unfinished, page, size).checkpoint(eager=True)
+    # The page's rows are used three times below and built once.
+    rows = rows.checkpoint(eager=True)
     on_page = rows.select(F.col("id").alias("_page_id"))
     page_citations = citations.join(on_page, F.col("data_id") == F.col("_page_id"), "left_semi")
     cards = item_cards(rows.drop("position"), page_citations)

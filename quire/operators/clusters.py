@@ -63,7 +63,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def url_clusters(items: DataFrame) -> DataFrame:
     """id, cluster (smallest id of its group) and cluster_size, for groups of 2+ items."""
-    components = connected_components(_stars(url_links(items)))
+    checkpoint_dir(items.sparkSession)
+    links = url_links(items).checkpoint(eager=True)
+    components = connected_components(_stars(links))
     sizes = components.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (components.join(sizes, "label")
             .select(F.col("v").alias("id"), F.col("label").alias("cluster"), "cluster_size")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.maps import histogram_entries
 from quire.operators.citations import item_citations, with_citation_counts
 
 IDNO, SHELFMARK, URL = "Idno", "Shelfmark", "URL"
@@ -12,15 +13,15 @@ IDNO, SHELFMARK, URL = "Idno", "Shelfmark", "URL"
 
 def item_evidence(items: DataFrame) -> DataFrame:
     """Per item: its idno row, then one row per shelfmark and per digitisation variant."""
-    idno = items.select("id", F.lit(IDNO).alias("type"), F.col("idno").alias("value"),
-                        F.lit(None).cast("long").alias("count"))
+    def row(kind: str, value: Column, count: Column) -> Column:
+        return F.struct(F.lit(kind).alias("type"), value.alias("value"), count.alias("count"))
 
-    def variants(column: str, kind: str) -> DataFrame:
-        return (items.select("id", F.explode(column).alias("value", "count"))
-                .select("id", F.lit(kind).alias("type"), "value", "count"))
+    def variants(column: str, kind: str) -> Column:
+        return F.transform(histogram_entries(column), lambda e: row(kind, e["name"], e["count"]))
 
-    return idno.unionByName(variants("shelfmark_hist", SHELFMARK)).unionByName(
-        variants("urls", URL))
+    idno = F.array(row(IDNO, F.col("idno"), F.lit(None).cast("long")))
+    rows = F.concat(idno, variants("shelfmark_hist", SHELFMARK), variants("urls", URL))
+    return items.select("id", F.explode(rows).alias("row")).select("id", "row.*")
 
 
 def item_contents(items: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ def spelling_split_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def institution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per institution: items, lines, built agreement and approvals."""
     cat = Catalogue.from_dir(spark, data_dir)
-    return audit.institution_summary(cat.built_items, cat.items)
+    return audit.institution_summary(cat.items_plan(), cat.placed_items)
 
 
 def check_flag_texts(spark: SparkSession, data_dir: str) -> DataFrame:

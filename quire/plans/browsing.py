@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quire.operators import browse as br
 from quire.plans.catalogue import Catalogue
 from quire.plans.reviewing import REPLAYED_ITEMS_CTE
+from quire.schemas import ITEM_COLUMNS
 
 # The item a single-item lookup shows unless told otherwise: item 1, the
 # manuscript with the most catalogue lines.
@@ -102,42 +103,42 @@ FROM replayed r GROUP BY r.city_id
 """
 
 
-def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Catalogue.from_dir(spark, data_dir).items
-
-
 def _placed(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalogue.from_dir(spark, data_dir).placed_items
 
 
 def item_by_id(spark: SparkSession, data_dir: str, id: int = DEFAULT_ITEM) -> DataFrame:
     """The item with that id, all columns; no rows if there is none."""
-    return br.item_by_id(_items(spark, data_dir), id)
+    cat = Catalogue.from_dir(spark, data_dir)
+    return cat.items_among(br.item_by_id(cat.item_ids, id))
 
 
 def items_in_city(spark: SparkSession, data_dir: str, city_id: int | None = None) -> DataFrame:
     """Every item held in the city with that id (by default the city of item 1)."""
-    items = _items(spark, data_dir)
+    cat = Catalogue.from_dir(spark, data_dir)
     if city_id is None:
-        city = items.where(F.col("id") == DEFAULT_ITEM).select("city_id").scalar()
-        return items.where(F.col("city_id") == city)
-    return br.items_in_city(items, city_id)
+        city = cat.placed_items.where(F.col("id") == DEFAULT_ITEM).select("city_id").scalar()
+        return cat.items_among(cat.placed_items.where(F.col("city_id") == city))
+    return cat.items_among(br.items_in_city(cat.placed_items, city_id))
 
 
 def unapproved_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review queue: every item not yet approved."""
-    return br.unapproved_items(_items(spark, data_dir))
+    return br.unapproved_items(Catalogue.from_dir(spark, data_dir).items)
 
 
 def approved_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every approved item."""
-    return br.approved_items(_items(spark, data_dir))
+    return br.approved_items(Catalogue.from_dir(spark, data_dir).items)
 
 
 def scope_items(spark: SparkSession, data_dir: str, id: int = 0, city_id: int = 0,
                 unfinished: int = 0) -> DataFrame:
     """The items of a browse scope."""
-    return br.scope_items(_items(spark, data_dir), id, city_id, unfinished)
+    cat = Catalogue.from_dir(spark, data_dir)
+    if id == 0 and city_id == 0:
+        return br.scope_items(cat.items, unfinished=unfinished)
+    return cat.items_among(br.scope_items(cat.placed_items, id, city_id, unfinished))
 
 
 def scope_count(spark: SparkSession, data_dir: str, id: int = 0, city_id: int = 0,
@@ -164,7 +165,14 @@ def browse_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_items(spark: SparkSession, data_dir: str, id: int = 0, city_id: int = 0,
                unfinished: int = 0, page: int = 1, size: int = 1) -> DataFrame:
     """One page of a browse scope, with each item's rank."""
-    return br.page_items(_items(spark, data_dir), id, city_id, unfinished, page, size)
+    return page_of(Catalogue.from_dir(spark, data_dir), id, city_id, unfinished, page, size)
+
+
+def page_of(cat: Catalogue, id: int, city_id: int, unfinished: int, page: int,
+            size: int) -> DataFrame:
+    """The items of a page with their rank; all others are ranked but not built."""
+    on_page = br.page_positions(cat.placed_items, id, city_id, unfinished, page, size)
+    return cat.items_among(on_page).join(on_page, "id").select(*ITEM_COLUMNS, "position")
 
 
 def page_bounds(spark: SparkSession, data_dir: str, id: int = 0, city_id: int = 0,

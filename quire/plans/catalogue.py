@@ -75,17 +75,26 @@ class Catalogue:
     def built_items(self) -> DataFrame:
         """Items as consolidation builds them, before any review (checkpointed).
 
-        Most jobs read the items several times (pages, totals, rankings), so
-        they are built once and checkpointed: later plans start from the stored
-        rows instead of the raw lines, and a lost executor does not rebuild them.
+        For jobs that read whole items several times: later plans start from the
+        stored rows instead of the raw lines, and a lost executor does not
+        rebuild them.
         """
         checkpoint_dir(self.spark)
         return self.items_plan().checkpoint(eager=True)
 
     def items_plan(self) -> DataFrame:
-        """The build of the items as a plan, for a job that writes them only once."""
+        """The build of the items as a plan, of which a job computes only the columns it reads."""
         return con.build_items(self.resolved(con.LINE_COLUMNS), self.institutions, self.groups)
 
+    def items_among(self, ids: DataFrame) -> DataFrame:
+        """The working items with these ids, built from their own lines alone."""
+        groups = self.groups.join(ids.select("id"), "id", "left_semi")
+        keys = broadcast_if_small(con.with_key(groups).select(*con.KEY_COLUMNS))
+        lines = (con.with_key(self.resolved(con.LINE_COLUMNS))
+                 .join(keys, con.KEY_COLUMNS, "left_semi").select(*con.LINE_COLUMNS))
+        return rev.replay_reviews(con.build_items(lines, self.institutions, groups),
+                                  self.judged_reviews)
+
     # -- reviews ---------------------------------------------------------------
 
     @cached_property
@@ -95,8 +104,11 @@ class Catalogue:
 
     @cached_property
     def items(self) -> DataFrame:
-        """The working items: built items after replaying every accepted review."""
-        return rev.replay_reviews(self.built_items, self.judged_reviews)
+        """The working items: built items after replaying every accepted review.
+
+        This is a plan: a job that reads it once builds only the columns it returns.
+        """
+        return rev.replay_reviews(self.items_plan(), self.judged_reviews)
 
     @cached_property
     def placed_items(self) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import clusters, estimates, suggest
 from quire.plans.catalogue import Catalogue
+from quire.session import checkpoint_dir
 
 
 def url_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items linked by shared digitisation URLs, directly or through a chain."""
-    return clusters.url_clusters(Catalogue.from_dir(spark, data_dir).built_items)
+    return clusters.url_clusters(Catalogue.from_dir(spark, data_dir).items_plan())
 
 
 def approx_distinct_shelfmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,5 +33,7 @@ def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_best_shelfmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed shelfmarks for unapproved items whose lines disagree."""
+    checkpoint_dir(spark)
     cat = Catalogue.from_dir(spark, data_dir)
-    return suggest.suggest_best_shelfmark(cat.items, cat.judged_reviews)
+    items = cat.items.select("id", "finished", "associated_shelfmarks", "shelfmark_hist")
+    return suggest.suggest_best_shelfmark(items.checkpoint(eager=True), cat.judged_reviews)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.operators import browse as br
 from quire.operators import reports as rep
-from quire.plans.browsing import DEFAULT_ITEM
+from quire.plans.browsing import DEFAULT_ITEM, page_of
 from quire.plans.catalogue import Catalogue
 from quire.plans.reviewing import REPLAYED_ITEMS_CTE
 
@@ -94,7 +95,8 @@ def browse_page(spark: SparkSession, data_dir: str, id: int = 0, city_id: int =
                 unfinished: int = 0, page: int = 1, size: int = 1) -> DataFrame:
     """One review screen: cards of the page with progress, scope size and neighbours."""
     cat = Catalogue.from_dir(spark, data_dir)
-    return br.browse_page(cat.items, cat.citations, id, city_id, unfinished, page, size)
+    rows = page_of(cat, id, city_id, unfinished, page, size)
+    return br.browse_page(rows, cat.placed_items, cat.citations, id, city_id, unfinished, page, size)
 
 
 def item_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +112,7 @@ def item_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selector label of every city in the filter list."""
-    return br.city_labels(br.city_facet(Catalogue.from_dir(spark, data_dir).items))
+    return br.city_labels(br.city_facet(Catalogue.from_dir(spark, data_dir).placed_items))
 
 
 def status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +130,5 @@ def item_citation_page(spark: SparkSession, data_dir: str, id: int = DEFAULT_ITE
                        ) -> DataFrame:
     """The citation screen of one item."""
     cat = Catalogue.from_dir(spark, data_dir)
-    return rep.item_citation_page(cat.items, cat.citations, id)
+    item = cat.items_among(cat.item_ids.where(F.col("id") == id))
+    return rep.item_citation_page(item, cat.citations, id)

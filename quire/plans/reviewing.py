@@ -157,7 +157,7 @@ def apply_reviews(spark: SparkSession, data_dir: str, store_root: str | None = N
                   ) -> DataFrame:
     """Items after accepted approvals; the last accepted approval of an item wins."""
     cat = Catalogue.from_dir(spark, data_dir)
-    items = rev.apply_reviews(cat.built_items, cat.judged_reviews)
+    items = rev.apply_reviews(cat.items_plan(), cat.judged_reviews)
     return _publish_items(cat, items, "approvals", store_root, op=rev.APPROVE)
 
 
@@ -165,7 +165,7 @@ def undo_approvals(spark: SparkSession, data_dir: str, store_root: str | None =
                    ) -> DataFrame:
     """Items after the approvals, with every unapproved item marked not finished."""
     cat = Catalogue.from_dir(spark, data_dir)
-    applied = rev.apply_reviews(cat.built_items, cat.judged_reviews)
+    applied = rev.apply_reviews(cat.items_plan(), cat.judged_reviews)
     items = rev.undo_approvals(applied, cat.reviews)
     return _publish_items(cat, items, "undo", store_root)
 
@@ -185,7 +185,7 @@ def superseded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each editable field the replay changed, with old and new text."""
     cat = Catalogue.from_dir(spark, data_dir)
-    return rev.review_diff(cat.built_items, cat.judged_reviews)
+    return rev.review_diff(cat.items_plan(), cat.judged_reviews)
 
 
 def edit_worksheet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from quire.operators import citations as cit
 from quire.plans.catalogue import Catalogue
-from quire.plans.store import CatalogueStore
+from quire.plans.store import CatalogueStore, last_seq
 from quire.session import work_path
 from quire.sources import snapshot as snap
 
 
 def export_state(cat: Catalogue, path: str) -> DataFrame:
     """Write the working items and citations as a new snapshot at ``path``."""
-    return snap.write_snapshot(cat.spark, path, cat.items, cat.current_citations)
+    through = {"items": last_seq(None, cat.reviews),
+               "citations": last_seq(None, cat.citation_adds, cat.citation_deletes)}
+    return snap.write_snapshot(cat.spark, path, cat.items, cat.current_citations, through=through)
 
 
 def export_snapshot(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -51,8 +53,9 @@ def restore_state(spark: SparkSession, path: str, store_root: str) -> dict[str,
     tables = snap.read_snapshot(spark, path)
     store = CatalogueStore(spark, store_root)
     report = integrity_report(tables["items"], tables["citations"])
+    through = {r.table_name: r.through_seq for r in snap.read_manifest(spark, path).collect()}
     new_path = store.publish(tables["items"], tables["citations"], label="restore",
-                             extra={"integrity": report})
+                             extra={"integrity": report}, through=through)
     return snap.read_snapshot(spark, new_path)
 
 

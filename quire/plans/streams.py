@@ -29,7 +29,7 @@ def stream_reviews(spark: SparkSession, data_dir: str, work: str | None = None,
                    files_per_batch: int | None = None) -> DataFrame:
     """The items kept current from the review stream."""
     cat = Catalogue.from_dir(spark, data_dir)
-    return run_review_stream(spark, data_dir, cat.built_items, cat.item_ids,
+    return run_review_stream(spark, data_dir, cat.items_plan(), cat.item_ids,
                              work or work_path(spark, "review-stream"), files_per_batch)
 
 
