@@ -13,7 +13,6 @@ from quire.operators import merge
 from quire.operators import shelfmarks as shelf
 from quire.plans import linking
 from quire.plans.catalogue import Catalogue
-from quire.plans.store import CatalogueStore
 from quire.schemas import EDITABLE_FIELDS
 
 
