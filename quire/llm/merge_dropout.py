@@ -2,25 +2,25 @@
 
 A merge-type model joins neighbouring pieces in the order of their scores.  Here
 every merge that comes up is skipped with the dropout rate, as a hash of the seed,
-the document and the merge's place in it decides.  The same seed
+the document, the word's place in it and the merge's turn decides.  The same seed
 always gives the same pieces; another seed gives others, and all of them decode to
 the same text.
 
-No piece continues across a space, so words are encoded by themselves.  What a
-word becomes depends only on which turns are skipped, so that is remembered for
-all documents, while every occurrence of a word has turns of its own.
+No piece continues across a space, so words are encoded by themselves, thousands
+at a time: words are columns of arrays, and every round makes or skips the best
+merge of each column.  Words are first encoded without skips, once for all their
+occurrences; only occurrences with a skipped merge are encoded again.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate, chain, count, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,8 @@ from pyspark.sql import DataFrame
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: More merges than any word has.
-NEVER = 1 << 40
+#: Spaces belong to the word after them.
+UNITS = re.compile(" *[^ ]+| +")
 
 
 @dataclass(frozen=True)
@@ -43,29 +42,67 @@ class Dropout:
     seed: int = 0
 
 
-def skip_gaps(key: int, rate: float) -> Iterator[int]:
-    """How many merges go through before each skipped one; endless, and always the same for a key.
-
-    Skipping every merge with the same rate makes these numbers independent and geometric.
-    """
-    if rate <= 0:
-        yield from repeat(NEVER)
-    through = math.log1p(-rate) if rate < 1 else -math.inf
-    for start in count(0, 256):
-        mixed = np.uint64(key) + np.arange(start, start + 256, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-        chance = ((mixed ^ mixed >> np.uint64(31)) >> np.uint64(11)).astype(np.float64) + 0.5
-        yield from np.minimum(np.log(chance / 2 ** 53) / through, NEVER).astype(np.int64).tolist()
+def is_skipped(keys: np.ndarray, turns: np.ndarray | int, rate: float) -> np.ndarray:
+    """Whether a word, known by its key, skips the merge of a turn: a hash of both under the rate."""
+    mixed = keys + np.uint64(0x9E3779B97F4A7C15) * np.asarray(turns, np.uint64)
+    mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return (mixed ^ mixed >> np.uint64(31)) >> np.uint64(11) < rate * 2.0 ** 53
+
+
+class PairTable:
+    """The merges of two neighbouring symbols, looked up for whole arrays of them."""
+
+    BITS = 20
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray):
+        self.bits = max(self.BITS, int(4 * len(merged)).bit_length())
+        self.keys = np.full(1 << self.bits, -1, np.int64)
+        self.merged = np.zeros(1 << self.bits, np.int64)
+        keys = left.astype(np.int64) << 32 | right
+        slots = self._slots(keys)
+        while len(keys):
+            free = self.keys[slots] < 0
+            self.keys[slots[free]] = keys[free]
+            placed = self.keys[slots] == keys
+            self.merged[slots[placed]] = merged[placed]
+            keys, merged = keys[~placed], merged[~placed]
+            slots = (slots[~placed] + 1) & (len(self.keys) - 1)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray, none: int) -> np.ndarray:
+        """The merge of each two symbols, ``none`` where they have none."""
+        keys = left.astype(np.int64) << 32 | right
+        slots = self._slots(keys)
+        held = self.keys[slots]
+        found = np.where(held == keys, self.merged[slots], none)
+        rest = np.flatnonzero((held != keys) & (held >= 0))
+        while len(rest):
+            slots[rest] = (slots[rest] + 1) & (len(self.keys) - 1)
+            held = self.keys[slots[rest]]
+            hit = held == keys[rest]
+            found[rest[hit]] = self.merged[slots[rest[hit]]]
+            rest = rest[~hit & (held >= 0)]
+        return found
 
 
 class Pieces:
-    """The pieces of a model file, with the words encoded so far."""
+    """The pieces of a model file.
 
-    #: Words with their skipped turns remembered per worker; the memory is emptied beyond it.
-    MOST = 1_000_000
-    #: Characters of a word up to which all neighbours are looked through for the next merge.
-    SHORT = 40
+    A merge is known by its rank (scores fall, equal ones share a rank) and the symbol
+    it makes, in one number: rank << 32 | symbol.
+    """
+
+    #: Words of up to so many characters are encoded together, by the bound they fall under.
+    WIDTHS = (3, 5, 7, 9, 12, 16, 24, 40, 64)
+    #: Words encoded at once; bounds the memory of a task.
+    WORDS = 1 << 15
+    NONE = 1 << 62
+    #: Bits of a symbol.
+    SYMBOL = (1 << 24) - 1
 
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -77,7 +114,26 @@ class Pieces:
         self.bytes = [self.model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces of this model continue across spaces")
-        self.known: dict[tuple, tuple[int, tuple[int, ...]]] = {}
+        merged = [piece for piece in self.ids if len(piece) > 1]
+        names = merged + sorted(set("".join(self.ids)))
+        number = {name: i for i, name in enumerate(names)}
+        ranks = np.unique([-self.scores[name] for name in merged], return_inverse=True)[1].tolist()
+        merges = {name: rank << 32 | number[name] for name, rank in zip(merged, ranks)}
+        pairs = [(number[name[:at]], number[name[at:]], merge) for name, merge in merges.items()
+                 for at in range(1, len(name)) if name[:at] in number and name[at:] in number]
+        self.pairs = PairTable(*np.array(pairs, np.int64).reshape(-1, 3).T)
+        # Symbol ids lie one after the other; the last symbol so far fills up short words.
+        self.filler = len(names)
+        ids = [*map(self._single, names), []]
+        self.flat = np.array([*chain.from_iterable(ids)], np.int32)
+        self.counts = np.array([*map(len, ids)])
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.symbol_of = np.full(0x110000, -1, np.int32)
+        for name in names[len(merged):]:
+            self.symbol_of[ord(name)] = number[name]
+        # A space is spelled as the mark; the mark itself, if a text holds it, in bytes.
+        self.symbol_of[ord(" ")] = number.get(SPACE, -1)
+        self.symbol_of[ord(SPACE)] = -1
 
     def _single(self, symbol: str) -> list[int]:
         """Ids of one symbol: its piece, or its bytes where it has none."""
@@ -85,116 +141,169 @@ class Pieces:
             return [self.ids[symbol]]
         return [self.bytes[byte] for byte in symbol.encode("utf-8", "surrogatepass")]
 
-    def encode_word(self, word: str, skipped: Iterable[int]) -> tuple[int, tuple[int, ...]]:
-        """How many merges come up, and the ids, of a word whose spaces are already marked.
-
-        ``skipped`` has the turns, counted from 0 and rising, whose merge is left out.
+    def _symbols(self, text: str) -> np.ndarray:
+        """The symbol of every character; those that no piece holds get symbols of their own."""
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        symbols = self.symbol_of[points]
+        if len(new := np.unique(points[symbols < 0])):
+            ids = [[self.bytes[byte] for byte in chr(point).encode("utf-8", "surrogatepass")]
+                   for point in new.tolist()]
+            self.symbol_of[new] = np.arange(len(self.counts), len(self.counts) + len(new))
+            self.flat = np.r_[self.flat, np.array([*chain.from_iterable(ids)], np.int32)]
+            self.counts = np.r_[self.counts, [*map(len, ids)]]
+            self.starts = np.cumsum(self.counts) - self.counts
+            symbols = self.symbol_of[points]
+        return symbols
+
+    def merge_word(self, symbols: list[int], skipped: Collection[int]) -> tuple[int, list[int]]:
+        """How many merges come up, and the symbols left, of one word of any length.
+
+        ``skipped`` has the turns, counted from 0, whose merge is left out.
         """
-        if len(word) <= self.SHORT:
-            return self._encode_short(word, skipped)
-        symbols: list[str | None] = list(word)
-        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
-        agenda: list[tuple] = []
-        turn, skips = -1, iter(skipped)
-        skip = next(skips, NEVER)
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < len(symbols):
-                merged = symbols[left] + symbols[right]
-                score = self.scores.get(merged)
-                if score is not None:
-                    heapq.heappush(agenda, (-score, left, right, merged))
-
-        for i, merged in enumerate(map("".join, zip(word, word[1:]))):
-            if merged in self.scores:
-                agenda.append((-self.scores[merged], i, i + 1, merged))
+        size, turn = len(symbols), 0
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        found = self.pairs.find(np.array(symbols[:-1], np.int32), np.array(symbols[1:], np.int32), self.NONE)
+        agenda = [(merge >> 32, i, i + 1, merge & self.SYMBOL, symbols[i], symbols[i + 1])
+                  for i, merge in enumerate(found.tolist()) if merge < self.NONE]
         heapq.heapify(agenda)
         while agenda:
-            _, left, right, merged = heapq.heappop(agenda)
-            if symbols[left] is None or symbols[right] is None or after[left] != right \
-                    or symbols[left] + symbols[right] != merged:
+            _, left, right, merged, *held = heapq.heappop(agenda)
+            if after[left] != right or [symbols[left], symbols[right]] != held:
                 continue
             turn += 1
-            if turn == skip:
-                skip = next(skips, NEVER)
+            if turn - 1 in skipped:
                 continue
-            symbols[left], symbols[right] = merged, None
+            symbols[left], symbols[right] = merged, self.filler
             after[left] = after[right]
-            if after[right] < len(symbols):
+            if after[right] < size:
                 before[after[right]] = left
-            offer(before[left], left)
-            offer(left, after[left])
-        return turn + 1, tuple(i for symbol in symbols if symbol is not None
-                               for i in self._single(symbol))
-
-    def _encode_short(self, word: str, skipped: Iterable[int]) -> tuple[int, tuple[int, ...]]:
-        """As ``encode_word``; looking through all neighbours is faster than a heap while they are few."""
-        symbols, score_of, none = list(word), self.scores.get, -math.inf
-        scores = [score_of(a + b, none) for a, b in zip(word, word[1:])]
-        turn, skips = 0, iter(skipped)
-        skip = next(skips, NEVER)
-        while scores and (best := max(scores)) > none:
-            at = scores.index(best)
-            if turn == skip:
-                skip = next(skips, NEVER)
-                scores[at] = none
-            else:
-                merged = symbols[at] = symbols[at] + symbols.pop(at + 1)
-                del scores[at]
-                if at:
-                    scores[at - 1] = score_of(symbols[at - 1] + merged, none)
-                if at < len(scores):
-                    scores[at] = score_of(merged + symbols[at + 1], none)
+            near = [(a, b) for a, b in ((before[left], left), (left, after[left])) if a >= 0 and b < size]
+            pairs = np.array([(symbols[a], symbols[b]) for a, b in near], np.int32).reshape(-1, 2)
+            for (a, b), merge in zip(near, self.pairs.find(*pairs.T, self.NONE).tolist()):
+                if merge < self.NONE:
+                    heapq.heappush(agenda, (merge >> 32, a, b, merge & self.SYMBOL, symbols[a], symbols[b]))
+        return turn, symbols
+
+    def merge_columns(self, symbols: np.ndarray, keys: np.ndarray | None, rate: float) -> np.ndarray:
+        """Merge every column of ``symbols`` in place; how many merges came up in each.
+
+        Columns are words, filled up below.  Without ``keys`` no merge is skipped.
+        """
+        height, width = symbols.shape
+        turns = np.zeros(width, np.int64)
+        rows = np.arange(height)[:, None]
+        # An offer is a merge with the row of its left part between rank and symbol.
+        offers = np.full((height, width), self.NONE)
+        offers[:-1] = self.pairs.find(
+            symbols[:-1].ravel(), symbols[1:].ravel(), self.NONE).reshape(-1, width) | rows[:-1] << 24
+        after = np.repeat(rows + 1, width, 1)
+        before = np.repeat(rows - 1, width, 1)
+        columns = np.arange(width)
+
+        def offer(top: np.ndarray, below: np.ndarray, of: np.ndarray, at: np.ndarray) -> None:
+            fits = (top >= 0) & (below < height)
+            top, below, of, at = top[fits], below[fits], of[fits], at[fits]
+            merged = self.pairs.find(symbols[top, of], symbols[below, of], self.NONE)
+            offers[top, at] = merged | top << 24
+
+        turn = 0
+        while len(columns):
+            best = offers.min(axis=0)
+            at = np.flatnonzero(best < self.NONE)
+            if 2 * len(at) < len(columns):   # leave out the words that are done
+                columns, offers, best = columns[at], offers[:, at], best[at]
+                at = np.arange(len(columns))
+            of, row = columns[at], best[at] >> 24 & 255
+            turns[of] = turn + 1
+            if keys is not None:
+                skip = is_skipped(keys[of], turn, rate)
+                offers[row[skip], at[skip]] = self.NONE
+                at, of, row = at[~skip], of[~skip], row[~skip]
+            right = after[row, of]
+            symbols[row, of] = best[at] & self.SYMBOL
+            symbols[right, of] = self.filler
+            offers[right, at] = offers[row, at] = self.NONE
+            following = after[row, of] = after[right, of]
+            inside = following < height
+            before[following[inside], of[inside]] = row[inside]
+            offer(before[row, of], row, of, at)
+            offer(row, following, of, at)
             turn += 1
-        try:
-            return turn, tuple([self.ids[symbol] for symbol in symbols])
-        except KeyError:
-            return turn, tuple(i for symbol in symbols for i in self._single(symbol))
-
-    def _remembered(self, word: str, skipped: tuple[int, ...]) -> tuple[int, tuple[int, ...]]:
-        found = self.known.get((word, skipped))
-        if found is None:
-            if len(self.known) > self.MOST:
-                self.known.clear()
-            found = self.known[word, skipped] = self.encode_word(word, skipped)
-        return found
+        return turns
 
-    def _varied(self, word: str, first: int, gaps: Iterator[int]) -> tuple[int, ...]:
-        """Ids of a word whose first skipped turn is ``first``; ``gaps`` lead to the later ones."""
-        skipped = (first,)
-        while len(skipped) < 3:
-            turns, ids = self._remembered(word, skipped)
-            following = skipped[-1] + 1 + next(gaps)
-            if following >= turns:
-                return ids
-            skipped += (following,)
-        # The same three skips of a word seldom come again.
-        later = accumulate(gaps, lambda turn, gap: turn + 1 + gap, initial=skipped[-1])
-        return self.encode_word(word, chain(skipped[:-1], later))[1]
-
-    def encode(self, text: str | None, document: str, rules: Dropout) -> list[int]:
-        """Ids of a text; the model puts a space before its first word."""
-        if not text:
-            return []
-        ids: list[int] = []
-        gaps = skip_gaps(xxhash.xxh64_intdigest(document, rules.seed), rules.rate)
-        through = next(gaps)
-        for number, part in enumerate((" " + text).split(SPACE)):
-            if number:  # a space mark that is part of the text itself is spelled in bytes
-                ids += [self.bytes[byte] for byte in SPACE.encode()]
-            for word in UNITS.findall(part.replace(" ", SPACE)):
-                turns, found = self._remembered(word, ())
-                if through < turns:
-                    found, through = self._varied(word, through, gaps), next(gaps)
-                else:
-                    through -= turns
-                ids += found
-        return ids
+    def encode_words(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+                     keys: np.ndarray | None = None, rate: float = 0.0) -> tuple:
+        """(merges that came up, ids one word after the other, number of ids) of many words.
+
+        Word ``i`` is the ``lengths[i]`` symbols from ``starts[i]``.
+        """
+        turns = np.zeros(len(starts), np.int64)
+        left = np.cumsum(lengths) - lengths   # where a word's remaining symbols go
+        result = np.full(int(lengths.sum()), self.filler, np.int32)
+        bounds = np.searchsorted(self.WIDTHS, lengths)
+        for bound, height in enumerate(self.WIDTHS):
+            group = np.flatnonzero(bounds == bound)
+            for part in np.split(group, range(self.WORDS, len(group), self.WORDS)):
+                if len(part):
+                    rows = np.arange(height)[:, None]
+                    inside = rows < lengths[part]
+                    columns = np.where(inside, symbols[np.where(inside, starts[part] + rows, 0)], self.filler)
+                    turns[part] = self.merge_columns(columns, None if keys is None else keys[part], rate)
+                    result[(left[part] + rows)[inside]] = columns[inside]
+        for i in np.flatnonzero(bounds == len(self.WIDTHS)).tolist():
+            start, length = int(starts[i]), int(lengths[i])
+            # Every merge offers at most two new ones, so no word has more turns than this.
+            skipped = () if keys is None else set(
+                np.flatnonzero(is_skipped(keys[i], np.arange(3 * length), rate)).tolist())
+            turns[i], own = self.merge_word(symbols[start:start + length].tolist(), skipped)
+            result[left[i]:left[i] + length] = own
+        counts = self.counts[result]
+        per_word = np.add.reduceat(counts, left) if len(left) else counts
+        return turns, take_runs(self.flat, self.starts[result], counts), per_word
+
+    def encode(self, texts: list[str | None], documents: list[str],
+               rules: Dropout = Dropout()) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts one after the other, number of ids of each text).
+
+        The model puts a space before a text's first word.
+        """
+        split = [UNITS.findall(" " + text) if text else [] for text in texts]
+        distinct = {word: i for i, word in enumerate(set().union(*split))}
+        sizes = np.array([*map(len, split)], np.int64)
+        which = np.fromiter(map(distinct.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
+        if not len(which):
+            return np.zeros(0, np.int32), sizes
+        symbols = self._symbols("".join(distinct))
+        lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
+        starts = np.cumsum(lengths) - lengths
+        turns, ids, counts = self.encode_words(symbols, starts, lengths)
+
+        seeds = np.array([xxhash.xxh64_intdigest(document, rules.seed) for document in documents], np.uint64)
+        place = np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        keys = np.repeat(seeds, sizes) + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
+        of = np.repeat(np.arange(len(which)), turns[which])
+        ends = np.cumsum(turns[which])
+        turn = np.arange(len(of)) - np.repeat(ends - turns[which], turns[which])
+        touched = np.unique(of[is_skipped(keys[of], turn, rules.rate)])
+        _, varied, varied_counts = self.encode_words(
+            symbols, starts[which[touched]], lengths[which[touched]], keys[touched], rules.rate)
+
+        begin, count = (np.cumsum(counts) - counts)[which], counts[which]
+        begin[touched] = len(ids) + np.cumsum(varied_counts) - varied_counts
+        count[touched] = varied_counts
+        totals = np.r_[0, np.cumsum(count)][np.r_[0, np.cumsum(sizes)]]
+        return take_runs(np.r_[ids, varied], begin, count), np.diff(totals)
+
+
+def take_runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` values from ``starts[i]`` on, for every i, one after the other."""
+    ends = np.cumsum(counts)
+    return values[np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 @lru_cache(maxsize=1)
 def pieces(path: str) -> Pieces:
-    """The model of a worker process, which keeps its words from task to task."""
+    """The model of a worker process."""
     return Pieces(path)
 
 
@@ -216,12 +325,11 @@ def encode_texts(docs: DataFrame, rules: Dropout = Dropout(),
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                rows = [np.array(model.encode(text, str(doc_id), rules), np.int32)
-                        for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist())]
-                offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+                doc_ids = part["doc_id"].cast(pa.int64())
+                ids, sizes = model.encode(part["text"].to_pylist(), [*map(str, doc_ids.to_pylist())], rules)
+                offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].cast(pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))],
+                    [doc_ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
                     ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")

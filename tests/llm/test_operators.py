@@ -157,22 +157,54 @@ def test_dropped_merges_vary_within_and_between_documents(spark):
     assert first[0] != first[1] != first[2] and first == cuts(1) != cuts(2)
 
 
-def test_short_and_long_words_merge_alike():
-    model = merge_dropout.pieces(merge_dropout._path(None))
-    for word in ("▁consolidation", "▁aaaaaaaaaaaa", "▁manuscripts'", "▁żółć", "▁▁▁"):
-        for skipped in ((), (0,), (1, 4), (0, 1, 2, 7)):
-            short = model._encode_short(word, skipped)
-            model.SHORT = 0
-            assert short == model.encode_word(word, skipped)
-            del model.SHORT
+def merged_one_by_one(pieces, word: str, key: int, rate: float) -> list[int]:
+    """Ids of a word by looking through all neighbours for the best merge of every turn."""
+    symbols, dropped, turn = list(word), set(), 0
+    while True:
+        # A skipped merge comes up again only after one of its neighbours has changed.
+        starts = np.cumsum([0, *map(len, symbols)]).tolist()
+        offers = [(-pieces.scores[a + b], i) for i, (a, b) in enumerate(zip(symbols, symbols[1:]))
+                  if a + b in pieces.scores and (starts[i], a, b) not in dropped]
+        if not offers:
+            return [number for symbol in symbols for number in pieces._single(symbol)]
+        at = min(offers)[1]
+        if merge_dropout.is_skipped(np.array([key], np.uint64), turn, rate)[0]:
+            dropped.add((starts[at], symbols[at], symbols[at + 1]))
+        else:
+            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+        turn += 1
+
+
+@pytest.mark.parametrize("rate", [0.0, 0.1, 0.5, 1.0])
+def test_words_merge_as_one_by_one(rate):
+    pieces = merge_dropout.pieces(merge_dropout._path(None))
+    words = [" consolidation", " aaaaaaaaaaaa", " manuscripts'", " żółć", "      indented", "     ", " 漢字x",
+             " " + "counterrevolutionaries" * 5] * 20
+    keys = np.arange(1, len(words) + 1, dtype=np.uint64) * np.uint64(0x5851F42D4C957F2D)
+    lengths = np.array([*map(len, words)])
+    symbols = pieces._symbols("".join(words))
+    _, ids, counts = pieces.encode_words(symbols, np.cumsum(lengths) - lengths, lengths, keys, rate)
+    for word, key, own in zip(words, keys.tolist(), np.split(ids, np.cumsum(counts))):
+        assert own.tolist() == merged_one_by_one(pieces, word.replace(" ", merge_dropout.SPACE), key, rate)
+
+
+def test_texts_without_dropped_merges_have_the_library_ids(spark):
+    texts = [prose(1), "a  b\tc\n\n d ", "żółć 漢字 🎉", "x" * 500 + " end", " ", "a▁b"]
+    encoded = merge_dropout.encode_texts(
+        spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), merge_dropout.Dropout(0.0))
+    model = merge_dropout.pieces(merge_dropout._path(None)).model
+    ids = {r.doc_id: r.ids for r in encoded.collect()}
+    # The library reads the mark in the last text as a space; here it is kept.
+    assert [ids[i] for i in range(5)] == [model.encode(text) for text in texts[:5]]
+    assert model.decode(ids[5]) == "a▁b"
 
 
 def test_merges_are_skipped_at_the_given_rate():
-    gaps = merge_dropout.skip_gaps(7, 0.1)
-    drawn = np.array([next(gaps) for _ in range(100_000)])
-    assert abs(drawn.mean() - 9) < 0.15 and abs((drawn == 0).mean() - 0.1) < 0.005
-    every = merge_dropout.skip_gaps(7, 1.0)
-    assert [next(every) for _ in range(3)] == [0, 0, 0]
+    keys = np.arange(50_000, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)
+    skipped = np.array([merge_dropout.is_skipped(keys, turn, 0.1) for turn in range(8)])
+    assert np.all(np.abs(skipped.mean(axis=1) - 0.1) < 0.006)
+    assert np.all(np.abs(np.corrcoef(skipped) - np.eye(8)) < 0.02)
+    assert merge_dropout.is_skipped(keys, 3, 1.0).all() and not merge_dropout.is_skipped(keys, 3, 0.0).any()
 
 
 def test_repeated_strings_as_by_brute_force(docs):
