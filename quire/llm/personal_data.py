@@ -1,8 +1,9 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
-Fixed patterns find what is written in the usual way.  A character tagger,
-trained on windows whose spans those patterns labelled, adds spans written
-differently; an added span must still hold what its kind cannot do without.
+Fixed patterns find what is written in the usual way.  A character tagger adds
+spans written differently: it is trained on windows whose spans those patterns
+labelled, and on copies of them in which the same spans are spelled with other
+separators.  An added span must still hold what its kind cannot do without.
 Every kind contains a digit or an ``@``, so only windows around those
 characters are read by the tagger, whatever the length of the text.
 """
@@ -10,7 +11,9 @@ characters are read by the tagger, whatever the length of the text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ from quire.llm.tagger import Tagger, character_classes
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 96, 48
+#: Training steps of the tagger.
+STEPS = 240
 SPANS = "array<struct<kind:string,start:long,end:long,by_pattern:boolean>>"
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -30,6 +35,14 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
+DIGIT = re.compile(r"[0-9]")
+SPACED_EMAIL = re.compile(r"[^\s@]+\s?@\s?[^\s@]+")
+#: Where a span of some kind probably stands; used to choose texts to learn from.
+LIKELY = r"@[A-Za-z0-9-]+\.|[0-9]\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]|\+[0-9]|(?:[0-9][ -]?){12}"
+#: Other separators for the dots of an address and for the spaces and dashes of a number.
+ADDRESS_DOTS = (" . ", "[.]", "(.)", " .")
+NUMBER_GAPS = (".", "/", "_", "  ", " - ", "·")
+AT_SIGNS = (" @ ", " @", "@ ")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -96,33 +109,97 @@ def _labels(text: str, spans: list) -> np.ndarray:
     return tags
 
 
-def train_tagger(docs: DataFrame, texts: int = 1000, most_windows: int = 2000) -> Tagger | None:
-    """A tagger learned from the pattern spans of at most ``texts`` texts.
+def respelled(kind: str, found: str, draw: np.random.Generator) -> str:
+    """The same data in a spelling that the fixed patterns do not know."""
+    if kind == "email":
+        return found.replace("@", str(draw.choice(AT_SIGNS)))
+    if kind == "ip":
+        return found.replace(".", str(draw.choice(ADDRESS_DOTS)))
+    gap = str(draw.choice(NUMBER_GAPS))
+    if kind == "phone":
+        start = str(draw.choice(("+", "00", "(+")))
+        parts = re.findall(r"[0-9]+", found)
+        if len(parts) == 1:
+            parts = [found[1:3], *re.findall(r"[0-9]{1,4}", found[3:])]
+        return start + parts[0] + ")" * (start == "(+") + gap + gap.join(parts[1:])
+    return gap.join(re.findall(r"[0-9]{1,4}", _digits(found)))
+
+
+def respell_text(text: str, spans: list, draw: np.random.Generator) -> tuple[str, list]:
+    """The text with its spans spelled differently, and where they are then."""
+    parts, moved, done, size = [], [], 0, 0
+    for start, kind, end in spans:
+        if start >= done:
+            new = respelled(kind, text[start:end], draw)
+            size += start - done
+            parts += [text[done:start], new]
+            moved.append((size, kind, size + len(new)))
+            size, done = size + len(new), end
+    return "".join(parts) + text[done:], moved
+
 
-    The texts with a digit or ``@`` whose hash is lowest are taken, whatever the
-    size of the table.  Without any such text there is nothing to learn or find.
+def _sample_parts(docs: DataFrame, pattern: str, texts: int, most_parts: int = 8) -> list[str]:
+    """Surroundings of the pattern, at most ``most_parts`` a text, in the texts with the lowest hashes.
+
+    The driver gets one hash, then only the parts of the texts up to that hash.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [[text[max(m.start() - 160, 0):m.end() + 160]
+                      for m in islice(re.finditer(pattern, text), most_parts)]
+                     for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["draw"], pa.array(parts, pa.list_(pa.string()))],
+                                             ["draw", "parts"])
+
+    drawn = docs.where(F.col("text").rlike(pattern)).select("text", F.xxhash64("text").alias("draw"))
+    last = drawn.select("draw").distinct().orderBy("draw").limit(texts).agg(F.max("draw")).first()[0]
+    if last is None:
+        return []
+    rows = (drawn.where(F.col("draw") <= last).mapInArrow(cut, "draw long, parts array<string>")
+            .groupBy("draw").agg(F.first("parts").alias("parts")).collect())
+    return [part for row in sorted(rows) for part in row.parts]
+
+
+def train_tagger(docs: DataFrame, texts: int = 1000, most_windows: int = 3000) -> Tagger | None:
+    """A tagger learned from at most ``texts`` texts and ``most_windows`` windows.
+
+    Half of the texts probably hold personal data, half only a digit or ``@``.  A third
+    of the windows has spans as they are, a third the same spans spelled differently, and
+    a third any digits.  Without a span there is nothing to learn or find.
     """
-    rows = (docs.where(F.col("text").rlike("[0-9@]")).select("text")
-            .withColumn("draw", F.xxhash64("text")).distinct().orderBy("draw").limit(texts)
-            .select(F.expr("regexp_extract_all(text, '(?s).{0,160}[0-9@].{0,320}', 0)")
-                    .alias("parts")).collect())
-    chars, tags = [], []
-    for text in (part for row in rows for part in row.parts):
-        labels = _labels(text, pattern_spans(text))
+    draw = np.random.default_rng(7)
+    groups: list[list[tuple[np.ndarray, np.ndarray]]] = [[], [], []]
+
+    def learn(group: int, text: str, spans: list, only_labelled: bool) -> None:
+        labels = _labels(text, spans)
         for start in windows(text):
-            chars.append(_classes_at(text, start))
-            tags.append(labels[start:start + WINDOW])
-    if not chars:
+            tags = labels[start:start + WINDOW]
+            if tags.any() or not only_labelled:
+                groups[group].append((_classes_at(text, start), tags))
+
+    for part in _sample_parts(docs, LIKELY, texts // 2):
+        spans = pattern_spans(part)
+        if spans:
+            learn(0, part, spans, True)
+            learn(1, *respell_text(part, spans, draw), True)
+    if not groups[0]:
         return None
-    return Tagger(2 * len(KINDS) + 1).fit(np.array(chars[:most_windows]),
-                                          np.array(tags[:most_windows]))
+    for part in _sample_parts(docs, "[0-9@]", texts // 2):
+        learn(2, part, pattern_spans(part), False)
+    chosen = [group[i] for group in groups
+              for i in draw.permutation(len(group))[:most_windows // 3]]
+    chars, tags = map(np.array, zip(*chosen))
+    # Few windows are read more often, so that the number of steps stays the same.
+    batch = min(64, len(chars))
+    rounds = -(-STEPS // -(-len(chars) // batch))
+    return Tagger(2 * len(KINDS) + 1).fit(chars, tags, rounds=rounds, batch=batch)
 
 
 def _plausible(kind: str, found: str) -> bool:
     """What a span of this kind cannot do without, however it is written."""
     digits = _digits(found)
     if kind == "email":
-        return re.fullmatch(r"[^\s@]+\s?@\s?[^\s@]+", found) is not None
+        return SPACED_EMAIL.fullmatch(found) is not None
     if kind == "ip":
         parts = re.findall(r"[0-9]+", found)
         return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
@@ -133,6 +210,24 @@ def _plausible(kind: str, found: str) -> bool:
     return 9 <= len(digits) <= 15 and found[0] in "+(0" and digits != found
 
 
+def _whole(kind: str, text: str, begin: int, end: int, done: int) -> tuple[int, int]:
+    """The span grown to whole words or numbers, from ``done`` on, without punctuation at its ends."""
+    part = LOCAL_END if kind == "email" else DIGIT
+    while begin > done and part.match(text[begin - 1]):
+        begin -= 1
+    while end < len(text) and part.match(text[end]):
+        end += 1
+    if kind == "phone" and begin > done and text[begin - 1] in "+(":
+        begin -= 1 + (begin - 1 > done and text[begin - 2:begin] == "(+")
+    if kind == "email" and (address := SPACED_EMAIL.search(text, begin, end)):
+        begin, end = address.span()
+    while end > begin and not text[end - 1].isalnum():
+        end -= 1
+    while begin < end and not (text[begin].isalnum() or kind == "phone" and text[begin] in "+("):
+        begin += 1
+    return begin, end
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, str, int]]]:
     """Spans the tagger finds, its windows reconciled over each whole text.
 
@@ -155,16 +250,20 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, str,
                 if STRIDE // 2 <= k < STRIDE // 2 + STRIDE:
                     own.pop(start + int(k), None)
     for i, own in merged.items():
-        places, begin = sorted(own), None
-        for at, place in enumerate(places):
-            kind = (own[place] - 1) // 2
-            begin = place if begin is None else begin
-            after = places[at + 1] if at + 1 < len(places) else None
-            if after != place + 1 or own[after] % 2 == 1 or (own[after] - 1) // 2 != kind:
-                text = texts[i][begin:place + 1]
-                if _plausible(KINDS[kind], text):
-                    found[i].append((begin, KINDS[kind], place + 1))
-                begin = None
+        places, begin, done = sorted(own), 0, 0
+        for at, place in enumerate(places, 1):
+            if at < len(places) and places[at] == place + 1 and own[place + 1] % 2 == 0:
+                continue
+            # Where a span lies is surer than its kind: the kinds are tried by their share of the tags.
+            votes = Counter((own[k] - 1) // 2 for k in places[begin:at])
+            for kind in sorted(range(len(KINDS)), key=lambda k: -votes[k]):
+                if place < done:
+                    break
+                start, end = _whole(KINDS[kind], texts[i], max(places[begin], done), place + 1, done)
+                if _plausible(KINDS[kind], texts[i][start:end]):
+                    found[i].append((start, KINDS[kind], end))
+                    done = end
+            begin = at
     return found
 
 

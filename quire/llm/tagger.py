@@ -101,9 +101,10 @@ class Tagger:
         found = {"move": pairs, "bias": error.sum((0, 1)),
                  "out": np.einsum("twh,twk->hk", both, error)}
         above = error @ weights["out"].T
+        which = np.eye(CLASSES)[chars.ravel()]
         for part, way in enumerate(kept):
             own = weights[f"own_{way}"]
-            d_in, d_own = np.zeros_like(weights[f"in_{way}"]), np.zeros_like(own)
+            d_own, all_gates = np.zeros_like(own), np.empty((length, windows, 4 * size))
             d_state = d_cell = np.zeros((windows, size))
             for t, opened, new, before, previous, shown in reversed(kept[way]):
                 d_state = d_state + above[t, :, part * size:(part + 1) * size]
@@ -113,27 +114,29 @@ class Tagger:
                                           d_cell * before * gate_keep * (1 - gate_keep),
                                           d_state * shown * gate_out * (1 - gate_out),
                                           d_cell * gate_in * (1 - new ** 2)], axis=1)
-                np.add.at(d_in, chars[t], d_gates)
+                all_gates[t] = d_gates
                 d_own += previous.T @ d_gates
                 d_state, d_cell = d_gates @ own.T, d_cell * gate_keep
-            found[f"in_{way}"], found[f"own_{way}"] = d_in, d_own
+            found[f"in_{way}"] = which.T @ all_gates.reshape(-1, 4 * size)
+            found[f"own_{way}"] = d_own
         return {name: value / windows for name, value in found.items()}
 
     def fit(self, chars: np.ndarray, tags: np.ndarray, rounds: int = 8, batch: int = 128,
             rate: float = 0.03, seed: int = 7) -> "Tagger":
-        """Train on labelled windows with Adam."""
+        """Train on labelled windows with Adam; the rate falls to a twentieth along the way."""
         draw = np.random.default_rng(seed)
         mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
         square = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        step = 0
+        step, steps = 0, rounds * -(-len(chars) // batch)
         for _ in range(rounds):
             order = draw.permutation(len(chars))
             for at in range(0, len(order), batch):
                 part, step = order[at:at + batch], step + 1
+                now = rate * (1 - 0.95 * step / steps)
                 for name, slope in self._gradients(chars[part], tags[part]).items():
                     slope = np.clip(slope, -5, 5)
                     mean[name] = 0.9 * mean[name] + 0.1 * slope
                     square[name] = 0.99 * square[name] + 0.01 * slope ** 2
-                    self.weights[name] -= (rate * mean[name] / (1 - 0.9 ** step)
+                    self.weights[name] -= (now * mean[name] / (1 - 0.9 ** step)
                                            / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8))
         return self

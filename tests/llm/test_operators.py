@@ -103,6 +103,38 @@ def test_personal_data_spans_and_masks(docs):
     assert masked.text.endswith("write to [EMAIL] or [IP] now") and masked.key == "x"
 
 
+def made_up_number(draw: np.random.Generator, digits: int) -> str:
+    """A number that passes the card check."""
+    body = "".join(map(str, draw.integers(1, 10, digits - 1)))
+    return next(body + str(last) for last in range(10) if personal_data.passes_luhn(body + str(last)))
+
+
+def test_tagger_finds_other_spellings_and_leaves_clean_texts_alone(spark):
+    # All addresses and numbers are made up for the test.
+    draw = np.random.default_rng(11)
+
+    def data(kind: str) -> str:
+        name, part = draw.choice(WORDS, 4), draw.integers(2, 250, 4)
+        card = made_up_number(draw, 16)
+        return {"email": f"{name[0]}.{name[1]}@{name[2]}.example.org", "ip": ".".join(map(str, part)),
+                "card": "-".join(card[i:i + 4] for i in range(0, 16, 4)),
+                "phone": f"+{part[0] % 90 + 10} {part[1] + 100} {part[2] + 100} {part[3] + 1000}"}[kind]
+
+    clean = lambda i: f"{prose(i, 12)} in {1900 + i % 100} about {i * 37}.{i % 10} of {i * 911:,} {prose(i + 1, 12)}"
+    texts = [(i, f"{prose(i, 15)} {data(personal_data.KINDS[i % 4])} {prose(i + 9, 15)}" if i % 3 else clean(i))
+             for i in range(900)]
+    tagger = personal_data.train_tagger(spark.createDataFrame(texts, "doc_id long, text string"))
+    found = 0
+    for i in range(200):
+        kind = personal_data.KINDS[i % 4]
+        other = personal_data.respelled(kind, data(kind), draw)
+        text = f"{prose(2000 + i, 15)} {other} {prose(3000 + i, 15)}"
+        spans = personal_data.spans_of([text], tagger)[0]
+        found += any(s["kind"] == kind and text[s["start"]:s["end"]] == other for s in spans)
+    assert found >= 140
+    assert not any(personal_data.spans_of([clean(i) for i in range(5000, 5300)], tagger))
+
+
 def test_vectors_link_as_by_brute_force(spark):
     draw = np.random.default_rng(2)
     base = draw.normal(size=(60, 16))
