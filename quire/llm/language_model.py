@@ -1,23 +1,24 @@
 """A hierarchical Pitman-Yor language model that scores every document.
 
-Every context has a restaurant whose tables are customers of one shared parent,
-the restaurant of single words.  Frequent words are contexts of their own, the
-start of a text is one, and all other words share one.  Gibbs sampling seats the
-customers of one word in one restaurant again, given all others, and the
-predictive terms are averaged over the samples after a burn-in.
+Every word, and the start of a text, is a context with a restaurant of its own,
+whose tables are customers of one shared parent, the restaurant of single words.
+Gibbs sampling seats the customers of one word in one restaurant again, given all
+others, and the predictive terms are averaged over the samples after a burn-in.
 
 Counting and scoring work in blocks of neighbouring documents.  A block asks for
-the words it holds, so no task and no broadcast ever has the whole model.  Words
-are spread over tasks by hash; a task seats the restaurants' customers for its
-own words and takes the totals of all words from its share of them.  The totals
-used for scoring are exact, so the probabilities of all words add up to one.
+the words and word pairs it holds, so no task and no broadcast ever has the whole
+model.  Words are spread over tasks by hash; a task seats the restaurants'
+customers for its own words and takes the totals of all words from its share of
+them.  The totals used for scoring are exact, so the probabilities of all words
+add up to one.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count as count_up
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,8 @@ from quire.session import work_path
 
 #: Stands for the end of a text, and as a context for its start; no word contains it.
 END = b"\n"
-START, OTHER, TOTALS = 0, 1, -1
+#: What a row of the seated model tells: of a pair, a word, a context or all words.
+PAIR, WORD, CONTEXT, ALL = range(4)
 #: Probabilities computed at once while seating.
 CELLS = 1 << 20
 
@@ -46,8 +48,6 @@ class PitmanYor:
     word_strength: float = 1.0
     burn_in: int = 2
     samples: int = 3
-    #: Words that make up at least this share of all tokens are contexts of their own.
-    context_share: float = 0.01
     #: Up to so many customers of a word in a restaurant, tables follow their exact distribution.
     exact: int = 512
     block_docs: int = 8192
@@ -118,14 +118,14 @@ def seat(customers: np.ndarray, new_weight: np.ndarray, seatings: np.ndarray,
     nearly a Poisson number, as the distribution itself, where they are few.
     """
     most = len(seatings) - 1
-    few = np.where(customers <= most, customers, 0)
     tables = (customers == 1).astype(np.int64)
     log_weight = np.log(np.broadcast_to(new_weight, customers.shape))
-    order = np.argsort(few, kind="stable")
-    ends = np.cumsum(np.bincount(few, minlength=most + 1))
+    few = np.flatnonzero((customers > 1) & (customers <= most))
+    order = few[np.argsort(customers[few], kind="stable")]
+    ends = np.cumsum(np.bincount(customers[few], minlength=most + 1))
     for size in np.flatnonzero(np.diff(ends)) + 1:
         dishes, taken = order[ends[size - 1]:ends[size]], np.arange(1, size + 1)
-        for at in range(0, len(dishes) if size > 1 else 0, CELLS // size):
+        for at in range(0, len(dishes), CELLS // size):
             here = dishes[at:at + CELLS // size]
             chance = log_weight[here, None] * taken + seatings[size, 1:size + 1]
             chance = np.exp(chance - chance.max(axis=1, keepdims=True))
@@ -147,7 +147,8 @@ def sample_tables(word: np.ndarray, context: np.ndarray, count: np.ndarray, cont
     """Average tables of each (word, context) and customers and tables of each word above them.
 
     ``word`` numbers the words from 0.  ``share`` is the part of all words that
-    these are.
+    these are.  Words are dealt by hash, so the tables that the other words here
+    have in a restaurant are that share of all others' tables on average.
     """
     draw = np.random.default_rng(rules.seed)
     seatings = log_seatings(rules.discount, rules.exact)
@@ -162,8 +163,8 @@ def sample_tables(word: np.ndarray, context: np.ndarray, count: np.ndarray, cont
                 / (words / share + 1))
         parent = ((customers - rules.word_discount * above + base)
                   / (rules.word_strength + customers.sum() / share))
-        everywhere = np.bincount(context, tables, contexts) / share
-        weight = (rules.strength + rules.discount * everywhere[context]) * parent[word]
+        others = (np.bincount(context, tables, contexts)[context] - tables) / share
+        weight = (rules.strength + rules.discount * (tables + others)) * parent[word]
         tables = seat(count, weight, seatings, draw)
         customers = np.bincount(word, tables, words).astype(np.int64)
         above = seat(customers, base, word_seatings, draw)
@@ -173,34 +174,29 @@ def sample_tables(word: np.ndarray, context: np.ndarray, count: np.ndarray, cont
     return tuple(means)
 
 
-def frequent_words(texts: DataFrame, share: float) -> list[bytes]:
-    """Words that make up at least ``share`` of the tokens, of which there are at most 1/share.
+def numbered_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the distinct words, every token's place among them and every text's tokens.
 
-    A batch reports words that reach a tenth of that share in it, so that what a
-    frequent word may lose in the count is small.
+    The first key is the end's, so place 0 ends a text and, as a context, starts the next.
     """
+    numbers: defaultdict[bytes, int] = defaultdict(count_up(1).__next__, {END: 0})
+    tokens, sizes = [], np.zeros(len(texts), np.int64)
+    for i, text in enumerate(texts):
+        words = ascii_lower_words(text)
+        words.append(END)
+        tokens.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+        sizes[i] = len(words)
+    keys = np.fromiter(map(word_key, numbers), np.int64, len(numbers))
+    return keys, np.concatenate(tokens or [np.zeros(0, np.int32)]).astype(np.int64), sizes
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: Counter = Counter()
-            for text in batch["text"]:
-                seen.update(ascii_lower_words(text.as_py()))
-            total = seen.total() + batch.num_rows
-            often = [(word, n) for word, n in seen.items() if n >= share / 10 * total]
-            words, counts = zip(*often, (END, total))
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()),
-                                              pa.array(counts, pa.int64())], ["word", "n"])
-
-    # The end's row holds the number of all tokens and so comes first.
-    total, *often = (texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word")
-                     .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
-                     .limit(int(1 / share) + 1).collect()) or [None]
-    return sorted(bytes(row.word) for row in often if row.n >= share * total.n)
-
-
-def _with_blocks(docs: DataFrame, size: int) -> DataFrame:
-    """Documents with ``block``: neighbours by doc_id, about ``size`` of them."""
-    blocks = -(-docs.count() // size)
+
+def word_pairs(token: np.ndarray, words: int) -> np.ndarray:
+    """Every token with the one before it, as token * words + context."""
+    return token * words + np.concatenate([[0], token])[:-1]
+
+
+def _with_blocks(docs: DataFrame, blocks: int) -> DataFrame:
+    """Documents with ``block``: neighbours by doc_id, in about ``blocks`` equal parts."""
     edges = docs.approxQuantile("doc_id", [i / blocks for i in range(1, blocks)], 0.2 / blocks) \
         if blocks > 1 else []
     limits = np.array(sorted(set(edges)))
@@ -225,112 +221,132 @@ def score_documents(docs: DataFrame, held_out: Column, rules: PitmanYor = Pitman
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    frequent = frequent_words(texts.where("not held_out"), rules.context_share)
-    context_of = {word: i for i, word in enumerate(frequent, OTHER + 1)} | {END: START}
-    contexts = len(frequent) + 2
-    blocks = _with_blocks(texts, rules.block_docs)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def tokens(text: str | None) -> tuple[list[bytes], list[int]]:
-        words = ascii_lower_words(text)
-        words.append(END)
-        before = [context_of.get(word, OTHER) for word in words]
-        return words, [START, *before[:-1]]
+    n_blocks = -(-texts.count() // rules.block_docs)
+    blocks = _with_blocks(texts, n_blocks)
+    # A task seats about as many pairs as a block asks for.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(block: int, seen: Counter, asked: Counter) -> pa.RecordBatch:
-            keys = {word: word_key(word) for _, word in (seen.keys() | asked.keys())}
-            pairs = list(seen.keys() | asked.keys())
+        def rows(block: int, held: list[tuple[str | None, bool]]) -> pa.RecordBatch:
+            keys, token, sizes = numbered_words([text for text, _ in held])
+            trained = np.repeat([not left_out for _, left_out in held], sizes)
+            pairs, pair = np.unique(word_pairs(token, len(keys)), return_inverse=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array([keys[word] for _, word in pairs], pa.int64()),
-                 pa.array([context for context, _ in pairs], pa.int16()),
-                 pa.array([seen.get(pair, 0) for pair in pairs], pa.int32()),
+                [pa.array(keys[pairs // len(keys)]), pa.array(keys[pairs % len(keys)]),
+                 pa.array(np.bincount(pair, trained, len(pairs)).astype(np.int32)),
                  pa.array(np.full(len(pairs), block, np.int32))], ["key", "context", "n", "block"])
 
-        held: dict[int, tuple[Counter, Counter]] = {}
+        held: dict[int, list[tuple[str | None, bool]]] = {}
+        size: dict[int, int] = {}
         for batch in batches:
             for text, left_out, block in zip(*(batch[name].to_pylist() for name in
                                                ("text", "held_out", "block"))):
-                words, before = tokens(text)
-                held.setdefault(block, (Counter(), Counter()))[left_out].update(zip(before, words))
-                if sum(map(len, held[block])) > 1_000_000:
-                    yield rows(block, *held.pop(block))
+                held.setdefault(block, []).append((text, left_out))
+                size[block] = size.get(block, 0) + len(text or "")
+                if size[block] > 1 << 24:
+                    size.pop(block)
+                    yield rows(block, held.pop(block))
         for block in list(held):
-            yield rows(block, *held.pop(block))
+            yield rows(block, held.pop(block))
 
     def seat_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
         table = pa.Table.from_batches(batches)
-        key, context, n, block = (table[name].to_numpy() for name in ("key", "context", "n", "block"))
+        key, place, n, block = (table[name].to_numpy() for name in ("key", "context", "n", "block"))
         words, word = np.unique(key, return_inverse=True)
-        entries, entry = np.unique(word * contexts + context, return_inverse=True)
+        places, place = np.unique(place, return_inverse=True)
+        entries, entry = np.unique(word * len(places) + place, return_inverse=True)
         count = np.bincount(entry, n, len(entries)).astype(np.int64)
         total = np.bincount(word, n, len(words)).astype(np.int64)
         # Words and pairs seen in held-out texts alone have no customers.
         trained, known = np.flatnonzero(count), np.cumsum(total > 0) - 1
-        own, place = entries[trained] // contexts, entries[trained] % contexts
-        tables, customers, above = sample_tables(known[own], place, count[trained], contexts,
+        own, place = entries[trained] // len(places), entries[trained] % len(places)
+        tables, customers, above = sample_tables(known[own], place, count[trained], len(places),
                                                  1 / parts, rules)
         rest = np.zeros(len(entries))
         rest[trained] = count[trained] - rules.discount * tables
         parent = np.zeros(len(words))
         parent[total > 0] = customers - rules.word_discount * above
-        names = ["block", "key", "context", "total", "rest", "parent"]
-        kinds = [np.int32, np.int64, np.int16, np.int64, np.float32, np.float32]
-        pairs = np.unique(np.stack([block, entry]), axis=1)
-        at = entries[pairs[1]] // contexts
-        asked = (pairs[0], words[at], entries[pairs[1]] % contexts, total[at], rest[pairs[1]], parent[at])
-        yield pa.RecordBatch.from_arrays([pa.array(x.astype(k)) for x, k in zip(asked, kinds)], names)
-        # Totals of this task: for each context customers and tables, for all words the same above.
-        own_counts = np.bincount(place, count[trained], contexts)
-        own_tables = np.bincount(place, tables, contexts)
-        sums = [(TOTALS, 0, c, own_counts[c], own_tables[c], 0) for c in range(contexts)]
-        sums.append((TOTALS, 0, contexts, len(customers), customers.sum(), above.sum()))
-        yield pa.RecordBatch.from_arrays([pa.array(np.array(x, k)) for x, k in
-                                          zip(zip(*sums), kinds)], names)
+        names = ["kind", "block", "key", "context", "total", "value"]
+        kinds = [np.int8, np.int32, np.int64, np.int64, np.int64, np.float64]
+
+        def rows(*columns: np.ndarray | float) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x.astype(k)) for x, k in zip(
+                np.broadcast_arrays(*columns), kinds)], names)
+
+        asked, at = np.unique(block.astype(np.int64) * len(entries) + entry, return_inverse=True)
+        in_block = np.bincount(at, n, len(asked))
+        # A block knows by itself what it holds once and no other text has.
+        told = count[asked % len(entries)] > (in_block == 1)
+        asked = asked[told]
+        block_of, entry = asked // len(entries), asked % len(entries)
+        yield rows(PAIR, block_of, words[entries[entry] // len(places)],
+                   places[entries[entry] % len(places)], 0, rest[entry])
+        asked = np.unique(block.astype(np.int64) * len(words) + word)
+        word = asked % len(words)
+        yield rows(WORD, asked // len(words), words[word], 0, total[word], parent[word])
+        # Totals of this task: the tables of each context, and for all words the same above.
+        yield rows(CONTEXT, -1, places, 0, 0, np.bincount(place, tables, len(places)))
+        yield rows(ALL, -1, np.arange(3), 0, total.sum(),
+                   np.array([len(customers), customers.sum(), above.sum()]))
 
     stored = work_path(spark, "word-seating")
-    (blocks.mapInArrow(count, "key long, context short, n int, block int").repartition(parts, "key")
-     .mapInArrow(seat_words, "block int, key long, context short, total long, rest float, parent float")
-     .write.parquet(stored))
+    (blocks.mapInArrow(count, "key long, context long, n int, block int").repartition(parts, "key")
+     .mapInArrow(seat_words, "kind byte, block int, key long, context long, total long, value double")
+     .write.option("compression", "zstd").parquet(stored))
     seated = spark.read.parquet(stored)
-    sums = (seated.where(F.col("block") == TOTALS).groupBy("context")
-            .agg(F.sum("total").alias("a"), F.sum("rest").alias("b"), F.sum("parent").alias("c"))
-            .toPandas().set_index("context").reindex(range(contexts + 1), fill_value=0))
-    customers, tables = sums["a"].to_numpy()[:-1], sums["b"].to_numpy()[:-1]
-    vocabulary, sent, above = (float(x) for x in sums.iloc[-1])
-    train_tokens = int(customers.sum())
-    backing = (rules.strength + rules.discount * tables) / (rules.strength + customers)
+    sums = {r.key: r for r in seated.where(F.col("kind") == ALL).groupBy("key").agg(
+        F.sum("total").alias("total"), F.sum("value").alias("value")).collect()}
+    vocabulary, sent, above = (sums[i].value if sums else 0.0 for i in range(3))
+    train_tokens = sums[0].total if sums else 0
     unseen = (rules.word_strength + rules.word_discount * above) / (vocabulary + 1)
+    # A word is followed as often as it occurs, so only the tables of contexts are summed.
+    tables = (seated.where(F.col("kind") == CONTEXT).groupBy("key")
+              .agg(F.sum("value").alias("tables")))
+    model = (seated.where(F.col("kind") == WORD).join(tables, "key", "left")
+             .select("block", "key", "context", "total", "value", F.coalesce("tables", F.lit(0.0))
+                     .alias("tables"))
+             .unionByName(seated.where(F.col("kind") == PAIR).select(
+                 "block", "key", "context", F.lit(-1).cast("long").alias("total"), "value",
+                 F.lit(0.0).alias("tables"))))
 
     def score(texts: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        model = model.sort_values(["key", "context"])
-        keys, first = np.unique(model["key"].to_numpy(), return_index=True)
-        total = model["total"].to_numpy()[first]
-        place = model["context"].to_numpy()
-        pair = np.searchsorted(keys, model["key"].to_numpy()) * contexts + place
-        parent = (model["parent"].to_numpy(np.float64) + unseen) / (rules.word_strength + sent)
-        chance = np.log10(model["rest"].to_numpy(np.float64) / (rules.strength + customers[place])
-                          + backing[place] * parent)
+        keys, token, sizes = numbered_words(texts["text"].tolist())
+        if not len(sizes):
+            return pd.DataFrame({name: [] for name in scores_of})
+        order = np.argsort(keys)
+
+        def places(column: str, rows: np.ndarray) -> np.ndarray:
+            return order[np.searchsorted(keys, model[column].to_numpy()[rows], sorter=order)]
+
+        of_pair = model["total"].to_numpy() < 0
+        value, word = model["value"].to_numpy(), places("key", ~of_pair)
+        total, parent, tables = (np.zeros(len(keys)) for _ in range(3))
+        total[word] = model["total"].to_numpy()[~of_pair]
+        parent[word] = value[~of_pair]
+        tables[word] = model["tables"].to_numpy()[~of_pair]
+        pairs, pair = np.unique(word_pairs(token, len(keys)), return_inverse=True)
+        trained = np.repeat(~texts["held_out"].to_numpy(bool), sizes)
+        rest = np.where(np.bincount(pair, trained, len(pairs)) == 1, 1 - rules.discount, 0.0)
+        told = places("key", of_pair) * len(keys) + places("context", of_pair)
+        rest[np.searchsorted(pairs, told)] = value[of_pair]
+        before = pairs % len(keys)
+        parent = (parent + unseen) / (rules.word_strength + sent)
+        chance = np.log10((rest + (rules.strength + rules.discount * tables[before])
+                           * parent[pairs // len(keys)]) / (rules.strength + total[before]))
         base = np.log10((total + 0.1) / (train_tokens + 0.1 * (vocabulary + 1)))
-        numbers: dict[bytes, int] = {}
-        rows = []
-        for text in texts["text"]:
-            words, before = tokens(text)
-            new = list(set(words).difference(numbers))
-            numbers.update(zip(new, np.searchsorted(keys, [word_key(word) for word in new]).tolist()))
-            which = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-            found = np.searchsorted(pair, which * contexts + np.array(before))
-            rows.append((len(words), int((total[which] > 0).sum()), float(base[which].sum()),
-                         float(chance[found].sum())))
-        n_tokens, n_known, base_score, scores = zip(*rows) if rows else ((),) * 4
+        starts = np.cumsum(sizes) - sizes
         return pd.DataFrame({"doc_id": texts["doc_id"], "held_out": texts["held_out"],
-                             "n_tokens": n_tokens, "n_known": n_known, "train_tokens": train_tokens,
-                             "base_score": base_score, "score": scores})
-
-    scored = (blocks.groupBy("block").cogroup(seated.where(F.col("block") != TOTALS).groupBy("block"))
+                             "n_tokens": sizes,
+                             "n_known": np.add.reduceat((total[token] > 0).astype(np.int64), starts),
+                             "train_tokens": train_tokens,
+                             "base_score": np.add.reduceat(base[token], starts),
+                             "score": np.add.reduceat(chance[pair], starts)})
+
+    scores_of = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    scored = (blocks.groupBy("block").cogroup(model.groupBy("block"))
               .applyInPandas(score, "doc_id long, held_out boolean, n_tokens long, n_known long, "
                                     "train_tokens long, base_score double, score double"))
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

@@ -292,6 +292,27 @@ def test_language_model_is_a_distribution_over_words(spark):
     assert 10 ** scored[101 + len(WORDS)].score < 1
 
 
+def test_language_model_knows_what_follows_rare_words(spark):
+    """Each of 400 words is always followed by one other: the model expects it, and no other."""
+    texts = [(i, " ".join(f"a{j % 400} b{j % 400}" for j in range(i * 7, i * 7 + 50)), False)
+             for i in range(200)]
+    texts += [(1000, "a5 b5 a77 b77", True), (1001, "a5 b77 a77 b5", True)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, held boolean")
+    rows = {r.doc_id: r for r in language_model.score_documents(table, F.col("held")).collect()}
+    assert rows[1000].base_score == pytest.approx(rows[1001].base_score)
+    assert rows[1000].score > rows[1001].score + 4
+
+
+def test_language_model_scores_do_not_depend_on_blocks(spark):
+    texts = [(i, prose(i, 60) + f" once{i}", i % 5 == 0) for i in range(60)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, held boolean")
+    small, large = ({r.doc_id: (r.base_score, r.score, r.n_known) for r in language_model.score_documents(
+        table, F.col("held"), rules).collect()}
+        for rules in (language_model.PitmanYor(block_docs=30), language_model.PitmanYor()))
+    assert small.keys() == large.keys() and len(small) == 60
+    assert all(small[i] == pytest.approx(large[i]) for i in small)
+
+
 def test_preferences_share_their_first_turns(spark):
     turns = [(1, side, 0, "user", "hello") for side in (True, False)]
     turns += [(1, True, 1, "assistant", "good"), (1, False, 1, "assistant", None), (2, True, 0, None, "x")]
