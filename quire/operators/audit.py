@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quire.operators.consolidate import FLAG_FALSE, FLAG_TRUE
 from quire.operators.resolve import ALIAS_KEY
 from quire.operators.sizing import broadcast_if_small
+from quire.session import checkpoint_dir
 
 
 def _lines_per_pair(entries: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -80,16 +81,20 @@ def duplicate_lines(entries: DataFrame) -> DataFrame:
 
     A first pass counts a 64-bit hash of each line, so only eight bytes per
     line are shuffled; the lines whose hash occurs twice (the duplicates and
-    rare hash collisions) are then grouped on their full content.
+    rare hash collisions) are then grouped on their full content.  The repeated
+    hashes are stored before they meet the lines: few of them are sent to all
+    lines, which then stay in place, and for many the lines are shuffled once,
+    by hash and without a sort.
     """
     content = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in entries.columns],
                          *[F.col(c).isNull() for c in entries.columns])
     hashed = entries.withColumn("_h", content)
+    checkpoint_dir(entries.sparkSession)
     repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("_h"))
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
-    return (candidates.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1))
+                .where(F.col("_n") > 1).select("_h").checkpoint(eager=True))
+    candidates = hashed.join(broadcast_if_small(repeated.hint("shuffle_hash")), "_h", "left_semi")
+    return (candidates.groupBy("_h", *entries.columns).agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > 1).drop("_h"))
 
 
 def reused_row_ids(entries: DataFrame) -> DataFrame:
