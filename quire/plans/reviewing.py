@@ -157,7 +157,8 @@ def apply_reviews(spark: SparkSession, data_dir: str, store_root: str | None = N
                   ) -> DataFrame:
     """Items after accepted approvals; the last accepted approval of an item wins."""
     cat = Catalogue.from_dir(spark, data_dir)
-    items = rev.apply_reviews(cat.items_plan(), cat.judged_reviews)
+    approvals = cat.judged_reviews.where(F.col("op") == rev.APPROVE)
+    items = cat.changed_items(rev.latest_changes(approvals))
     return _publish_items(cat, items, "approvals", store_root, op=rev.APPROVE)
 
 
@@ -165,8 +166,7 @@ def undo_approvals(spark: SparkSession, data_dir: str, store_root: str | None =
                    ) -> DataFrame:
     """Items after the approvals, with every unapproved item marked not finished."""
     cat = Catalogue.from_dir(spark, data_dir)
-    applied = rev.apply_reviews(cat.items_plan(), cat.judged_reviews)
-    items = rev.undo_approvals(applied, cat.reviews)
+    items = cat.changed_items(rev.undoing_changes(cat.judged_reviews))
     return _publish_items(cat, items, "undo", store_root)
 
 

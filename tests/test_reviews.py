@@ -14,6 +14,7 @@ from quire.operators import consolidate as con
 from quire.operators import resolve as res
 from quire.operators import reviews as rev
 from quire.plans import reviewing as plan
+from quire.plans.catalogue import Catalogue
 from test_consolidation import ALIASES, ENTRIES, INSTITUTIONS
 
 T0 = dt.datetime(2024, 1, 1)
@@ -128,3 +129,22 @@ def test_replay_writes_beside_and_quarantines(spark, small_dir, scratch):
     assert rejected.count() > 0
     again = plan.replay_reviews(spark, small_dir, store_root=scratch)
     assert sql_check.spark_rows(items.orderBy("id")) == sql_check.spark_rows(again.orderBy("id"))
+
+
+def test_reviews_meet_the_numbered_groups_not_the_built_items(spark, small_dir):
+    """The last join of the items' plan is with their places: the reviews came in before."""
+    cat = Catalogue.from_dir(spark, small_dir)
+    for changes in (rev.latest_changes(cat.judged_reviews), rev.undoing_changes(cat.judged_reviews)):
+        plan = cat.changed_items(changes)._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join " in line]
+        assert "Inner" in joins[0] and "repo_id" in joins[0]
+        assert any("LeftOuter" in line and "(id#" in line for line in joins[1:])
+
+
+def test_undoing_changes_equal_undoing_after_approving(spark, small_dir):
+    cat = Catalogue.from_dir(spark, small_dir)
+    want = rev.undo_approvals(rev.apply_reviews(cat.built_items, cat.judged_reviews), cat.reviews)
+    got = cat.changed_items(rev.undoing_changes(cat.judged_reviews))
+    columns = ["id", "finished", *schemas.EDITABLE_FIELDS]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(
+        map(str, want.select(columns).collect()))
