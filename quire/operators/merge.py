@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators import consolidate as con
+from quire.operators.sizing import broadcast_if_small
 
 
 def split_manuscripts(groups: DataFrame) -> DataFrame:
@@ -32,15 +33,29 @@ def rename_united(rows: DataFrame, united: DataFrame, column: str) -> DataFrame:
             .withColumn(column, F.coalesce("_united", column)).select(*rows.columns))
 
 
+def _targets(united: DataFrame) -> DataFrame:
+    # Few items are split; with their ids sent to all built items, those stay in place.
+    return broadcast_if_small(
+        united.select(F.col("id").alias("_united"), F.explode("item_ids").alias("id")))
+
+
 def merge_items(built: DataFrame, united: DataFrame) -> DataFrame:
     """Built items with the ``united`` ones in place of those they unite.
 
     Only values that consolidation builds are read: edits belong to the reviews
     and are applied afterwards.
     """
-    targets = united.select(F.col("id").alias("_united"), F.explode("item_ids").alias("id"))
-    parts = built.join(targets, "id").withColumn("id", F.col("_united"))
-    alone = built.join(targets, "id", "left_anti")
+    return con.conform_items(single_items(built, united)).unionByName(united_items(built, united))
+
+
+def single_items(built: DataFrame, united: DataFrame) -> DataFrame:
+    """Built items that are not united with others, with all their columns."""
+    return built.join(_targets(united), "id", "left_anti")
+
+
+def united_items(built: DataFrame, united: DataFrame) -> DataFrame:
+    """One item in place of those that each row of ``united`` names."""
+    parts = built.join(_targets(united), "id").withColumn("id", F.col("_united"))
 
     def variants(kind: int, column: str) -> DataFrame:
         return parts.select("id", F.lit(kind).alias("k"), F.explode(column).alias("v", "c"))
@@ -55,4 +70,4 @@ def merge_items(built: DataFrame, united: DataFrame) -> DataFrame:
         F.sort_array(F.flatten(F.collect_list("row_ids"))).alias("row_ids"))
     merged = values.join(con.variant_lists(counted, ["id"]), "id", "left").select(
         *values.columns, *con.variant_values())
-    return con.conform_items(alone).unionByName(con.conform_items(merged))
+    return con.conform_items(merged)
