@@ -11,6 +11,9 @@ model.  Words are spread over tasks by hash; a task seats the restaurants'
 customers for its own words and takes the totals of all words from its share of
 them.  The totals used for scoring are exact, so the probabilities of all words
 add up to one.
+
+Most pairs occur once, so there are nearly as many as words in the texts.  They
+travel as compressed arrays, and the answers about them in the same order alone.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ END = b"\n"
 PAIR, WORD, CONTEXT, ALL = range(4)
 #: Probabilities computed at once while seating.
 CELLS = 1 << 20
+#: Characters of a block that are counted at once.
+BLOCK_CHARS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -175,9 +180,9 @@ def sample_tables(word: np.ndarray, context: np.ndarray, count: np.ndarray, cont
 
 
 def numbered_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the distinct words, every token's place among them and every text's tokens.
+    """Keys of the distinct words in order, every token's place among them and every text's tokens.
 
-    The first key is the end's, so place 0 ends a text and, as a context, starts the next.
+    Every text, the last one too, has an end as its last token.
     """
     numbers: defaultdict[bytes, int] = defaultdict(count_up(1).__next__, {END: 0})
     tokens, sizes = [], np.zeros(len(texts), np.int64)
@@ -186,13 +191,56 @@ def numbered_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
         words.append(END)
         tokens.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
         sizes[i] = len(words)
-    keys = np.fromiter(map(word_key, numbers), np.int64, len(numbers))
-    return keys, np.concatenate(tokens or [np.zeros(0, np.int32)]).astype(np.int64), sizes
+    keys, place = np.unique(np.fromiter(map(word_key, numbers), np.int64, len(numbers)),
+                            return_inverse=True)
+    del numbers
+    return keys, place[np.concatenate(tokens or [np.zeros(0, np.int32)])], sizes
 
 
 def word_pairs(token: np.ndarray, words: int) -> np.ndarray:
-    """Every token with the one before it, as token * words + context."""
-    return token * words + np.concatenate([[0], token])[:-1]
+    """Every token with the one before it, as token * words + context; an end precedes a text."""
+    return token * words + np.roll(token, 1)
+
+
+def word_homes(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The task, of ``parts``, that seats each word."""
+    return (keys.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+
+
+def packed(*arrays: np.ndarray) -> bytes:
+    """The arrays' compressed bytes, one after another."""
+    return pa.compress(b"".join(a.tobytes() for a in arrays), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, *parts: tuple[type, int]) -> list[np.ndarray]:
+    """The arrays of :func:`packed`, each given by type and length."""
+    ends = np.cumsum([np.dtype(kind).itemsize * size for kind, size in parts])
+    data = pa.decompress(data, int(ends[-1]), "zstd", asbytes=True)
+    return [np.frombuffer(data, kind, size, int(end) - np.dtype(kind).itemsize * size)
+            for (kind, size), end in zip(parts, ends)]
+
+
+def packed_pairs(keys: np.ndarray, pairs: np.ndarray, n: np.ndarray, parts: int
+                 ) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """Per home of words: its words, contexts and pairs (their numbers), and the packed pairs."""
+    home = word_homes(keys, parts)[pairs // len(keys)]
+    order = np.argsort(home, kind="stable")
+    ends = np.cumsum(np.bincount(home, minlength=parts))
+    for part in np.flatnonzero(np.diff(ends, prepend=0)):
+        own = order[ends[part - 1] if part else 0:ends[part]]
+        words, followed = np.unique(pairs[own] // len(keys), return_counts=True)
+        contexts, context = np.unique(pairs[own] % len(keys), return_inverse=True)
+        yield (part, len(words), len(contexts), len(own), packed(
+            keys[words], keys[contexts], followed.astype(np.int32), context.astype(np.int32),
+            n[own].astype(np.int32)))
+
+
+def unpacked_pairs(words: int, contexts: int, pairs: int, data: bytes) -> tuple[np.ndarray, ...]:
+    """Word key, context key and count of every pair of :func:`packed_pairs`."""
+    word, place, followed, context, n = unpacked(
+        data, (np.int64, words), (np.int64, contexts), (np.int32, words), (np.int32, pairs),
+        (np.int32, pairs))
+    return np.repeat(word, followed), place[context], n
 
 
 def _with_blocks(docs: DataFrame, blocks: int) -> DataFrame:
@@ -231,10 +279,12 @@ def score_documents(docs: DataFrame, held_out: Column, rules: PitmanYor = Pitman
             keys, token, sizes = numbered_words([text for text, _ in held])
             trained = np.repeat([not left_out for _, left_out in held], sizes)
             pairs, pair = np.unique(word_pairs(token, len(keys)), return_inverse=True)
+            n = np.bincount(pair, trained, len(pairs))
+            del token, trained, pair
+            asked = [(block, *row) for row in packed_pairs(keys, pairs, n, parts)]
             return pa.RecordBatch.from_arrays(
-                [pa.array(keys[pairs // len(keys)]), pa.array(keys[pairs % len(keys)]),
-                 pa.array(np.bincount(pair, trained, len(pairs)).astype(np.int32)),
-                 pa.array(np.full(len(pairs), block, np.int32))], ["key", "context", "n", "block"])
+                [pa.array(column, kind) for column, kind in zip(zip(*asked), [pa.int32()] * 5 + [pa.binary()])],
+                ["block", "home", "words", "contexts", "pairs", "data"])
 
         held: dict[int, list[tuple[str | None, bool]]] = {}
         size: dict[int, int] = {}
@@ -243,18 +293,23 @@ def score_documents(docs: DataFrame, held_out: Column, rules: PitmanYor = Pitman
                                                ("text", "held_out", "block"))):
                 held.setdefault(block, []).append((text, left_out))
                 size[block] = size.get(block, 0) + len(text or "")
-                if size[block] > 1 << 24:
+                if size[block] > BLOCK_CHARS:
                     size.pop(block)
                     yield rows(block, held.pop(block))
         for block in list(held):
             yield rows(block, held.pop(block))
 
     def seat_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
+        key, place, n, block = [], [], [], []
+        for batch in batches:
+            for row in batch.to_pylist():
+                for column, values in zip((key, place, n), unpacked_pairs(
+                        row["words"], row["contexts"], row["pairs"], row["data"])):
+                    column.append(values)
+                block.append(np.full(row["pairs"], row["block"], np.int32))
+        if not block:
             return
-        table = pa.Table.from_batches(batches)
-        key, place, n, block = (table[name].to_numpy() for name in ("key", "context", "n", "block"))
+        key, place, n, block = map(np.concatenate, (key, place, n, block))
         words, word = np.unique(key, return_inverse=True)
         places, place = np.unique(place, return_inverse=True)
         entries, entry = np.unique(word * len(places) + place, return_inverse=True)
@@ -269,32 +324,40 @@ def score_documents(docs: DataFrame, held_out: Column, rules: PitmanYor = Pitman
         rest[trained] = count[trained] - rules.discount * tables
         parent = np.zeros(len(words))
         parent[total > 0] = customers - rules.word_discount * above
-        names = ["kind", "block", "key", "context", "total", "value"]
-        kinds = [np.int8, np.int32, np.int64, np.int64, np.int64, np.float64]
-
-        def rows(*columns: np.ndarray | float) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x.astype(k)) for x, k in zip(
-                np.broadcast_arrays(*columns), kinds)], names)
-
-        asked, at = np.unique(block.astype(np.int64) * len(entries) + entry, return_inverse=True)
-        in_block = np.bincount(at, n, len(asked))
-        # A block knows by itself what it holds once and no other text has.
-        told = count[asked % len(entries)] > (in_block == 1)
-        asked = asked[told]
-        block_of, entry = asked // len(entries), asked % len(entries)
-        yield rows(PAIR, block_of, words[entries[entry] // len(places)],
-                   places[entries[entry] % len(places)], 0, rest[entry])
-        asked = np.unique(block.astype(np.int64) * len(words) + word)
+        home = int(word_homes(words[:1], parts)[0])
+
+        def rows(kind: int, *columns: np.ndarray | float, data: list[bytes] | None = None) -> pa.RecordBatch:
+            """Rows of one kind: block, key, total and value, and for pairs their packed values."""
+            columns = np.broadcast_arrays(*columns)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(columns[0]), kind, np.int8)),
+                 *(pa.array(x.astype(k)) for x, k in zip(columns, (np.int32, np.int64, np.int64, np.float64))),
+                 pa.array(data or [None] * len(columns[0]), pa.binary())],
+                ["kind", "block", "key", "total", "value", "data"])
+
+        # Every block gets the values of its pairs in the order of their keys.
+        asked = np.unique(block.astype(np.int64) * len(entries) + entry)
+        blocks, sizes = np.unique(asked // len(entries), return_counts=True)
+        answers = np.split(rest[asked % len(entries)], np.cumsum(sizes)[:-1])
+        yield rows(PAIR, blocks, home, sizes, 0, data=[packed(answer) for answer in answers])
+        asked, at = np.unique(block.astype(np.int64) * len(words) + word, return_inverse=True)
         word = asked % len(words)
-        yield rows(WORD, asked // len(words), words[word], 0, total[word], parent[word])
-        # Totals of this task: the tables of each context, and for all words the same above.
-        yield rows(CONTEXT, -1, places, 0, 0, np.bincount(place, tables, len(places)))
-        yield rows(ALL, -1, np.arange(3), 0, total.sum(),
+        # A block knows by itself the words that it holds once and no other text has.
+        told = total[word] > (np.bincount(at, n, len(asked)) == 1)
+        word = word[told]
+        yield rows(WORD, asked[told] // len(words), words[word], total[word], parent[word])
+        # Customers of each context who share a table with an earlier one, of this task's words.
+        shared = np.bincount(place, count[trained] - tables, len(places))
+        found = np.flatnonzero(shared)
+        yield rows(CONTEXT, -1, places[found], 0, shared[found])
+        # Totals of this task: words, and the customers and tables above them.
+        yield rows(ALL, -1, np.arange(3), total.sum(),
                    np.array([len(customers), customers.sum(), above.sum()]))
 
     stored = work_path(spark, "word-seating")
-    (blocks.mapInArrow(count, "key long, context long, n int, block int").repartition(parts, "key")
-     .mapInArrow(seat_words, "kind byte, block int, key long, context long, total long, value double")
+    (blocks.mapInArrow(count, "block int, home int, words int, contexts int, pairs int, data binary")
+     .repartitionById(parts, F.col("home"))
+     .mapInArrow(seat_words, "kind byte, block int, key long, total long, value double, data binary")
      .write.option("compression", "zstd").parquet(stored))
     seated = spark.read.parquet(stored)
     sums = {r.key: r for r in seated.where(F.col("kind") == ALL).groupBy("key").agg(
@@ -302,36 +365,36 @@ def score_documents(docs: DataFrame, held_out: Column, rules: PitmanYor = Pitman
     vocabulary, sent, above = (sums[i].value if sums else 0.0 for i in range(3))
     train_tokens = sums[0].total if sums else 0
     unseen = (rules.word_strength + rules.word_discount * above) / (vocabulary + 1)
-    # A word is followed as often as it occurs, so only the tables of contexts are summed.
-    tables = (seated.where(F.col("kind") == CONTEXT).groupBy("key")
-              .agg(F.sum("value").alias("tables")))
-    model = (seated.where(F.col("kind") == WORD).join(tables, "key", "left")
-             .select("block", "key", "context", "total", "value", F.coalesce("tables", F.lit(0.0))
-                     .alias("tables"))
-             .unionByName(seated.where(F.col("kind") == PAIR).select(
-                 "block", "key", "context", F.lit(-1).cast("long").alias("total"), "value",
-                 F.lit(0.0).alias("tables"))))
+    # A word is followed as often as it occurs, so only shared tables of contexts are summed.
+    shared = (seated.where(F.col("kind") == CONTEXT).groupBy("key")
+              .agg(F.sum("value").alias("shared")))
+    told = seated.where(F.col("kind") == WORD).join(shared, "key", "left")
+    columns = ["block", "key", "total", "value", "shared", "data"]
+    model = told.select(columns).unionByName(
+        seated.where(F.col("kind") == PAIR).withColumn("shared", F.lit(None).cast("double"))
+        .select(columns))
 
     def score(texts: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         keys, token, sizes = numbered_words(texts["text"].tolist())
         if not len(sizes):
             return pd.DataFrame({name: [] for name in scores_of})
-        order = np.argsort(keys)
-
-        def places(column: str, rows: np.ndarray) -> np.ndarray:
-            return order[np.searchsorted(keys, model[column].to_numpy()[rows], sorter=order)]
-
-        of_pair = model["total"].to_numpy() < 0
-        value, word = model["value"].to_numpy(), places("key", ~of_pair)
-        total, parent, tables = (np.zeros(len(keys)) for _ in range(3))
-        total[word] = model["total"].to_numpy()[~of_pair]
-        parent[word] = value[~of_pair]
-        tables[word] = model["tables"].to_numpy()[~of_pair]
-        pairs, pair = np.unique(word_pairs(token, len(keys)), return_inverse=True)
         trained = np.repeat(~texts["held_out"].to_numpy(bool), sizes)
-        rest = np.where(np.bincount(pair, trained, len(pairs)) == 1, 1 - rules.discount, 0.0)
-        told = places("key", of_pair) * len(keys) + places("context", of_pair)
-        rest[np.searchsorted(pairs, told)] = value[of_pair]
+        pairs, pair = np.unique(word_pairs(token, len(keys)), return_inverse=True)
+        # What no other text has is not told.
+        total = (np.bincount(token, trained, len(keys)) == 1).astype(np.float64)
+        parent, tables = total * (1 - rules.word_discount), total.copy()
+        of_pairs = model["data"].notna().to_numpy()
+        words = model[~of_pairs]
+        word = np.searchsorted(keys, words["key"].to_numpy(np.int64))
+        total[word], parent[word] = words["total"], words["value"]
+        tables[word] = words["total"] - words["shared"].astype(float).fillna(0)
+        home = word_homes(keys, parts)[pairs // len(keys)]
+        order = np.argsort(home, kind="stable")
+        starts = np.searchsorted(home[order], np.arange(parts))
+        rest = np.zeros(len(pairs))
+        for answer in model[of_pairs].itertuples():
+            at = starts[answer.key]
+            rest[order[at:at + answer.total]], = unpacked(answer.data, (np.float64, answer.total))
         before = pairs % len(keys)
         parent = (parent + unseen) / (rules.word_strength + sent)
         chance = np.log10((rest + (rules.strength + rules.discount * tables[before])

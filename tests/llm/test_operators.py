@@ -313,6 +313,21 @@ def test_language_model_scores_do_not_depend_on_blocks(spark):
     assert all(small[i] == pytest.approx(large[i]) for i in small)
 
 
+def test_language_model_packs_word_pairs():
+    """Pairs come back as they were, in the order of their keys, in far fewer bytes than 20 each."""
+    keys, token, _ = language_model.numbered_words([prose(i, 400) for i in range(200)])
+    pairs, n = np.unique(language_model.word_pairs(token, len(keys)), return_counts=True)
+    rows = list(language_model.packed_pairs(keys, pairs, n, 3))
+    assert sum(len(data) for *_, data in rows) < 5 * len(pairs)
+    homes = language_model.word_homes(keys, 3)[pairs // len(keys)]
+    assert [row[0] for row in rows] == sorted(set(homes))
+    for home, *row in rows:
+        own = homes == home
+        for found, expected in zip(language_model.unpacked_pairs(*row), (
+                keys[pairs[own] // len(keys)], keys[pairs[own] % len(keys)], n[own])):
+            assert (found == expected).all()
+
+
 def test_preferences_share_their_first_turns(spark):
     turns = [(1, side, 0, "user", "hello") for side in (True, False)]
     turns += [(1, True, 1, "assistant", "good"), (1, False, 1, "assistant", None), (2, True, 0, None, "x")]
