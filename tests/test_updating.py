@@ -59,6 +59,23 @@ def test_csv_text_survives_as_it_is(spark, scratch, line_end):
     assert [(r.repo_id, r.raw_settlement) for r in rows[-2:]] == [(1, "x"), (2, None)]
 
 
+def test_a_csv_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, scratch):
+    # Made up for the test: fields with line breaks, quotes and commas, one longer than several blocks.
+    texts = [f'{i} "q",\n"\n,{"x" * (i % 90)}\n' for i in range(400)] + ["long\n" * 2000, 'a "b" c']
+    rows = "".join(f'5" high,"{i}\n",{i},"{text.replace(chr(34), 2 * chr(34))}"\n'
+                   for i, text in enumerate(texts))
+    path = _export(scratch, rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000b")
+    try:
+        table = tables.read_aliases_csv(spark, path)
+        assert table.rdd.getNumPartitions() > 10
+        found = {r.repo_id: (r.raw_settlement, r.raw_repository) for r in table.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {i: (f"{i}\n", text) for i, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("rows", ["x,Town,1\n", "x,Town,1,Library,more\n", "x,Town,one,Library\n"])
 def test_a_damaged_export_stops_the_build(spark, small_dir, scratch, rows):
     store = os.path.join(scratch, "store")
