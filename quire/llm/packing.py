@@ -20,7 +20,6 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Texts encoded at once.
+BATCH = 2048
 
 
 @dataclass(frozen=True)
@@ -55,129 +56,153 @@ def _byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(rest)}
 
 
-class WordIds:
-    """Token ids of words between ASCII white space, remembered from text to text.
+#: What a character is to the tokenizer; texts with unsure ones are encoded by the tokenizer itself.
+LETTER, DIGIT, SPACE, SIGN, UNSURE = range(5)
+WHITE_SPACE = [*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+#: Letters that an apostrophe before them takes along.
+SHORT_FORMS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-    The tokenizer drops white space and never joins tokens across it, so a
-    text's ids are its words' ids in order.  Most distinct words are letters
-    alone or with punctuation behind; those are encoded in bulk from the same
-    vocabulary, all others by the tokenizer itself.  The memory is emptied when
-    it holds ``most`` words (about 80 MB), which changes speed and not results.
+
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point.
+
+    NUL ends a word in the bulk encoder, and another Unicode version may know
+    characters that are unassigned here.
+    """
+    kinds = {"L": LETTER, "N": DIGIT}
+    kind = np.fromiter((UNSURE if name in ("Cn", "Cs") else kinds.get(name[0], SIGN)
+                        for name in map(unicodedata.category, map(chr, range(0x110000)))), np.uint8, 0x110000)
+    kind[WHITE_SPACE] = SPACE
+    kind[0] = UNSURE
+    return kind
+
+
+class TextIds:
+    """Token ids of texts, many texts at once.
+
+    The tokenizer drops white space and encodes every run of letters, every
+    digit, every short form and every run of other signs by itself.  Those words
+    are found with arrays over all characters, and the distinct ones are encoded
+    by one call from the same vocabulary.
 
     Special tokens of the vocabulary have their own ids wherever a text holds them.
     """
 
     WORD_END = "</w>"
-    #: Punctuation that the tokenizer always separates from letters before it.
-    TRAILING = ".,;:!?|*#$%&()[]"
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        # Words are lower-cased before they are encoded, which could make special tokens of them.
-        self.tokenizer.encode_special_tokens = True
-        special = {token.content: number for number, token
-                   in self.tokenizer.get_added_tokens_decoder().items()}
-        # A word has no space, so these stand for nothing else.
-        self.special = {token: f"{number} ".encode() for token, number in special.items()}
-        self.special_ids = {self.special[token]: [number] for token, number in special.items()}
-        self.at_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.most = most
+        self.special = {token.content: number for number, token
+                        in self.tokenizer.get_added_tokens_decoder().items()}
+        self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         of, ranks = _byte_characters(), {}
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
         for token, number in vocabulary.items():
             core = token.removesuffix(self.WORD_END)
             ranks[bytes(map(of.__getitem__, core)) + b"\0" * (core != token)] = number
-        self.letters = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks,
-                                         special_tokens={})
+        self.words = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks,
+                                       special_tokens={})
         self.closes = np.zeros(max(ranks.values()) + 1, bool)
         self.closes[[number for token, number in ranks.items() if token[-1:] == b"\0"]] = True
-        self.clear()
-
-    def clear(self) -> None:
-        """Forget all words."""
-        self.known: dict[bytes, int] = {}
-        self.flat = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 16, np.int64)
-        self.counts = np.zeros(1 << 16, np.int64)
-        self.stops = np.zeros(1 << 16, bool)
-        self.used = 0
-        self._remember(list(self.special_ids), list(self.special_ids.values()))
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _letter_ids(self, cores: list[str]) -> list[list[int]]:
-        if not cores:
-            return []
-        flat = self.letters.encode_ordinary("\0".join(cores) + "\0")
-        ends = (np.flatnonzero(self.closes[flat]) + 1).tolist()
-        return [flat[a:b] for a, b in zip([0, *ends], ends)]
-
-    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
-        texts = [word.decode("utf-8", "surrogatepass") for word in words]
-        cores = [text.rstrip(self.TRAILING) for text in texts]
-        tails = [text[len(core):] for text, core in zip(texts, cores)]
-        cores = [core if core.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", core)))
-                 for core in cores]
-        plain = [i for i, core in enumerate(cores) if core.isalpha()]
-        other = [i for i, core in enumerate(cores) if not core.isalpha()]
-        ends = sorted(set(tails) - {""})
-        tail_ids = dict(zip(ends, self._ids(ends))) | {"": []}
-        ids: list[list[int]] = [[]] * len(words)
-        for i, own in zip(plain, self._letter_ids([cores[i] for i in plain])):
-            ids[i] = own + tail_ids[tails[i]]
-        for i, own in zip(other, self._ids([texts[i] for i in other])):
-            ids[i] = own
-        return ids
-
-    def _remember(self, words: list[bytes], ids: list[list[int]]) -> None:
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        first, total = len(self.known), int(counts.sum())
-        while self.used + total > len(self.flat):
-            self.flat = np.concatenate((self.flat, np.zeros_like(self.flat)))
-        while first + len(words) > len(self.ends):
-            self.ends, self.counts, self.stops = (
-                np.concatenate((x, np.zeros_like(x))) for x in (self.ends, self.counts, self.stops))
-        here = slice(first, first + len(words))
-        self.flat[self.used:self.used + total] = list(chain.from_iterable(ids))
-        self.ends[here] = self.used + np.cumsum(counts)
-        self.counts[here] = counts
-        self.stops[here] = [word[-1:] in b".!?" for word in words]
-        self.used += total
-        self.known.update(zip(words, range(first, first + len(words))))
-
-    def _words(self, text: str | None) -> list[bytes]:
-        if not text:
-            return []
-        if not any(token in text for token in self.special):
-            return text.encode("utf-8", "surrogatepass").lower().split()
-        return [word for part in self.at_special.split(text) for word in (
-            [self.special[part]] if part in self.special
-            else part.encode("utf-8", "surrogatepass").lower().split())]
+        self.kinds = _character_kinds()
+
+    def _by_tokenizer(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        found = self.tokenizer.encode(text, add_special_tokens=False)
+        ends = [end for _, end in found.offsets]
+        stops = [i for i, (end, after) in enumerate(zip(ends, [*ends[1:], -1]), 1)
+                 if end != after and re.match(r"[.!?](?:[ \t-\r]|\Z)", text[end - 1:end + 1])]
+        return np.array(found.ids, np.uint32), np.array(stops, np.int64)
+
+    def _word_starts(self, code: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        """Whether each character begins a word; the last character is white space."""
+        starts = np.r_[True, kind[1:] != kind[:-1]] | (kind == DIGIT)
+        marks = np.flatnonzero((code == ord("'")) & starts)
+        for form in SHORT_FORMS:
+            at = marks[marks + len(form) < len(code)]
+            for i, letter in enumerate(form, 1):
+                at = at[code[at + i] == ord(letter)]
+            starts[at + 1] = False
+            starts[at + len(form) + 1] = True
+        return starts & (kind != SPACE)
+
+    def _split(self, texts: list[str]) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """UTF-8 of all words with NUL behind each, whether each ends a sentence, and words per text."""
+        # Capital sigma is the only letter whose small form depends on its neighbours.
+        texts = [unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower() + "\n"
+                 for text in texts]
+        code = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        kind = self.kinds[code]
+        starts = self._word_starts(code, kind)
+        own = np.flatnonzero(kind != SPACE)
+        starts = starts[own]
+        first = np.flatnonzero(starts)
+        spaced = np.zeros(len(own) + len(first), np.uint32)
+        spaced[np.arange(-1, len(own) - 1) + np.cumsum(starts)] = code[own]
+        last = own[np.r_[first[1:], len(own)] - 1] if len(first) else first
+        behind = code[last + 1]
+        stops = np.isin(code[last], [*map(ord, ".!?")]) & ((behind == 32) | (behind >= 9) & (behind <= 13))
+        ends = np.searchsorted(last, np.cumsum([*map(len, texts)]))
+        return (spaced.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass"),
+                stops, np.diff(ends, prepend=0))
+
+    def _in_bulk(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if not texts:
+            return
+        # Arrays over the characters of a few texts fit into a processor's cache.
+        split = [self._split(texts[at:at + 16]) for at in range(0, len(texts), 16)]
+        data = b"".join(part[0] for part in split)
+        stops, sizes = (np.concatenate([part[i] for part in split]) for i in (1, 2))
+        limits = np.r_[0, np.flatnonzero(np.frombuffer(data, np.uint8) == 0) + 1]
+        words = pa.Array.from_buffers(pa.large_binary(), len(stops), [
+            None, pa.py_buffer(limits), pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.buffers()[2].to_pybytes().decode("utf-8", "surrogatepass")
+        flat = self.words.encode_to_numpy(distinct, disallowed_special=())
+        ends = np.r_[0, np.flatnonzero(self.closes[flat]) + 1]
+        which = words.indices.to_numpy()
+        begin = 0
+        for size in sizes:
+            own = which[begin:begin + size]
+            counts = ends[own + 1] - ends[own]
+            after = np.cumsum(counts)
+            take = np.repeat(ends[own + 1] - after, counts) + np.arange(after[-1] if size else 0)
+            yield flat[take], after[stops[begin:begin + size]]
+            begin += size
+
+    def _plain(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """As :meth:`encode`, of texts without special tokens."""
+        sure = [text.isascii() and "\0" not in text or not (self.kinds[np.frombuffer(
+            text.encode("utf-32-le", "surrogatepass"), np.uint32)] == UNSURE).any() for text in texts]
+        bulk = self._in_bulk([text for text, known in zip(texts, sure) if known])
+        for text, known in zip(texts, sure):
+            yield next(bulk) if known else self._by_tokenizer(text)
+
+    def _with_special(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        parts = self.at_special.split(text)
+        encoded = self._plain(parts[::2])
+        ids, stops, held = [], [], 0
+        for part in parts:
+            own, ends = ((np.array([self.special[part]], np.uint32), np.zeros(0, np.int64))
+                         if part in self.special else next(encoded))
+            ids.append(own)
+            stops.append(ends + held)
+            held += len(own)
+        return np.concatenate(ids), np.concatenate(stops)
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, places after a sentence) of each text; NULL is an empty text."""
-        for at in range(0, len(texts), 256):
-            split = list(map(self._words, texts[at:at + 256]))
-            if len(self.known) > self.most:
-                self.clear()
-            new = list(set().union(*split).difference(self.known))
-            if new:
-                self._remember(new, self._encode_words(new))
-            for words in split:
-                which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-                ends, counts = self.ends[which], self.counts[which]
-                after = np.cumsum(counts)
-                take = np.repeat(ends - after, counts) + np.arange(after[-1] if len(after) else 0)
-                yield self.flat[take], after[self.stops[which]]
+        texts = [text or "" for text in texts]
+        special = [any(token in text for token in self.special) for text in texts]
+        plain = self._plain([text for text, has in zip(texts, special) if not has])
+        for text, has in zip(texts, special):
+            yield self._with_special(text) if has else next(plain)
 
 
 @lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
-    """The encoder of a worker process; its words are forgotten after every task."""
-    return WordIds(path)
+def text_ids(path: str) -> TextIds:
+    """The encoder of a worker process."""
+    return TextIds(path)
 
 
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[int]:
@@ -186,20 +211,22 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[
     ``places`` are the allowed cuts, ascending, at most ``window`` apart and the
     first at most ``window`` from 0; the last one is the end of the ids.
     """
-    best = [0]                      # least cost of ending a window at each place
     before = [-1]
     at = [0, *places.tolist()]
-    queue = deque([(0, 0)])         # (cost + place, index), costs rising
-    for j, (place, penalty) in enumerate(zip(at[1:], penalties.tolist()), 1):
-        while place - at[queue[0][1]] > window:
+    costs = [0]                     # least cost of ending a window at each place, plus that place
+    queue = deque([0])              # places to cut before, their costs rising
+    head = 0
+    for j, (earliest, added) in enumerate(zip((places - window).tolist(), (penalties + window).tolist()), 1):
+        while at[head] < earliest:
             queue.popleft()
-        value, previous = queue[0]
-        best.append(value + window - place + penalty)
-        before.append(previous)
-        value = best[j] + place
-        while queue and queue[-1][0] >= value:
+            head = queue[0]
+        before.append(head)
+        cost = costs[head] + added
+        costs.append(cost)
+        # The head costs less, as every window adds to the cost.
+        while costs[queue[-1]] >= cost:
             queue.pop()
-        queue.append((value, j))
+        queue.append(j)
     cuts, j = [], len(at) - 1
     while j > 0:
         cuts.append(at[j])
@@ -297,17 +324,16 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None,
         return pa.RecordBatch.from_arrays(list(map(pa.array, columns, types)), names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(path)
+        encoder = text_ids(path)
         packer = _Packer(rules, TaskContext.get().partitionId() << 33)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                encoded = words.encode(part["text"].to_pylist())
+            for at in range(0, batch.num_rows, BATCH):
+                part = batch.slice(at, BATCH)
+                encoded = encoder.encode(part["text"].to_pylist())
                 for doc_id, (ids, sentences) in zip(part["doc_id"].to_pylist(), encoded):
                     packer.add(doc_id, ids, sentences)
                     if packer.held >= 256 * rules.window:
                         yield rows_of(list(packer.flush(last=False)))
-        words.clear()
         yield rows_of(list(packer.flush(last=True)))
 
     return docs.select("doc_id", "text").mapInArrow(

@@ -167,6 +167,23 @@ def test_packed_pieces_hold_every_id_once(docs, spark):
         assert ids == tokenizer.encode(r.text or "", add_special_tokens=False).ids + [1]
 
 
+def test_texts_are_encoded_in_bulk_as_the_tokenizer_encodes_them():
+    encoder = packing.TextIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    # Made up: short forms, signs, digits, white space and letters of several kinds in any order.
+    parts = ["we'll", "'re", "'s", "'", "It", "END.", "No!", "?", "...", "$$%", "(12)", "3.5", "\u00a0", "\t",
+             "\n", " ", " ", "\u00c9te\u0301", "\u03a3\u03a3", "\u0130", "\u6f22", "\U0001f600", "\u00bd"]
+    draw = np.random.default_rng(4)
+    texts = ["", " "] + ["".join(draw.choice(parts, size)) for size in draw.integers(1, 40, 500)]
+    want = [found.ids for found in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    # Only characters that another Unicode version may know otherwise need the tokenizer itself.
+    unsure = "a\0b. \u0378"
+    ids, stops = next(encoder.encode([unsure]))
+    assert ids.tolist() == encoder.tokenizer.encode(unsure, add_special_tokens=False).ids
+    assert len(stops) == 1
+    encoder.tokenizer = None
+    assert [ids.tolist() for ids, _ in encoder.encode(texts)] == want
+
+
 def test_dropped_merges_decode_to_the_same_text(docs):
     for rules in (merge_dropout.Dropout(0.0), merge_dropout.Dropout(0.5, seed=3)):
         decoded = merge_dropout.decode_ids(merge_dropout.encode_texts(docs, rules))
