@@ -19,13 +19,13 @@ travel as compressed arrays, and the answers about them in the same order alone.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count as count_up
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,8 @@ PAIR, WORD, CONTEXT, ALL = range(4)
 CELLS = 1 << 20
 #: Characters of a block that are counted at once.
 BLOCK_CHARS = 1 << 24
+#: Pairs, and texts, of a block that are scored at once.
+PAIR_STEP, TEXT_STEP = 1 << 18, 256
 
 
 @dataclass(frozen=True)
@@ -163,14 +165,17 @@ def sample_tables(word: np.ndarray, context: np.ndarray, count: np.ndarray, cont
     tables, above = np.ones(len(count), np.int64), np.ones(words, np.int64)
     customers = np.bincount(word, minlength=words)
     means = [np.zeros(len(count)), np.zeros(words), np.zeros(words)]
+    # One customer always has one table.
+    several = np.flatnonzero(count > 1)
     for step in range(rules.burn_in + rules.samples):
         base = ((rules.word_strength + rules.word_discount * above.sum() / share)
                 / (words / share + 1))
         parent = ((customers - rules.word_discount * above + base)
                   / (rules.word_strength + customers.sum() / share))
-        others = (np.bincount(context, tables, contexts)[context] - tables) / share
-        weight = (rules.strength + rules.discount * (tables + others)) * parent[word]
-        tables = seat(count, weight, seatings, draw)
+        own = tables[several]
+        others = (np.bincount(context, tables, contexts)[context[several]] - own) / share
+        weight = (rules.strength + rules.discount * (own + others)) * parent[word[several]]
+        tables[several] = seat(count[several], weight, seatings, draw)
         customers = np.bincount(word, tables, words).astype(np.int64)
         above = seat(customers, base, word_seatings, draw)
         if step >= rules.burn_in:
@@ -179,27 +184,34 @@ def sample_tables(word: np.ndarray, context: np.ndarray, count: np.ndarray, cont
     return tuple(means)
 
 
-def numbered_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def numbered_words(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the distinct words in order, every token's place among them and every text's tokens.
 
     Every text, the last one too, has an end as its last token.
     """
     numbers: defaultdict[bytes, int] = defaultdict(count_up(1).__next__, {END: 0})
-    tokens, sizes = [], np.zeros(len(texts), np.int64)
-    for i, text in enumerate(texts):
+    tokens = []
+    for text in texts:
         words = ascii_lower_words(text)
         words.append(END)
         tokens.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-        sizes[i] = len(words)
     keys, place = np.unique(np.fromiter(map(word_key, numbers), np.int64, len(numbers)),
                             return_inverse=True)
     del numbers
-    return keys, place[np.concatenate(tokens or [np.zeros(0, np.int32)])], sizes
+    return (keys, place.astype(np.int32)[np.concatenate(tokens or [np.zeros(0, np.int32)])],
+            np.fromiter(map(len, tokens), np.int64, len(tokens)))
 
 
 def word_pairs(token: np.ndarray, words: int) -> np.ndarray:
     """Every token with the one before it, as token * words + context; an end precedes a text."""
-    return token * words + np.roll(token, 1)
+    return token * np.int64(words) + np.roll(token, 1)
+
+
+def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order and how often each occurs, with little memory beside a sorted copy."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.concatenate((np.ones(len(values[:1]), bool), values[1:] != values[:-1])))
+    return values[first], np.diff(first, append=len(values))
 
 
 def word_homes(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -235,11 +247,30 @@ def packed_pairs(keys: np.ndarray, pairs: np.ndarray, n: np.ndarray, parts: int
             n[own].astype(np.int32)))
 
 
+@dataclass(frozen=True)
+class PackedPairs:
+    """One row of :func:`packed_pairs`; its arrays are made anew when read, so few rows' take memory."""
+
+    words: int
+    contexts: int
+    pairs: int
+    data: bytes
+
+    def arrays(self) -> list[np.ndarray]:
+        """Word keys, context keys, pairs of each word, and the context's place and count of each pair."""
+        return unpacked(self.data, (np.int64, self.words), (np.int64, self.contexts),
+                        (np.int32, self.words), (np.int32, self.pairs), (np.int32, self.pairs))
+
+    def numbered(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Every pair as number of its word * contexts + number of its context, ascending."""
+        word, place, followed, context, _ = self.arrays()
+        return (np.repeat(np.searchsorted(words, word) * len(places), followed)
+                + np.searchsorted(places, place)[context])
+
+
 def unpacked_pairs(words: int, contexts: int, pairs: int, data: bytes) -> tuple[np.ndarray, ...]:
     """Word key, context key and count of every pair of :func:`packed_pairs`."""
-    word, place, followed, context, n = unpacked(
-        data, (np.int64, words), (np.int64, contexts), (np.int32, words), (np.int32, pairs),
-        (np.int32, pairs))
+    word, place, followed, context, n = PackedPairs(words, contexts, pairs, data).arrays()
     return np.repeat(word, followed), place[context], n
 
 
@@ -278,9 +309,12 @@ def score_documents(docs: DataFrame, held_out: Column, rules: PitmanYor = Pitman
         def rows(block: int, held: list[tuple[str | None, bool]]) -> pa.RecordBatch:
             keys, token, sizes = numbered_words([text for text, _ in held])
             trained = np.repeat([not left_out for _, left_out in held], sizes)
-            pairs, pair = np.unique(word_pairs(token, len(keys)), return_inverse=True)
-            n = np.bincount(pair, trained, len(pairs))
+            pair = word_pairs(token, len(keys))
+            pairs, _ = counted(pair)
+            own, times = counted(pair[trained])
             del token, trained, pair
+            n = np.zeros(len(pairs), np.int32)
+            n[np.searchsorted(pairs, own)] = times
             asked = [(block, *row) for row in packed_pairs(keys, pairs, n, parts)]
             return pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*asked), [pa.int32()] * 5 + [pa.binary()])],
@@ -300,21 +334,21 @@ def score_documents(docs: DataFrame, held_out: Column, rules: PitmanYor = Pitman
             yield rows(block, held.pop(block))
 
     def seat_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, place, n, block = [], [], [], []
+        rows_of: dict[int, list[PackedPairs]] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                for column, values in zip((key, place, n), unpacked_pairs(
-                        row["words"], row["contexts"], row["pairs"], row["data"])):
-                    column.append(values)
-                block.append(np.full(row["pairs"], row["block"], np.int32))
-        if not block:
+                rows_of.setdefault(row["block"], []).append(PackedPairs(
+                    row["words"], row["contexts"], row["pairs"], row["data"]))
+        if not rows_of:
             return
-        key, place, n, block = map(np.concatenate, (key, place, n, block))
-        words, word = np.unique(key, return_inverse=True)
-        places, place = np.unique(place, return_inverse=True)
-        entries, entry = np.unique(word * len(places) + place, return_inverse=True)
-        count = np.bincount(entry, n, len(entries)).astype(np.int64)
-        total = np.bincount(word, n, len(words)).astype(np.int64)
+        pa.default_memory_pool().release_unused()
+        held = [row for rows in rows_of.values() for row in rows]
+        words, places = (counted(np.concatenate([row.arrays()[i] for row in held]))[0] for i in (0, 1))
+        entries = counted(np.concatenate([row.numbered(words, places) for row in held]))[0]
+        count = np.zeros(len(entries), np.int64)
+        for row in held:
+            count[np.searchsorted(entries, row.numbered(words, places))] += row.arrays()[4]
+        total = np.bincount(entries // len(places), count, len(words)).astype(np.int64)
         # Words and pairs seen in held-out texts alone have no customers.
         trained, known = np.flatnonzero(count), np.cumsum(total > 0) - 1
         own, place = entries[trained] // len(places), entries[trained] % len(places)
@@ -326,32 +360,34 @@ def score_documents(docs: DataFrame, held_out: Column, rules: PitmanYor = Pitman
         parent[total > 0] = customers - rules.word_discount * above
         home = int(word_homes(words[:1], parts)[0])
 
-        def rows(kind: int, *columns: np.ndarray | float, data: list[bytes] | None = None) -> pa.RecordBatch:
+        def told(kind: int, *columns: np.ndarray | float, data: list[bytes] | None = None) -> pa.RecordBatch:
             """Rows of one kind: block, key, total and value, and for pairs their packed values."""
-            columns = np.broadcast_arrays(*columns)
+            columns = np.broadcast_arrays(*map(np.atleast_1d, columns))
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(columns[0]), kind, np.int8)),
                  *(pa.array(x.astype(k)) for x, k in zip(columns, (np.int32, np.int64, np.int64, np.float64))),
                  pa.array(data or [None] * len(columns[0]), pa.binary())],
                 ["kind", "block", "key", "total", "value", "data"])
 
-        # Every block gets the values of its pairs in the order of their keys.
-        asked = np.unique(block.astype(np.int64) * len(entries) + entry)
-        blocks, sizes = np.unique(asked // len(entries), return_counts=True)
-        answers = np.split(rest[asked % len(entries)], np.cumsum(sizes)[:-1])
-        yield rows(PAIR, blocks, home, sizes, 0, data=[packed(answer) for answer in answers])
-        asked, at = np.unique(block.astype(np.int64) * len(words) + word, return_inverse=True)
-        word = asked % len(words)
-        # A block knows by itself the words that it holds once and no other text has.
-        told = total[word] > (np.bincount(at, n, len(asked)) == 1)
-        word = word[told]
-        yield rows(WORD, asked[told] // len(words), words[word], total[word], parent[word])
-        # Customers of each context who share a table with an earlier one, of this task's words.
         shared = np.bincount(place, count[trained] - tables, len(places))
+        del tables, trained, own, place
+        for block in sorted(rows_of):
+            rows = rows_of.pop(block)
+            asked = [row.numbered(words, places) for row in rows]
+            word, at = np.unique(np.concatenate(asked) // len(places), return_inverse=True)
+            once = np.bincount(at, np.concatenate([row.arrays()[4] for row in rows])) == 1
+            # Every block gets the values of its pairs in the order of their keys.
+            asked = counted(np.concatenate(asked))[0] if len(asked) > 1 else asked[0]
+            yield told(PAIR, block, home, len(asked), 0,
+                       data=[packed(rest[np.searchsorted(entries, asked)])])
+            # A block knows by itself the words that it holds once and no other text has.
+            word = word[total[word] > once]
+            yield told(WORD, block, words[word], total[word], parent[word])
+        # Customers of each context who share a table with an earlier one, of this task's words.
         found = np.flatnonzero(shared)
-        yield rows(CONTEXT, -1, places[found], 0, shared[found])
+        yield told(CONTEXT, -1, places[found], 0, shared[found])
         # Totals of this task: words, and the customers and tables above them.
-        yield rows(ALL, -1, np.arange(3), total.sum(),
+        yield told(ALL, -1, np.arange(3), total.sum(),
                    np.array([len(customers), customers.sum(), above.sum()]))
 
     stored = work_path(spark, "word-seating")
@@ -374,42 +410,52 @@ def score_documents(docs: DataFrame, held_out: Column, rules: PitmanYor = Pitman
         seated.where(F.col("kind") == PAIR).withColumn("shared", F.lit(None).cast("double"))
         .select(columns))
 
-    def score(texts: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        keys, token, sizes = numbered_words(texts["text"].tolist())
-        if not len(sizes):
-            return pd.DataFrame({name: [] for name in scores_of})
-        trained = np.repeat(~texts["held_out"].to_numpy(bool), sizes)
-        pairs, pair = np.unique(word_pairs(token, len(keys)), return_inverse=True)
+    def score(texts: pa.Table, model: pa.Table) -> pa.Table:
+        keys, token, sizes = numbered_words(text.as_py() for text in texts["text"])
+        trained = np.repeat(~texts["held_out"].to_numpy(), sizes)
+        pairs, _ = counted(word_pairs(token, len(keys)))
         # What no other text has is not told.
-        total = (np.bincount(token, trained, len(keys)) == 1).astype(np.float64)
+        total = (np.bincount(token[trained], minlength=len(keys)) == 1).astype(np.float64)
+        del trained
         parent, tables = total * (1 - rules.word_discount), total.copy()
-        of_pairs = model["data"].notna().to_numpy()
-        words = model[~of_pairs]
-        word = np.searchsorted(keys, words["key"].to_numpy(np.int64))
-        total[word], parent[word] = words["total"], words["value"]
-        tables[word] = words["total"] - words["shared"].astype(float).fillna(0)
-        home = word_homes(keys, parts)[pairs // len(keys)]
-        order = np.argsort(home, kind="stable")
-        starts = np.searchsorted(home[order], np.arange(parts))
-        rest = np.zeros(len(pairs))
-        for answer in model[of_pairs].itertuples():
-            at = starts[answer.key]
-            rest[order[at:at + answer.total]], = unpacked(answer.data, (np.float64, answer.total))
-        before = pairs % len(keys)
+        words = model.filter(pc.is_null(model["data"]))
+        word = np.searchsorted(keys, words["key"].to_numpy())
+        total[word], parent[word] = words["total"].to_numpy(), words["value"].to_numpy()
+        tables[word] = total[word] - pc.fill_null(words["shared"], 0.0).to_numpy()
         parent = (parent + unseen) / (rules.word_strength + sent)
-        chance = np.log10((rest + (rules.strength + rules.discount * tables[before])
-                           * parent[pairs // len(keys)]) / (rules.strength + total[before]))
+        home = word_homes(keys, parts).astype(np.int32)[pairs // len(keys)]
+        order, starts = np.argsort(home, kind="stable"), np.cumsum(np.bincount(home, minlength=parts))
+        del home, words, word
+        pa.default_memory_pool().release_unused()
+        chance = np.zeros(len(pairs))
+        for answer in model.filter(pc.is_valid(model["data"])).select(["key", "total", "data"]).to_pylist():
+            at = starts[answer["key"] - 1] if answer["key"] else 0
+            chance[order[at:at + answer["total"]]], = unpacked(answer["data"], (np.float64, answer["total"]))
+        del order
+        for at in range(0, len(pairs), PAIR_STEP):
+            word, before = np.divmod(pairs[at:at + PAIR_STEP], len(keys))
+            rest = chance[at:at + PAIR_STEP]
+            rest[:] = np.log10((rest + (rules.strength + rules.discount * tables[before]) * parent[word])
+                               / (rules.strength + total[before]))
         base = np.log10((total + 0.1) / (train_tokens + 0.1 * (vocabulary + 1)))
-        starts = np.cumsum(sizes) - sizes
-        return pd.DataFrame({"doc_id": texts["doc_id"], "held_out": texts["held_out"],
-                             "n_tokens": sizes,
-                             "n_known": np.add.reduceat((total[token] > 0).astype(np.int64), starts),
-                             "train_tokens": train_tokens,
-                             "base_score": np.add.reduceat(base[token], starts),
-                             "score": np.add.reduceat(chance[pair], starts)})
-
-    scores_of = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+        known, sums = (total > 0).astype(np.int64), [[], [], []]
+        ends = np.cumsum(sizes)
+        for at in range(0, len(sizes), TEXT_STEP):
+            starts = (ends - sizes)[at:at + TEXT_STEP]
+            # A text before these ends as the last of them, so their pairs are found without it.
+            own = token[starts[0]:ends[at:at + TEXT_STEP][-1]]
+            # Distinct pairs in order are found much faster than pairs as they come.
+            found, place = np.unique(word_pairs(own, len(keys)), return_inverse=True)
+            for column, values in zip(sums, (known[own], base[own],
+                                             chance[np.searchsorted(pairs, found)][place])):
+                column.append(np.add.reduceat(values, starts - starts[0]))
+        known, base, chance = (np.concatenate(column or [np.zeros(0)]) for column in sums)
+        return pa.table({
+            "doc_id": texts["doc_id"].cast(pa.int64()), "held_out": texts["held_out"], "n_tokens": sizes,
+            "n_known": known.astype(np.int64), "train_tokens": np.full(len(sizes), train_tokens, np.int64),
+            "base_score": base, "score": chance})
+
     scored = (blocks.groupBy("block").cogroup(model.groupBy("block"))
-              .applyInPandas(score, "doc_id long, held_out boolean, n_tokens long, n_known long, "
-                                    "train_tokens long, base_score double, score double"))
+              .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, "
+                                   "train_tokens long, base_score double, score double"))
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

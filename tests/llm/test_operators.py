@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -330,6 +331,19 @@ def test_language_model_scores_do_not_depend_on_blocks(spark):
     assert all(small[i] == pytest.approx(large[i]) for i in small)
 
 
+def test_counting_pairs_takes_little_memory():
+    draw = np.random.default_rng(8)
+    for size in (0, 1, 1_000_000):
+        values = draw.integers(-size, size + 1, size)
+        tracemalloc.start()
+        found, times = language_model.counted(values)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak <= 5 * values.nbytes + 10_000
+        want, counts = np.unique(values, return_counts=True)
+        assert np.array_equal(found, want) and np.array_equal(times, counts)
+
+
 def test_language_model_packs_word_pairs():
     """Pairs come back as they were, in the order of their keys, in far fewer bytes than 20 each."""
     keys, token, _ = language_model.numbered_words([prose(i, 400) for i in range(200)])
