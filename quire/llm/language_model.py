@@ -39,8 +39,8 @@ END = b"\n"
 PAIR, WORD, CONTEXT, ALL = range(4)
 #: Probabilities computed at once while seating.
 CELLS = 1 << 20
-#: Characters of a block that are counted at once.
-BLOCK_CHARS = 1 << 24
+#: Bytes of a block's texts that are counted at once.
+COUNTED_BYTES = 1 << 24
 #: Pairs, and texts, of a block that are scored at once.
 PAIR_STEP, TEXT_STEP = 1 << 18, 256
 
@@ -57,7 +57,9 @@ class PitmanYor:
     samples: int = 3
     #: Up to so many customers of a word in a restaurant, tables follow their exact distribution.
     exact: int = 512
+    #: Texts, and bytes of text, of a block on average at most.
     block_docs: int = 8192
+    block_bytes: int = 1 << 24
     seed: int = 5
 
 
@@ -274,6 +276,12 @@ def unpacked_pairs(words: int, contexts: int, pairs: int, data: bytes) -> tuple[
     return np.repeat(word, followed), place[context], n
 
 
+def block_count(texts: DataFrame, rules: PitmanYor) -> int:
+    """Number of blocks that a task can hold, however long the texts are."""
+    n, size = texts.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    return max(-(-n // rules.block_docs), -(-(size or 0) // rules.block_bytes))
+
+
 def _with_blocks(docs: DataFrame, blocks: int) -> DataFrame:
     """Documents with ``block``: neighbours by doc_id, in about ``blocks`` equal parts."""
     edges = docs.approxQuantile("doc_id", [i / blocks for i in range(1, blocks)], 0.2 / blocks) \
@@ -289,6 +297,17 @@ def _with_blocks(docs: DataFrame, blocks: int) -> DataFrame:
                                   "text string, held_out boolean, block int")
 
 
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each block in pieces of bounded size, which stay in Arrow's compact form."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // COUNTED_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            piece = batch.slice(start, end - start)
+            for block in piece["block"].unique().to_pylist():
+                yield block, piece.filter(pc.equal(piece["block"], block))
+
+
 def score_documents(docs: DataFrame, held_out: Column, rules: PitmanYor = PitmanYor()) -> DataFrame:
     """Scores of every text under a model learned from the rows where ``held_out`` is false.
 
@@ -300,15 +319,18 @@ def score_documents(docs: DataFrame, held_out: Column, rules: PitmanYor = Pitman
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    n_blocks = -(-texts.count() // rules.block_docs)
+    n_blocks = block_count(texts, rules)
     blocks = _with_blocks(texts, n_blocks)
     # A task seats about as many pairs as a block asks for.
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(block: int, held: list[tuple[str | None, bool]]) -> pa.RecordBatch:
-            keys, token, sizes = numbered_words([text for text, _ in held])
-            trained = np.repeat([not left_out for _, left_out in held], sizes)
+        def rows(block: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            keys, token, sizes = numbered_words(text.as_py() for piece in held for text in piece["text"])
+            left_out = [flag for piece in held for flag in piece["held_out"].to_pylist()]
+            held.clear()
+            pa.default_memory_pool().release_unused()
+            trained = np.repeat(~np.array(left_out, bool), sizes)
             pair = word_pairs(token, len(keys))
             pairs, _ = counted(pair)
             own, times = counted(pair[trained])
@@ -320,16 +342,14 @@ def score_documents(docs: DataFrame, held_out: Column, rules: PitmanYor = Pitman
                 [pa.array(column, kind) for column, kind in zip(zip(*asked), [pa.int32()] * 5 + [pa.binary()])],
                 ["block", "home", "words", "contexts", "pairs", "data"])
 
-        held: dict[int, list[tuple[str | None, bool]]] = {}
+        held: dict[int, list[pa.RecordBatch]] = {}
         size: dict[int, int] = {}
-        for batch in batches:
-            for text, left_out, block in zip(*(batch[name].to_pylist() for name in
-                                               ("text", "held_out", "block"))):
-                held.setdefault(block, []).append((text, left_out))
-                size[block] = size.get(block, 0) + len(text or "")
-                if size[block] > BLOCK_CHARS:
-                    size.pop(block)
-                    yield rows(block, held.pop(block))
+        for block, piece in _by_block(batches):
+            held.setdefault(block, []).append(piece)
+            size[block] = size.get(block, 0) + piece["text"].nbytes
+            if size[block] > COUNTED_BYTES:
+                size.pop(block)
+                yield rows(block, held.pop(block))
         for block in list(held):
             yield rows(block, held.pop(block))
 

@@ -331,6 +331,14 @@ def test_language_model_scores_do_not_depend_on_blocks(spark):
     assert all(small[i] == pytest.approx(large[i]) for i in small)
 
 
+def test_language_model_blocks_of_long_texts_hold_fewer(spark):
+    texts = spark.createDataFrame([(i, "word " * 2000) for i in range(40)] + [(40, None)],
+                                  "doc_id long, text string")
+    rules = language_model.PitmanYor(block_docs=30, block_bytes=50_000)
+    assert language_model.block_count(texts, rules) == 8
+    assert language_model.block_count(texts.where("doc_id = 40"), rules) == 1
+
+
 def test_counting_pairs_takes_little_memory():
     draw = np.random.default_rng(8)
     for size in (0, 1, 1_000_000):
