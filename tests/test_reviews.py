@@ -148,3 +148,19 @@ def test_undoing_changes_equal_undoing_after_approving(spark, small_dir):
     columns = ["id", "finished", *schemas.EDITABLE_FIELDS]
     assert sorted(map(str, got.select(columns).collect())) == sorted(
         map(str, want.select(columns).collect()))
+
+
+def test_a_batch_moves_only_the_items_it_names(spark):
+    ids = [None, -65, -64, -1, 0, 1, 62, 63, 64, 65, 127, 128, 2 ** 40, 2 ** 40 + 63]
+    items = spark.createDataFrame([(i, "x") for i in ids + [63]], "id long, city string")
+    named = spark.createDataFrame([(i,) for i in (-65, -1, 63, 63, 64, 2 ** 40, 500)], "id long")
+    found, others = ([r.id for r in part.collect()] for part in rev.split_by_ids(items, named))
+    assert sorted(found) == [-65, -1, 63, 63, 64, 2 ** 40]
+    assert set(others) == set(ids) - set(found) and len(others) == 9
+
+
+def test_a_batch_gives_the_same_items_as_the_replay(spark, built):
+    rows = [_review(1, 1, "approve", "MS VII"), _review(2, 1, "unapprove"), _review(3, 404, "approve", "Y")]
+    judged = rev.judge_reviews(spark.createDataFrame(rows, schemas.REVIEWS), built.select("id"))
+    replayed, batch = (sorted(map(str, f(built, judged).collect())) for f in (rev.replay_reviews, rev.replay_batch))
+    assert replayed == batch and len(batch) == built.count()
